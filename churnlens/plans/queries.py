@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import cleaning, kpis, north_star, validation
+from churnlens.operators import cleaning, drivers, events, kpis, model, north_star, spend, validation
 from churnlens.sources import tables
 
 
@@ -187,3 +187,131 @@ def validation_report(spark: SparkSession, data_dir: str, run_date: str | None =
     day = run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
     return validation.validation_report(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                         check_rate_ranges(spark, data_dir), day)
+
+
+# Churn-driver analysis -----------------------------------------------------
+
+def _actions(spark: SparkSession, data_dir: str) -> list[int]:
+    return drivers.action_ids(tables.action_labels(spark, data_dir))
+
+
+def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    acts = _actions(spark, data_dir)
+    return drivers.churn_feature_table(tables.customers_raw(spark, data_dir),
+                                       tables.usage_raw(spark, data_dir), acts), acts
+
+
+def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.churn_labels(tables.customers_raw(spark, data_dir))
+
+
+def action_usage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.action_usage_pivot(churn_labels(spark, data_dir), tables.usage_raw(spark, data_dir),
+                                      _actions(spark, data_dir))
+
+
+def churn_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)[0]
+
+
+def churn_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.churn_population_summary(churn_labels(spark, data_dir), tables.usage_raw(spark, data_dir))
+
+
+def adoption_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    features, acts = _features(spark, data_dir)
+    return drivers.adoption_lift(features, acts)
+
+
+def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    features, acts = _features(spark, data_dir)
+    return drivers.feature_standardize(features, acts)
+
+
+def channel_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.channel_one_hot(_features(spark, data_dir)[0])
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.balanced_weights(_features(spark, data_dir)[0])
+
+
+def _fit(spark: SparkSession, data_dir: str):
+    features, acts = _features(spark, data_dir)
+    return model.fit_churn_model(features, acts), features
+
+
+def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.model_coefficients(spark, _fit(spark, data_dir)[0])
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted, features = _fit(spark, data_dir)
+    return model.score_churn(fitted, features)
+
+
+def churn_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.roc_auc(churn_scores(spark, data_dir))
+
+
+def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.adjusted_odds_ratios(spark, _fit(spark, data_dir)[0])
+
+
+# Event-level usage -----------------------------------------------------------
+
+def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.events_dedup(tables.usage_events(spark, data_dir))
+
+
+def events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deduped(spark, data_dir)
+
+
+def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_quarantine(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
+                                   tables.action_labels(spark, data_dir))
+
+
+def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.late_event_profile(tables.usage_events(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.daily_active_users(tables.usage_events(spark, data_dir))
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.weekly_active_users(tables.usage_events(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.monthly_active_users(tables.usage_events(spark, data_dir))
+
+
+def monthly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.monthly_active_users(tables.usage_events(spark, data_dir), approximate=True)
+
+
+def dau_mau_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.dau_mau_stickiness(tables.usage_events(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.cohort_retention(tables.customers_raw(spark, data_dir), tables.usage_events(spark, data_dir))
+
+
+def product_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.product_monthly_active_users(_deduped(spark, data_dir))
+
+
+def product_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.product_feature_adoption(_deduped(spark, data_dir))
+
+
+def north_star_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.north_star_weekly_trend(_detail(spark, data_dir), _deduped(spark, data_dir))
+
+
+def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.channel_cac(tables.channel_spend(spark, data_dir), _dim(spark, data_dir))
