@@ -53,3 +53,14 @@ def product_key(col: Column | str) -> Column:
     space, lower-cased; NULL or empty gives ``unknown``."""
     squeezed = F.regexp_replace(trim_unicode(col), r"(?U)\s+", " ")
     return F.when(squeezed.isNull() | (squeezed == ""), F.lit("unknown")).otherwise(F.lower(squeezed))
+
+
+def normalize_channel_sql(col: str, delimiters: str = WORD_DELIMITERS) -> str:
+    """The same normalisation as :func:`normalize_channel`, as Spark SQL text
+    (used by the published SQL views)."""
+    cls = r"\s" + _regex_class(delimiters)
+    trimmed = f"regexp_replace({col}, r'{_TRIM}', '')"
+    runs = f"regexp_extract_all({trimmed}, r'(?U)[{cls}]+|[^{cls}]+', 0)"
+    recased = f"transform({runs}, r -> concat(upper(substring(r, 1, 1)), lower(substring(r, 2))))"
+    return (f"CASE WHEN {trimmed} IS NULL OR {trimmed} = '' THEN '{UNKNOWN_CHANNEL}' "
+            f"ELSE array_join({recased}, '') END")

@@ -7,10 +7,12 @@ lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators import cleaning, drivers, events, kpis, model, north_star, spend, validation
-from churnlens.sources import tables
+from churnlens.plans import jobs
+from churnlens.session import new_state_dir
+from churnlens.sources import landing, sinks, tables
 
 
 def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,3 +317,62 @@ def north_star_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.channel_cac(tables.channel_spend(spark, data_dir), _dim(spark, data_dir))
+
+
+# CSV drops -------------------------------------------------------------------
+
+def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.file_status(tables.landing_lines(spark, data_dir))
+
+
+def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_line_audit(tables.landing_lines(spark, data_dir))
+
+
+def customer_csv_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.customers_lenient(tables.landing_lines(spark, data_dir))
+
+
+def usage_csv_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.usage_by_header(tables.landing_lines(spark, data_dir))
+
+
+# Jobs that write --------------------------------------------------------------
+
+def _first_loaded(spark: SparkSession, data_dir: str, kind: str) -> str:
+    status = landing.file_status(tables.landing_lines(spark, data_dir))
+    row = (status.where((F.col("kind") == kind) & (F.col("status") == "loaded"))
+           .orderBy("file_name").select("file_name").first())
+    if row is None:
+        raise ValueError(f"no {kind} file without bad lines in {data_dir}")
+    return row[0]
+
+
+def refresh_batch(spark: SparkSession, data_dir: str, database: str = "churnlens_refresh",
+                  customers_file: str | None = None, usage_file: str | None = None) -> DataFrame:
+    """Refresh from one customers file and one usage file of the landing
+    lines (by default the first of each kind that loads cleanly)."""
+    lines = tables.landing_lines(spark, data_dir)
+    cfile = customers_file or _first_loaded(spark, data_dir, "customers")
+    ufile = usage_file or _first_loaded(spark, data_dir, "usage")
+    location = new_state_dir(spark, database)
+    return jobs.refresh(spark, lines, cfile, ufile, database, location)
+
+
+def raw_table_replace(spark: SparkSession, data_dir: str, database: str = "churnlens_raw") -> DataFrame:
+    return sinks.replace_raw_tables(spark, tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+                                    database, new_state_dir(spark, database))
+
+
+def kpi_view_publish(spark: SparkSession, data_dir: str, database: str = "churnlens_kpi") -> DataFrame:
+    return jobs.publish_kpi_views(spark, tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+                                  database, new_state_dir(spark, database))
+
+
+def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    return jobs.NorthStarDashboard(_detail(spark, data_dir), channels).summary()
+
+
+def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+                                   tables.action_labels(spark, data_dir))
