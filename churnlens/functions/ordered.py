@@ -106,3 +106,22 @@ def discrete_quantiles(values: DataFrame, value_col: str, quantiles: list[float]
         reached = F.col("cum__n") * F.lit(den) >= F.lit(num) * F.col("total__n")
         aggs.append(F.min(F.when(reached, F.col(value_col))).alias(f"q_{i}"))
     return cum.agg(*aggs)
+
+
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
+              buckets: int | None = None) -> DataFrame:
+    """For each distinct ``order_col`` value t: the largest ``value_col`` over
+    rows whose ``order_col`` is strictly below t (NULL for the first value).
+
+    Computed range by range like :func:`running_totals`, so no task holds
+    more than one range of ordering values.
+    """
+    per = (df.where(F.col(order_col).isNotNull())
+           .groupBy(order_col).agg(F.max(value_col).alias("_mx")))
+    tagged = per.withColumn("_range", range_bucket(per, order_col, buckets))
+    ranges = tagged.groupBy("_range").agg(F.max("_mx").alias("_rmax"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_range", F.max("_rmax").over(earlier).alias("_off"))
+    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(F.broadcast(offsets), "_range")
+            .select(order_col, F.greatest(F.col("_off"), F.max("_mx").over(inside)).alias(out_col)))

@@ -30,14 +30,17 @@ def _rate(num: Column, den: Column) -> Column:
 def events_dedup(events: DataFrame) -> DataFrame:
     """One row per event id: the copy with the earliest ``ingested_at``.
 
-    ``min_by`` is a declarative aggregate, so copies are combined map-side
-    before the shuffle on ``event_id``.
+    Copies of an event normally agree on everything but ``ingested_at``; if
+    two copies arrive at the same instant and still differ, the smaller
+    values win (NULL first), so the result never depends on row order.
+    ``min`` over a struct is a declarative aggregate, so copies are combined
+    map-side before the shuffle on ``event_id``.
     """
     others = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
-    first = F.min_by(F.struct(*others), F.col("ingested_at"))
-    return (events.groupBy("event_id")
-            .agg(first.alias("_first"), F.min("ingested_at").alias("ingested_at"))
-            .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in others], "ingested_at"))
+    first = F.min(F.struct("ingested_at", *others))
+    return (events.groupBy("event_id").agg(first.alias("_first"))
+            .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in others],
+                    F.col("_first.ingested_at").alias("ingested_at")))
 
 
 def active_events(events: DataFrame) -> DataFrame:

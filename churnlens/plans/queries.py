@@ -13,6 +13,7 @@ from churnlens.operators import cleaning, drivers, events, kpis, model, north_st
 from churnlens.plans import jobs
 from churnlens.session import new_state_dir
 from churnlens.sources import landing, sinks, tables
+from churnlens.streaming import active_users, feed, usage_totals
 
 
 def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,3 +377,27 @@ def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str]
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                    tables.action_labels(spark, data_dir))
+
+
+# Streams -----------------------------------------------------------------------
+
+def _staged_events(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, str]:
+    events_df = tables.usage_events(spark, data_dir)
+    state = new_state_dir(spark, purpose)
+    feed.stage_feed(events_df, f"{state}/feed")
+    return feed.read_feed(spark, f"{state}/feed", events_df.schema), state
+
+
+def event_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the event table through the usage-totals stream and read the
+    resulting totals table."""
+    stream, state = _staged_events(spark, data_dir, "usage-totals")
+    usage_totals.start_usage_totals(stream, state).awaitTermination()
+    return usage_totals.read_usage_totals(spark, state)
+
+
+def active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the event table through the streaming daily-active-users job."""
+    stream, state = _staged_events(spark, data_dir, "active-users")
+    active_users.start_active_users(stream, state).awaitTermination()
+    return active_users.read_daily_active_users(spark, state)
