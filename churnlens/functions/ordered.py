@@ -86,18 +86,32 @@ def _as_fraction(q: float) -> tuple[int, int]:
     return int(d * (10 ** exp)), 10 ** exp
 
 
+# Up to this many distinct values, the exact quantile runs as Spark's
+# built-in percentile_disc, whose final step keeps one counter per distinct
+# value in one task; beyond it the range-partitioned path is used.
+ONE_TASK_DISTINCT_LIMIT = 1_000_000
+
+
 def discrete_quantiles(values: DataFrame, value_col: str, quantiles: list[float],
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int | None = None,
+                       one_task_limit: int = ONE_TASK_DISTINCT_LIMIT) -> DataFrame:
     """Exact discrete quantiles of ``value_col``: for each q the smallest value v
     such that at least q times the count of non-NULL values are <= v.
 
     Returns one row with a column ``q_<i>`` per requested quantile (NULL when
-    there is no value). Values are first collapsed to (value, count) pairs with
-    map-side combining, so memory follows the distinct values, not the rows,
-    and no task holds more than its value range.
+    there is no value). The distinct values are counted first (a map-side
+    combined aggregation). When they are few, Spark's built-in exact
+    ``percentile_disc`` is used; otherwise the values are collapsed to
+    (value, count) pairs and the cumulative counts are computed range by
+    range, so no task holds more than its value range.
     """
-    hist = (values.where(F.col(value_col).isNotNull())
-            .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
+    present = values.where(F.col(value_col).isNotNull())
+    hist = present.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    dtype = values.schema[value_col].dataType
+    if hist.limit(one_task_limit + 1).count() <= one_task_limit:
+        return present.select(*[
+            F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value_col}`)")
+            .cast(dtype).alias(f"q_{i}") for i, q in enumerate(quantiles)])
     cum = running_totals(hist, value_col, ["_n"], buckets)
     aggs = []
     for i, q in enumerate(quantiles):
