@@ -171,25 +171,29 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
     Newton steps converge quadratically, so once a step moves the parameters
     by less than ``tol`` the remaining error is of order ``tol**2``.
     """
-    counts = features.agg(
+    numeric = numeric_features(actions)
+    # One narrow, persisted copy of what the fit reads: the feature pipeline
+    # (joins and aggregations) runs once, not once per statistic or pass.
+    base = features.select("channel", "churn_proxy", *numeric).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = base.agg(
         F.count_if(F.col("tenure_days_since_signup").isNotNull() & (F.col("churn_proxy") == 1)).alias("pos"),
         F.count_if(F.col("tenure_days_since_signup").isNotNull() & (F.col("churn_proxy") == 0)).alias("neg"),
         F.count_if(F.col("tenure_days_since_signup").isNull()).alias("dropped")).first()
     pos, neg, dropped = counts["pos"], counts["neg"], counts["dropped"]
     log.warning("churn model: %d training rows, %d dropped for a missing tenure", pos + neg, dropped)
     if pos == 0 or neg == 0:
+        base.unpersist()
         raise ValueError("both churned and not churned training rows are needed to fit the model")
     n = pos + neg
-    training = training_rows(features)
-    stats = scaler_stats(training, numeric_features(actions))
+    training = training_rows(base)
+    stats = scaler_stats(training, numeric)
     cats = channel_categories(training)
     model = ChurnModel(actions, stats, cats, [], 0.0, n, dropped, c)
     m = len(stats)
     weight = F.when(F.col("churn_proxy") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * neg)))
     data = training.select(
         "channel", weight.alias("w"), F.col("churn_proxy").cast("double").alias("y"),
-        *[zscore(col, mean, std).alias(f"x{i}") for i, (col, (mean, std)) in enumerate(stats.items())]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        *[zscore(col, mean, std).alias(f"x{i}") for i, (col, (mean, std)) in enumerate(stats.items())])
     try:
         b = np.zeros(m + len(cats) + 1)
         state = _pass(data, m, cats, b, c)
@@ -212,7 +216,7 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
         d_dense, d_cat = _newton_step(*state[:5])
         b = b - np.concatenate([d_dense[:m], d_cat, d_dense[m:]])
     finally:
-        data.unpersist()
+        base.unpersist()
     model.coefficients = [float(v) for v in b[:-1]]
     model.intercept = float(b[-1])
     model.iterations = it

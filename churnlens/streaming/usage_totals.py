@@ -1,46 +1,92 @@
-"""Streaming per-customer, per-action usage totals.
-
-Resent copies of an event are dropped with streaming deduplication on
-``event_id`` (the state store remembers every id, so a copy arriving in a
-later batch is still dropped), and the totals are a stateful streaming
-aggregation in update mode. Each micro-batch's updated totals are written to
-a partition named after the batch id, replacing that partition if the batch
-is re-run after a failure; readers take the latest row per key. Together
-with the query checkpoint this gives exactly-once totals across stops and
-restarts.
+"""Streaming per-customer, per-action usage totals, each event counted once.
+
+Every micro-batch is handled in ``foreachBatch`` with distributed steps:
+
+* events without a customer or an action are left out, and the copies of
+  an event inside the batch collapse to the earliest-arrived one (ties go to
+  the smallest values), combined map-side before the shuffle on
+  ``event_id``;
+* ids already counted in earlier batches are removed by an anti join with
+  the stored ids of those batches, and the batch's new ids are stored;
+* the new events are summed per (customer, action) and added to the
+  current totals of just those keys, which are written as that batch's
+  upsert.
+
+All writes go to partitions named after the batch id and replace that
+partition when a batch is re-run after a failure, and reads only see
+earlier batches, so with the query checkpoint the totals are exactly once
+across stops and restarts. Readers take the latest row of each key.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.streaming.feed import path_exists
+
 KEYS = ["customerid", "action_type_id"]
+TOTALS = ["total_usage", "events", "first_event_time", "last_event_time"]
 
 
-def usage_totals(events: DataFrame) -> DataFrame:
-    """The totals as a (streaming or batch) aggregation: each event id once,
-    NULL customers and actions left out."""
+def first_copies(events: DataFrame) -> DataFrame:
+    """One row per event id with a known customer and action: the copy that
+    arrived first."""
     known = events.where(F.col("customerid").isNotNull() & F.col("action_type_id").isNotNull())
-    return (known.dropDuplicates(["event_id"])
-            .groupBy(*KEYS)
-            .agg(F.coalesce(F.sum("usage_count"), F.lit(0)).cast("long").alias("total_usage"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.min("event_time").alias("first_event_time"),
-                 F.max("event_time").alias("last_event_time")))
+    first = F.min(F.struct("ingested_at", "customerid", "action_type_id", "event_time", "usage_count"))
+    return known.groupBy("event_id").agg(first.alias("e")).select("event_id", "e.*")
+
+
+def usage_totals(events: DataFrame) -> DataFrame:
+    """The totals over a whole (batch) table of events."""
+    return _sum_events(first_copies(events)).select(
+        *KEYS, F.coalesce(F.col("u"), F.lit(0)).cast("long").alias("total_usage"),
+        F.col("n").alias("events"), F.col("lo").alias("first_event_time"), F.col("hi").alias("last_event_time"))
+
+
+def _sum_events(events: DataFrame) -> DataFrame:
+    return events.groupBy(*KEYS).agg(F.sum("usage_count").alias("u"), F.count(F.lit(1)).alias("n"),
+                                     F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
+
+
+def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    spark = batch.sparkSession
+    seen_dir, totals_dir = f"{state_dir}/seen", f"{state_dir}/totals"
+    new = first_copies(batch)
+    if path_exists(spark, seen_dir):
+        seen = spark.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).select("event_id")
+        new = new.join(seen, "event_id", "left_anti")
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new.select("event_id").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
+        delta = _sum_events(new)
+        if path_exists(spark, totals_dir):
+            current = _latest(spark.read.parquet(totals_dir).where(F.col("batch_id") < batch_id))
+            merged = delta.join(current.join(delta.select(*KEYS), KEYS, "left_semi"), KEYS, "left")
+        else:
+            merged = delta
+            for c in TOTALS:
+                merged = merged.withColumn(c, F.lit(None))
+        out = merged.select(
+            *KEYS,
+            (F.coalesce(F.col("total_usage"), F.lit(0)) + F.coalesce(F.col("u"), F.lit(0))).cast("long")
+            .alias("total_usage"),
+            (F.coalesce(F.col("events"), F.lit(0)) + F.col("n")).cast("long").alias("events"),
+            F.least(F.col("first_event_time").cast("timestamp"), F.col("lo")).alias("first_event_time"),
+            F.greatest(F.col("last_event_time").cast("timestamp"), F.col("hi")).alias("last_event_time"))
+        out.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+    finally:
+        new.unpersist()
 
 
 def start_usage_totals(events_stream: DataFrame, state_dir: str, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the stream; totals go to ``state_dir/totals``, progress to
     ``state_dir/checkpoint``."""
-    target = f"{state_dir}/totals"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    writer = (usage_totals(events_stream).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    writer = (events_stream.writeStream
+              .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, state_dir))
+              .option("checkpointLocation", f"{state_dir}/checkpoint"))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -48,12 +94,14 @@ def start_usage_totals(events_stream: DataFrame, state_dir: str, available_now:
     return writer.start()
 
 
+def _latest(log: DataFrame) -> DataFrame:
+    latest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*TOTALS), F.col("batch_id")).alias("t"))
+    return latest.select(*KEYS, *[F.col(f"t.{c}").alias(c) for c in TOTALS])
+
+
 def read_usage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The usage totals table: the latest written row of every key."""
-    log = spark.read.parquet(f"{state_dir}/totals")
-    cols = ["total_usage", "events", "first_event_time", "last_event_time"]
-    latest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("t"))
-    return latest.select(*KEYS, *[F.col(f"t.{c}").alias(c) for c in cols])
+    return _latest(spark.read.parquet(f"{state_dir}/totals"))
 
 
 def compact_usage_totals(spark: SparkSession, state_dir: str, target: str) -> None:

@@ -113,3 +113,15 @@ def test_usage_totals_stream_counts_each_event_once(spark, scratch):
     got = {(r.customerid, r.action_type_id): (r.total_usage, r.events, r.first_event_time, r.last_event_time)
            for r in usage_totals.read_usage_totals(spark, f"{scratch}/state").collect()}
     assert got == brute_totals(rows)
+
+
+def test_rerun_of_a_batch_is_idempotent(spark, scratch):
+    rows = make_events(seed=9, n=120)
+    first, second = spark.createDataFrame(rows[:60], SCHEMA), spark.createDataFrame(rows[60:], SCHEMA)
+    state = f"{scratch}/state"
+    usage_totals.process_batch(first, 0, state)
+    usage_totals.process_batch(second, 1, state)
+    usage_totals.process_batch(second, 1, state)  # the same batch again, as after a failure
+    got = {(r.customerid, r.action_type_id): (r.total_usage, r.events, r.first_event_time, r.last_event_time)
+           for r in usage_totals.read_usage_totals(spark, state).collect()}
+    assert got == brute_totals(rows)
