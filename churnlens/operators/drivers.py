@@ -11,6 +11,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from churnlens.functions.joins import left_join_keyed
+
 SNAPSHOT_DATE = "2026-04-11"
 MAX_ACTIONS = 1000
 MAX_CATEGORIES = 100_000
@@ -51,7 +53,7 @@ def action_usage_pivot(labelled: DataFrame, usage_raw: DataFrame, actions: list[
         F.count(F.lit(1)).alias("_k"))
     scaled = sums.join(k, "customerid").select(
         "customerid", *[(F.col(f"_u{a}") * F.col("_k")).alias(f"_u{a}") for a in actions])
-    return labelled.join(scaled, "customerid", "left").select(
+    return left_join_keyed(labelled, scaled, "customerid").select(
         *[F.col(c) for c in labelled.columns],
         *[F.coalesce(F.col(f"_u{a}"), F.lit(0)).cast("long").alias(f"action_usage_{a}") for a in actions])
 

@@ -13,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import iso_week_start, month_start, seconds_between_floor, utc_date
+from churnlens.functions.joins import broadcast_if_small, left_join_keyed
 from churnlens.functions.text import product_key
 
 EVENT_COLUMNS = ["event_id", "customerid", "product_name", "action_type_id", "event_time",
                  "usage_count", "ingested_at"]
 
-# Broadcast a key set only while it is this small; larger sets use a shuffle
-# join, where adaptive execution splits skewed partitions.
-BROADCAST_KEY_LIMIT = 2_000_000
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -114,13 +112,12 @@ def key_membership(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataF
     """Add boolean ``flag``: whether ``df[key]`` occurs in ``keys`` (one column).
 
     The distinct key set is broadcast only when it is proven small (counted
-    first); otherwise a shuffle join is used and adaptive execution splits a
-    skewed key's partition.
+    first); otherwise a shuffle join is used, where rows with a NULL key skip
+    the shuffle and adaptive execution splits a hot key's partition.
     """
     distinct_keys = keys.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    n = distinct_keys.limit(BROADCAST_KEY_LIMIT + 1).count()
-    side = F.broadcast(distinct_keys) if n <= BROADCAST_KEY_LIMIT else distinct_keys
-    return df.join(side, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    side = broadcast_if_small(distinct_keys)
+    return left_join_keyed(df, side, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 QUARANTINE_RULES = ["missing_customer", "unknown_customer", "missing_action", "unknown_action",
@@ -132,8 +129,8 @@ def quarantine_reasons(events: DataFrame, customers_raw: DataFrame, labels: Data
     known = key_membership(events, "customerid",
                            customers_raw.select(F.col("customerid").cast("long")), "_known_customer")
     label_ids = labels.select(F.col("action_type_id").cast("long").alias("action_type_id")).distinct()
-    flagged = known.join(F.broadcast(label_ids.withColumn("_known_action", F.lit(True))),
-                         "action_type_id", "left")
+    flagged = left_join_keyed(known, broadcast_if_small(label_ids.withColumn("_known_action", F.lit(True))),
+                              "action_type_id")
     reason = (F.when(F.col("customerid").isNull(), "missing_customer")
               .when(~F.col("_known_customer"), "unknown_customer")
               .when(F.col("action_type_id").isNull(), "missing_action")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import days_between, month_start
+from churnlens.functions.joins import broadcast_if_small, left_join_keyed
 from churnlens.functions.ordered import discrete_quantiles
 from churnlens.operators.cleaning import subscriber_rows, valid_customers
 
@@ -212,10 +213,11 @@ def kpi_feature_adoption(dim: DataFrame, fct: DataFrame) -> DataFrame:
 def feature_adoption_labelled(adoption: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach readable action names; unmatched (and NULL) actions get NULL.
 
-    The label table is a fixed-size reference table, hence the broadcast.
+    The label table is a small reference table; it is broadcast once its
+    size is checked.
     """
     named = labels.select(F.col("action_type_id").cast("long").alias("action_type_id"), "action_label")
-    return (adoption.join(F.broadcast(named), "action_type_id", "left")
+    return (adoption.join(broadcast_if_small(named), "action_type_id", "left")
             .select("action_type_id", "action_label", "adopting_customers", "total_customers",
                     "feature_adoption_rate"))
 
@@ -287,7 +289,7 @@ def kpi_north_star_subscriber_detail(dim: DataFrame, fct: DataFrame,
             .groupBy("customerid")
             .agg(*[F.sum(F.when(F.col("action_type_id") == a, F.col("total_usage"))).alias(f"_s{a}")
                    for a in core_actions]))
-    detail = subscriber_rows(dim).join(sums, "customerid", "left")
+    detail = left_join_keyed(subscriber_rows(dim), sums, "customerid")
     flags = [F.coalesce(F.col(f"_s{a}") > 0, F.lit(False)).alias(f"adopted_action_{a}") for a in core_actions]
     both = F.lit(True)
     for a in core_actions:

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from churnlens.functions.joins import broadcast_if_small
+
 # Schemas bound by position: (column name, type) in file order.
 CUSTOMER_FIELDS = [("customerid", "bigint"), ("signup_date", "date"), ("channel", "string"),
                    ("first_subscription_date", "date"), ("cancel_date", "date")]
@@ -139,7 +141,7 @@ def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
     schema = SCHEMAS[kind]
     checked = line_problems(lines).where(F.col("kind") == kind)
     rejected = checked.where(F.col("problem").isNotNull()).select("file_name").distinct()
-    good = checked.join(rejected, "file_name", "left_anti")
+    good = checked.join(broadcast_if_small(rejected), "file_name", "left_anti")
     return good.select("file_name", "line_no",
                        *[typed(F.get(F.col("fields"), i), t).alias(name) for i, (name, t) in enumerate(schema)])
 
@@ -167,7 +169,7 @@ def customers_lenient(lines: DataFrame) -> DataFrame:
     def as_date(x: Column) -> Column:
         return F.when(_missing(x) | ~is_date(x), F.lit(None).cast("date")).otherwise(typed(x, "date"))
 
-    return parsed.join(rejected, "file_name", "left_anti").select(
+    return parsed.join(broadcast_if_small(rejected), "file_name", "left_anti").select(
         "file_name", "line_no",
         F.when(_missing(f[0]), F.lit(None).cast("bigint")).otherwise(f[0].try_cast("bigint")).alias("customerid"),
         as_date(f[1]).alias("signup_date"),
@@ -194,7 +196,7 @@ def usage_by_header(lines: DataFrame) -> DataFrame:
     positions = header.select(
         "file_name", F.size("names").alias("width"),
         *[F.array_position("names", n).alias(f"pos_{n}") for n in USAGE_NAMES])
-    parsed = data_lines(usage_lines).join(positions, "file_name", "left")
+    parsed = data_lines(usage_lines).join(broadcast_if_small(positions), "file_name", "left")
     values = {n: F.when(F.col(f"pos_{n}") > 0, F.element_at("fields", F.col(f"pos_{n}").cast("int")))
               for n in USAGE_NAMES}
     missing_name = F.lit(False)
@@ -210,6 +212,6 @@ def usage_by_header(lines: DataFrame) -> DataFrame:
     dropped = rejected.unionByName(headers_missing).distinct()
     as_long = {n: F.when(_missing(values[n]), F.lit(None).cast("bigint")).otherwise(values[n].try_cast("bigint"))
                for n in USAGE_NAMES}
-    return flagged.join(dropped, "file_name", "left_anti").select(
+    return flagged.join(broadcast_if_small(dropped), "file_name", "left_anti").select(
         "file_name", "line_no", as_long["CUSTOMERID"].alias("customerid"),
         as_long["action_type_id"].alias("action_type_id"), as_long["total_usage"].alias("total_usage"))
