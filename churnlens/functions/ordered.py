@@ -3,10 +3,9 @@ discrete quantiles.
 
 A plain ``Window.orderBy`` without a partition key moves every row into one
 task. Here rows are first cut into contiguous ranges of the ordering column,
-using approximate quantile boundaries computed as a scalar subquery; each
-range's totals become one small row (as many rows as there are ranges), and
-every row adds the totals of all earlier ranges to a running sum inside its
-own range. Each task sees only its range, so the work spreads over the
+using approximate quantile boundaries (at most a few hundred values, fetched
+once); each range's totals become one small row, and every row adds the
+totals of all earlier ranges to a running sum inside its own range. Each task sees only its range, so the work spreads over the
 cluster while the result stays exact.
 """
 
@@ -26,28 +25,32 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 MAX_RANGES = 256
 
 
-def _search(value: Column, bounds: Column, lo: int, hi: int) -> Column:
-    """Number of sorted ``bounds`` (1-based slots lo+1..hi) that are <= value,
-    plus ``lo``: a balanced CASE tree, so each row makes log2(k) comparisons."""
+def _search(value: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Number of sorted ``bounds[lo:hi]`` that are <= value, plus ``lo``: a
+    balanced CASE tree, so each row makes log2(k) comparisons."""
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(value < F.element_at(bounds, mid + 1), _search(value, bounds, lo, mid)) \
+    return F.when(value < F.lit(bounds[mid]), _search(value, bounds, lo, mid)) \
         .otherwise(_search(value, bounds, mid + 1, hi))
 
 
 def range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> Column:
     """Index of the contiguous value range that holds ``order_col``.
 
-    Boundaries are approximate quantiles of ``order_col`` (a scalar subquery,
-    evaluated once per query). Equal values always fall into the same range.
+    Boundaries are approximate quantiles of ``order_col``, computed by one
+    distributed aggregate; only the (at most ``MAX_RANGES - 1``) boundary
+    values reach the driver. Equal values always fall into the same range.
     """
     k = min(_bucket_count(df, buckets), MAX_RANGES)
     if k == 1:
         return F.lit(0)
     probs = [i / k for i in range(1, k)]
-    bounds = df.select(F.percentile_approx(F.col(order_col), probs, 10_000)).scalar()
-    return _search(F.col(order_col), bounds, 0, k - 1)
+    bounds = df.select(F.percentile_approx(F.col(order_col), probs, 10_000)).first()[0]
+    if not bounds:
+        return F.lit(0)
+    bounds = sorted(set(bounds))
+    return _search(F.col(order_col), bounds, 0, len(bounds))
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],

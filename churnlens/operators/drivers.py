@@ -179,11 +179,10 @@ def channel_one_hot(features: DataFrame) -> DataFrame:
 
 def class_weight_column(training: DataFrame, label: str = "churn_proxy") -> Column:
     """n / (2 * n_c) for the row's class, from one aggregate row."""
-    counts = training.select(F.array(F.count(F.lit(1)), F.count_if(F.col(label) == 1),
-                                     F.count_if(F.col(label) == 0))).scalar()
-    n = F.element_at(counts, 1).cast("double")
-    return F.when(F.col(label) == 1, n / (F.lit(2.0) * F.element_at(counts, 2))) \
-        .otherwise(n / (F.lit(2.0) * F.element_at(counts, 3)))
+    n, n1, n0 = training.agg(F.count(F.lit(1)), F.count_if(F.col(label) == 1),
+                             F.count_if(F.col(label) == 0)).first()
+    return F.when(F.col(label) == 1, F.lit(n / (2.0 * n1) if n1 else None)) \
+        .otherwise(F.lit(n / (2.0 * n0) if n0 else None)).cast("double")
 
 
 def balanced_weights(features: DataFrame) -> DataFrame:

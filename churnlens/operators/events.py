@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import iso_week_start, month_start, seconds_between_floor, utc_date
-from churnlens.functions.joins import broadcast_if_small, left_join_keyed
+from churnlens.functions.joins import BROADCAST_ROW_LIMIT, left_join_keyed
 from churnlens.functions.text import product_key
 
 EVENT_COLUMNS = ["event_id", "customerid", "product_name", "action_type_id", "event_time",
@@ -82,8 +82,8 @@ def dau_mau_stickiness(events: DataFrame) -> DataFrame:
     """
     dau = daily_active_users(events).withColumn("month_start", month_start("activity_date"))
     per_month = dau.groupBy("month_start").agg(F.sum("active_users").alias("dau_sum"))
-    span = dau.select(F.array(F.min("activity_date"), F.max("activity_date"))).scalar()
-    first_day, last_day = F.element_at(span, 1), F.element_at(span, 2)
+    lo, hi = dau.agg(F.min("activity_date"), F.max("activity_date")).first()
+    first_day, last_day = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     start = F.greatest(F.col("month_start"), first_day)
     end = F.least(F.last_day("month_start"), last_day)
     days = F.datediff(end, start) + F.lit(1)
@@ -116,8 +116,11 @@ def key_membership(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataF
     the shuffle and adaptive execution splits a hot key's partition.
     """
     distinct_keys = keys.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    side = broadcast_if_small(distinct_keys)
-    return left_join_keyed(df, side, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    if distinct_keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        joined = df.join(F.broadcast(distinct_keys), key, "left")
+    else:
+        joined = left_join_keyed(df, distinct_keys, key)
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 QUARANTINE_RULES = ["missing_customer", "unknown_customer", "missing_action", "unknown_action",
@@ -129,12 +132,11 @@ def quarantine_reasons(events: DataFrame, customers_raw: DataFrame, labels: Data
     known = key_membership(events, "customerid",
                            customers_raw.select(F.col("customerid").cast("long")), "_known_customer")
     label_ids = labels.select(F.col("action_type_id").cast("long").alias("action_type_id")).distinct()
-    flagged = left_join_keyed(known, broadcast_if_small(label_ids.withColumn("_known_action", F.lit(True))),
-                              "action_type_id")
+    flagged = key_membership(known, "action_type_id", label_ids, "_known_action")
     reason = (F.when(F.col("customerid").isNull(), "missing_customer")
               .when(~F.col("_known_customer"), "unknown_customer")
               .when(F.col("action_type_id").isNull(), "missing_action")
-              .when(F.col("_known_action").isNull(), "unknown_action")
+              .when(~F.col("_known_action"), "unknown_action")
               .when(F.col("usage_count").isNull(), "missing_count")
               .when(F.col("usage_count") < 0, "negative_count")
               .when(F.col("ingested_at") < F.col("event_time"), "arrived_before_event"))
@@ -164,11 +166,11 @@ def cohort_retention(customers_raw: DataFrame, events: DataFrame) -> DataFrame:
                .groupBy("customerid").agg(month_start(F.min("signup_date")).alias("cohort_month")))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     activity = _active_pairs(events, month_start(utc_date("event_time")), "activity_month")
-    span = activity.select(F.array(F.min("activity_month"), F.max("activity_month"))).scalar()
+    lo, hi = activity.agg(F.min("activity_month"), F.max("activity_month")).first()
     active = (activity.join(cohorts, "customerid")
               .where(F.col("activity_month") >= F.col("cohort_month"))
               .groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_customers")))
-    first, last = F.element_at(span, 1), F.element_at(span, 2)
+    first, last = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     start = F.greatest(F.col("cohort_month"), first)
     months = F.when(start <= last, F.sequence(start, last, F.expr("INTERVAL 1 MONTH")))
     grid = sizes.select("cohort_month", "cohort_size", F.explode(months).alias("activity_month"))

@@ -200,7 +200,7 @@ def kpi_feature_adoption(dim: DataFrame, fct: DataFrame) -> DataFrame:
     """Per action seen among valid customers' usage (NULL action included):
     distinct customers with positive usage, over all valid customers."""
     valid_ids = _known(valid_customers(dim)).select("customerid").distinct()
-    total = valid_ids.select(F.count(F.lit(1))).scalar()
+    total = F.lit(valid_ids.count())
     per_pair = (_known(fct).groupBy("customerid", "action_type_id")
                 .agg(F.max(F.col("total_usage") > 0).alias("positive")))
     adopted = (per_pair.join(valid_ids, "customerid", "left_semi")
@@ -253,9 +253,9 @@ def power_user_sensitivity(dim: DataFrame, fct: DataFrame,
                            quantiles: tuple[float, ...] = (0.70, 0.75, 0.90)) -> DataFrame:
     """Power-user counts for several exact percentile thresholds."""
     sums = usage_sums(dim, fct)
-    qs = discrete_quantiles(sums, "usage_sum", list(quantiles))
-    packed = qs.select(F.array(*[F.col(f"q_{i}") for i in range(len(quantiles))])).scalar()
-    thresholds = [(q, F.element_at(packed, i + 1)) for i, q in enumerate(quantiles)]
+    row = discrete_quantiles(sums, "usage_sum", list(quantiles)).first()
+    dtype = sums.schema["usage_sum"].dataType
+    thresholds = [(q, F.lit(row[f"q_{i}"]).cast(dtype)) for i, q in enumerate(quantiles)]
     return _power_rows(sums, thresholds).select(
         "quantile", "threshold", "power_users", "active_usage_customers", "power_user_rate")
 
@@ -268,9 +268,10 @@ def kpi_power_users(dim: DataFrame, fct: DataFrame, quantile: float = 0.75,
     counts exactly against it."""
     sums = usage_sums(dim, fct)
     if approximate:
-        threshold = sums.select(F.percentile_approx("usage_sum", quantile, accuracy)).scalar()
+        value = sums.select(F.percentile_approx("usage_sum", quantile, accuracy)).first()[0]
     else:
-        threshold = discrete_quantiles(sums, "usage_sum", [quantile]).select("q_0").scalar()
+        value = discrete_quantiles(sums, "usage_sum", [quantile]).first()[0]
+    threshold = F.lit(value).cast(sums.schema["usage_sum"].dataType)
     return _power_rows(sums, [(quantile, threshold)]).select(
         F.col("threshold").alias("p75_usage"), "power_users", "active_usage_customers", "power_user_rate")
 
