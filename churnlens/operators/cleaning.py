@@ -28,6 +28,22 @@ def channel_mapping(customers_raw: DataFrame) -> DataFrame:
             .select("raw_channel", normalize_channel("raw_channel").alias("channel")))
 
 
+def customer_dq_flags(customers_raw: DataFrame) -> DataFrame:
+    """Raw customer rows with the three data-quality flags (never NULL)."""
+    return customers_raw.select(
+        "*",
+        F.col("signup_date").isNull().alias("dq_missing_signup_date"),
+        _before("first_subscription_date", "signup_date").alias("dq_subscription_before_signup"),
+        _before("cancel_date", "first_subscription_date").alias("dq_cancel_before_subscription"))
+
+
+def usage_dq_flags(usage_raw: DataFrame) -> DataFrame:
+    """Raw usage rows with the missing and negative total flags (the second is
+    NULL when the total is NULL)."""
+    return usage_raw.select("*", F.col("total_usage").isNull().alias("dq_missing_total_usage"),
+                            (F.col("total_usage") < 0).alias("dq_negative_total_usage"))
+
+
 def dim_customers_clean(customers_raw: DataFrame) -> DataFrame:
     """Raw customer rows with the channel normalised and three DQ flags."""
     return customers_raw.select(

@@ -210,14 +210,20 @@ def kpi_feature_adoption(dim: DataFrame, fct: DataFrame) -> DataFrame:
                           _rate(F.col("adopting_customers"), total).alias("feature_adoption_rate"))
 
 
+def label_actions(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``action_label`` to any rows keyed by ``action_type_id`` from a
+    caller-supplied mapping; unmatched and NULL actions get NULL."""
+    named = labels.select(F.col("action_type_id").cast("long").alias("action_type_id"), "action_label")
+    return df.join(broadcast_if_small(named), "action_type_id", "left")
+
+
 def feature_adoption_labelled(adoption: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach readable action names; unmatched (and NULL) actions get NULL.
 
     The label table is a small reference table; it is broadcast once its
     size is checked.
     """
-    named = labels.select(F.col("action_type_id").cast("long").alias("action_type_id"), "action_label")
-    return (adoption.join(broadcast_if_small(named), "action_type_id", "left")
+    return (label_actions(adoption, labels)
             .select("action_type_id", "action_label", "adopting_customers", "total_customers",
                     "feature_adoption_rate"))
 

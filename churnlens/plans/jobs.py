@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators import drivers, model, north_star, validation
 from churnlens.plans.views import publish_views, view_row_counts
-from churnlens.sources import landing, sinks
+from churnlens.sources import csv_files, landing, sinks
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,20 @@ def strict_file_rows(lines: DataFrame, file_name: str, kind: str) -> DataFrame:
     return landing.accepted_rows(one, kind).select(*names)
 
 
+def refresh_from_files(spark: SparkSession, customers_path: str, usage_path: str, database: str,
+                       location: str | None = None) -> DataFrame:
+    """The batch refresh from CSV files: strict positional load, full
+    replacement of the raw tables (writing every column, so a malformed value
+    fails the run before any view changes), views, and the checks."""
+    customers = csv_files.load_customers_csv(spark, customers_path)
+    usage = csv_files.load_usage_csv(spark, usage_path)
+    csv_files.require_valid(customers)
+    csv_files.require_valid(usage)
+    sinks.replace_raw_tables(spark, customers, usage, database, location)
+    publish_views(spark, database)
+    return check_measures(spark.table(f"{database}.customers_raw"), spark.table(f"{database}.usage_raw"))
+
+
 def check_measures(customers_raw: DataFrame, usage_raw: DataFrame) -> DataFrame:
     """The five data checks as (check_type, metric, value) rows."""
     checks = [validation.check_row_counts(customers_raw, usage_raw),

@@ -57,3 +57,10 @@ def action_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "channel_spend")
+
+
+def scan_view(spark: SparkSession, name: str, cache: bool = False) -> DataFrame:
+    """Read a published view or table by name; ``cache=True`` keeps it for
+    reuse across several slices (call ``unpersist()`` to refresh)."""
+    df = spark.table(name)
+    return df.persist() if cache else df
