@@ -21,18 +21,36 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}{where}")
 
 
-def replace_table(df: DataFrame, database: str, name: str) -> None:
-    """Overwrite ``database.name`` in full with ``df`` (columns and types kept)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{_checked(database)}.{_checked(name)}")
+def replace_table(df: DataFrame, database: str, name: str, bucket_key: str | None = None,
+                  buckets: int | None = None) -> None:
+    """Overwrite ``database.name`` in full with ``df`` (columns and types kept).
+
+    With ``bucket_key`` the table is hash-bucketed and sorted on that column,
+    one file per bucket, so later joins and aggregations on the key read
+    co-located buckets instead of shuffling.
+    """
+    writer = df
+    if bucket_key and buckets:
+        writer = df.repartition(buckets, bucket_key)
+    w = writer.write.mode("overwrite").format("parquet")
+    if bucket_key and buckets:
+        w = w.bucketBy(buckets, bucket_key).sortBy(bucket_key)
+    w.saveAsTable(f"{_checked(database)}.{_checked(name)}")
 
 
 def replace_raw_tables(spark: SparkSession, customers: DataFrame, usage: DataFrame, database: str,
-                       location: str | None = None) -> DataFrame:
+                       location: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write both raw tables and return one row per table: name, rows and
-    columns, read back from what was written."""
+    columns, read back from what was written.
+
+    Both tables are bucketed on the customer id with the same bucket count
+    (by default the session's shuffle partition count), so the cleaning and
+    KPI views join and group them by customer without a shuffle.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_database(spark, database, location)
-    replace_table(customers, database, "customers_raw")
-    replace_table(usage, database, "usage_raw")
+    replace_table(customers, database, "customers_raw", "customerid", n)
+    replace_table(usage, database, "usage_raw", "CUSTOMERID", n)
     parts = []
     for name in ("customers_raw", "usage_raw"):
         written = spark.table(f"{database}.{name}")

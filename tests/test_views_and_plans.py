@@ -45,7 +45,8 @@ def test_views_follow_the_raw_tables(spark, published):
     sinks.replace_table(ur.limit(0), "views_test", "usage_raw")
     assert spark.table("views_test.fct_usage_clean").count() == 0
     assert spark.table("views_test.kpi_power_users").count() == 0
-    sinks.replace_table(ur, "views_test", "usage_raw")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sinks.replace_table(ur, "views_test", "usage_raw", "CUSTOMERID", buckets)
     assert spark.table("views_test.fct_usage_clean").count() == ur.count()
 
 
@@ -104,3 +105,9 @@ def test_detail_scan_is_pruned_and_filtered(spark, data_root):
     assert "ReadSchema: struct<CUSTOMERID:bigint,action_type_id:bigint,total_usage:bigint>" in plan or \
         "struct<CUSTOMERID:bigint,action_type_id:bigint,total_usage:bigint>" in plan
     assert "In(action_type_id, [1,3])" in plan
+
+
+def test_bucketed_raw_tables_remove_view_shuffles(spark, published):
+    for view in ("kpi_north_star_subscriber_detail", "kpi_engagement_summary", "kpi_churn"):
+        plan = spark.table(f"views_test.{view}")._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan, view
