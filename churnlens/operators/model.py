@@ -78,9 +78,10 @@ class ChurnModel:
                            "c": self.c, "iterations": self.iterations})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Persist the model (one JSON document) to ``path``."""
+        """Persist the model (one JSON document) to a new folder ``path``;
+        an existing path is never replaced."""
         spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1) \
-            .write.mode("overwrite").text(path)
+            .write.mode("errorifexists").text(path)
 
     @classmethod
     def from_json(cls, text: str) -> "ChurnModel":

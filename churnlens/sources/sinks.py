@@ -60,7 +60,14 @@ def replace_raw_tables(spark: SparkSession, customers: DataFrame, usage: DataFra
 
 
 def append_validation_history(report: DataFrame, path: str) -> None:
-    """Keep the report by run date: the run date's partition is replaced, so
-    re-running a day does not duplicate it and other days stay untouched."""
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
+    """Append the report to the history at ``path``, partitioned by run date
+    and stamped with the time it was recorded; nothing is ever replaced."""
+    (report.withColumn("recorded_at", F.current_timestamp())
+     .write.mode("append").partitionBy("run_date").parquet(path))
+
+
+def read_validation_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history with one status per run date and check: the latest recorded."""
+    hist = spark.read.parquet(path)
+    latest = hist.groupBy("run_date", "check").agg(F.max_by("status", "recorded_at").alias("status"))
+    return latest.select("check", "status", "run_date")

@@ -82,9 +82,10 @@ def test_validation_history_is_kept_by_run_date(spark, data_root, scratch):
     from pyspark.sql import functions as F
     for day in ("2026-01-01", "2026-01-02", "2026-01-02"):
         jobs.record_validation(queries.validation_report(spark, f"{data_root}/sf0.001", day), f"{scratch}/hist")
-    hist = spark.read.parquet(f"{scratch}/hist")
+    hist = sinks.read_validation_history(spark, f"{scratch}/hist")
     assert hist.groupBy("run_date").count().orderBy("run_date").select(F.col("count")).collect() == \
         [(9,), (9,)]
+    assert spark.read.parquet(f"{scratch}/hist").count() == 27
 
 
 PLAN_QUERIES = ["kpi_signup_channel", "kpi_conversion", "kpi_churn", "kpi_engagement_summary",
