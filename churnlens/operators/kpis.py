@@ -145,6 +145,27 @@ def kpi_churn(dim: DataFrame, early_days: int = 30) -> DataFrame:
     )
 
 
+def churn_by_signup_month(dim: DataFrame, early_days: int = 30) -> DataFrame:
+    """``kpi_churn`` per signup month of valid customers (rows without a
+    signup date belong to no month): a cohort view of churn. An id whose
+    rows fall in two months counts in both."""
+    gap = days_between("cancel_date", "first_subscription_date")
+    rows = _known(valid_customers(dim)).where(F.col("signup_date").isNotNull())
+    per_id = rows.groupBy(month_start("signup_date").alias("signup_month"), "customerid").agg(
+        F.max(F.col("first_subscription_date").isNotNull()).alias("subscribed"),
+        F.max(F.col("cancel_date").isNotNull()).alias("churned"),
+        F.min(gap).alias("min_gap"))
+    agg = per_id.groupBy("signup_month").agg(
+        _count_true(F.col("subscribed")).alias("total_subscribers"),
+        _count_true(F.col("churned")).alias("churned_customers"),
+        _count_true(F.col("min_gap") <= F.lit(early_days)).alias("early_churn_customers"))
+    subs = F.col("total_subscribers")
+    return agg.select("signup_month", "total_subscribers", "churned_customers",
+                      _rate(F.col("churned_customers"), subs).alias("churn_rate"),
+                      "early_churn_customers",
+                      _rate(F.col("early_churn_customers"), subs).alias("early_churn_rate"))
+
+
 def early_churn_sensitivity(dim: DataFrame, windows: tuple[int, ...] = (15, 30, 45)) -> DataFrame:
     """Early churn for several windows in one pass over the per-customer gaps."""
     per_id = _churn_per_customer(dim)
@@ -210,6 +231,22 @@ def kpi_feature_adoption(dim: DataFrame, fct: DataFrame) -> DataFrame:
                           _rate(F.col("adopting_customers"), total).alias("feature_adoption_rate"))
 
 
+def feature_adoption_by_channel(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Per channel and action: valid customers of the channel with positive
+    usage of the action, over all valid customers of the channel. Usage is
+    reduced per (customer, action) before it meets the customers."""
+    valid = _known(valid_customers(dim)).select("channel", "customerid").distinct()
+    sizes = valid.groupBy("channel").agg(F.count(F.lit(1)).alias("channel_customers"))
+    per_pair = (_known(fct).groupBy("customerid", "action_type_id")
+                .agg(F.max(F.col("total_usage") > 0).alias("positive")))
+    adopted = (valid.join(per_pair, "customerid")
+               .groupBy("channel", "action_type_id")
+               .agg(_count_true(F.col("positive")).alias("adopting_customers")))
+    return (adopted.join(sizes, "channel")
+            .select("channel", "action_type_id", "adopting_customers", "channel_customers",
+                    _rate(F.col("adopting_customers"), F.col("channel_customers")).alias("feature_adoption_rate")))
+
+
 def label_actions(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``action_label`` to any rows keyed by ``action_type_id`` from a
     caller-supplied mapping; unmatched and NULL actions get NULL."""

@@ -85,6 +85,14 @@ def early_churn_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.early_churn_sensitivity(_dim(spark, data_dir))
 
 
+def churn_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.churn_by_signup_month(_dim(spark, data_dir))
+
+
+def feature_adoption_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.feature_adoption_by_channel(_dim(spark, data_dir), _fct(spark, data_dir))
+
+
 def kpi_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_engagement_summary(_dim(spark, data_dir), _fct(spark, data_dir))
 
