@@ -19,7 +19,7 @@ MAX_CATEGORIES = 100_000
 
 
 def action_ids(labels: DataFrame) -> list[int]:
-    """Sorted action ids of the action reference table (a fixed-size table)."""
+    """Sorted action ids of the action label table (a fixed-size lookup table)."""
     ids = sorted(int(r[0]) for r in labels.select("action_type_id").distinct()
                  .where(F.col("action_type_id").isNotNull()).limit(MAX_ACTIONS + 1).collect())
     if len(ids) > MAX_ACTIONS:

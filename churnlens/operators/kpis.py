@@ -257,7 +257,7 @@ def label_actions(df: DataFrame, labels: DataFrame) -> DataFrame:
 def feature_adoption_labelled(adoption: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach readable action names; unmatched (and NULL) actions get NULL.
 
-    The label table is a small reference table; it is broadcast once its
+    The label table is a small lookup table; it is broadcast once its
     size is checked.
     """
     return (label_actions(adoption, labels)

@@ -71,8 +71,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         limit = F.greatest(F.col("_prior"), carried)
         micros = int(allowance.total_seconds() * 1_000_000)
         late = F.coalesce(F.unix_micros("event_time") < F.unix_micros(limit) - F.lit(micros), F.lit(False))
-        judged = rows.join(inside, "ingested_at", "left").withColumn("_late", late)
-        pairs = (judged.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
+        assessed = rows.join(inside, "ingested_at", "left").withColumn("_late", late)
+        pairs = (assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
                  .select(utc_date("event_time").alias("activity_date"), "customerid").distinct())
         pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
         last = rows.agg(F.max("ingested_at")).first()[0]
@@ -81,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
             F.max("event_time").alias("max_event"),
             F.max(F.when(F.col("ingested_at") < F.lit(last).cast("timestamp"), F.col("event_time")))
             .alias("max_event_before_last"),
-            F.lit(judged.where("_late").count()).alias("dropped_rows"),
+            F.lit(assessed.where("_late").count()).alias("dropped_rows"),
             F.count(F.lit(1)).alias("rows"))
         mark.write.mode("overwrite").parquet(f"{state_dir}/marks/batch_id={batch_id}")
         touched = spark.read.parquet(f"{state_dir}/pairs/batch_id={batch_id}").select("activity_date").distinct()

@@ -46,6 +46,6 @@ def normalise(rows, places: int = 6) -> list[tuple]:
 
 def assert_same_rows(spark_rows, duck_rows, places: int = 6) -> None:
     a, b = normalise(spark_rows, places), normalise(duck_rows, places)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: spark {x} vs reference {y}"
+        assert x == y, f"first difference: spark {x} vs expected {y}"

@@ -29,7 +29,7 @@ def synthetic_features(spark, n=600, seed=7, constant_flag=False):
     return spark.createDataFrame(rows, schema)
 
 
-def newton_reference(x, y, c=1.0):
+def newton_solution(x, y, c=1.0):
     n = len(y)
     w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
     xi = np.hstack([x, np.ones((n, 1))])
@@ -59,7 +59,7 @@ def test_fit_matches_newton_solve(spark):
     fitted = model.fit_churn_model(features, ACTIONS)
     assert fitted.dropped_rows == 1 and fitted.training_rows == 600
     x, y = design(fitted, features)
-    ref = newton_reference(x, y)
+    ref = newton_solution(x, y)
     got = np.append(fitted.coefficients, fitted.intercept)
     assert np.all((np.abs(got - ref) <= 1e-6) | (np.abs(got - ref) <= 1e-4 * np.abs(ref)))
     names = fitted.feature_names()
@@ -74,7 +74,7 @@ def test_scores_and_auc(spark):
     fitted = model.fit_churn_model(features, ACTIONS)
     scored = model.score_churn(fitted, features).orderBy("customerid").collect()
     x, y = design(fitted, features)
-    b = newton_reference(x, y)
+    b = newton_solution(x, y)
     p_ref = 1 / (1 + np.exp(-(np.hstack([x, np.ones((len(y), 1))]) @ b)))
     p = np.array([r.churn_probability for r in scored])
     assert np.max(np.abs(p - p_ref)) < 1e-6
