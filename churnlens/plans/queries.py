@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators import cleaning, drivers, events, kpis, model, north_star, spend, validation
 from churnlens.plans import jobs
-from churnlens.session import new_state_dir
+from churnlens.session import checkpoint_root, new_state_dir
 from churnlens.sources import landing, sinks, tables
 from churnlens.streaming import active_users, feed, usage_totals
 
@@ -247,13 +247,30 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.balanced_weights(_features(spark, data_dir)[0])
 
 
-def _fit(spark: SparkSession, data_dir: str):
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model fitted on these exact input files is stored."""
+    import hashlib
+    ident = "|".join([data_dir] + [feed.path_signature(spark, tables.table_path(data_dir, t))
+                                   for t in ("customers_raw", "usage_raw", "action_labels")])
+    return f"{checkpoint_root(spark)}/churn-models/{hashlib.sha256(ident.encode()).hexdigest()[:24]}"
+
+
+def _fit(spark: SparkSession, data_dir: str, reuse: bool = True):
+    """The churn model for these inputs: loaded from the model store when it
+    was fitted before on the same files (``reuse``), else fitted and stored."""
     features, acts = _features(spark, data_dir)
-    return model.fit_churn_model(features, acts), features
+    path = _model_path(spark, data_dir)
+    if reuse and feed.path_exists(spark, f"{path}/_SUCCESS"):
+        return model.ChurnModel.load(spark, path), features
+    fitted = model.fit_churn_model(features, acts)
+    if not feed.path_exists(spark, path):
+        fitted.save(spark, path)
+    return fitted, features
 
 
 def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.model_coefficients(spark, _fit(spark, data_dir)[0])
+    """Always fits (and stores the model for the scoring queries)."""
+    return model.model_coefficients(spark, _fit(spark, data_dir, reuse=False)[0])
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
