@@ -2,11 +2,17 @@
 
 Each function takes a session and the folder holding the tables
 (``customers_raw.parquet``, ``usage_raw.parquet`` and so on) and returns a
-lazy DataFrame; nothing is computed until the caller acts on it.
+DataFrame. Queries are lazy except for small inputs to their plans (range
+boundaries, thresholds, category lists), which are fetched while the plan is
+built; the jobs that write (tables, views, streams, the model store) do so
+when called.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators import cleaning, drivers, events, kpis, model, north_star, spend, validation
@@ -31,148 +37,182 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning ------------------------------------------------------------------
 
 def channel_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw channel text with the label it reports under."""
     return cleaning.channel_mapping(tables.customers_raw(spark, data_dir))
 
 
 def dim_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row with its channel label and three date-order/missing-date flags."""
     return _dim(spark, data_dir)
 
 
 def fct_usage_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usage row with negative totals clamped to 0 and flags for missing and negative totals."""
     return _fct(spark, data_dir)
 
 
 def valid_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows kept by the KPI views: no date-order flag set."""
     return cleaning.valid_customers(_dim(spark, data_dir))
 
 
 def subscriber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid customer rows that have a first subscription date."""
     return cleaning.subscriber_rows(_dim(spark, data_dir))
 
 
 def signup_period_filter(spark: SparkSession, data_dir: str,
                          start: str = "2024-01-01", end: str = "2025-01-01") -> DataFrame:
+    """Cleaned customers who signed up in [start, end); the filter reaches the Parquet scan."""
     return cleaning.filter_signup_period(_dim(spark, data_dir), start, end)
 
 
 # KPI views -----------------------------------------------------------------
 
 def kpi_signup_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New signups and signup share per channel over all customer rows."""
     return kpis.kpi_signup_channel(_dim(spark, data_dir))
 
 
 def signup_channel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acquisition mix with sketched distinct counts, for very large customer tables."""
     return kpis.kpi_signup_channel(_dim(spark, data_dir), approximate=True)
 
 
 def kpi_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups, converted customers, conversion rate and the exact median days to convert."""
     return kpis.kpi_conversion(_dim(spark, data_dir))
 
 
 def conversion_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion summary with a sketched median, for very large inputs."""
     return kpis.kpi_conversion(_dim(spark, data_dir), approximate=True)
 
 
 def conversion_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion summary for each signup month."""
     return kpis.conversion_by_signup_month(_dim(spark, data_dir))
 
 
 def kpi_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers, churned and early-churned customers, their rates and net growth."""
     return kpis.kpi_churn(_dim(spark, data_dir))
 
 
 def early_churn_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early churn for 15-, 30- and 45-day windows."""
     return kpis.early_churn_sensitivity(_dim(spark, data_dir))
 
 
 def churn_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and early churn per signup-month cohort."""
     return kpis.churn_by_signup_month(_dim(spark, data_dir))
 
 
 def feature_adoption_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adoption of each action among each channel's valid customers."""
     return kpis.feature_adoption_by_channel(_dim(spark, data_dir), _fct(spark, data_dir))
 
 
 def kpi_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, penetration and mean positive usage per customer-action row."""
     return kpis.kpi_engagement_summary(_dim(spark, data_dir), _fct(spark, data_dir))
 
 
 def kpi_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with positive usage of each action over all valid customers."""
     return kpis.kpi_feature_adoption(_dim(spark, data_dir), _fct(spark, data_dir))
 
 
 def feature_adoption_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature adoption with the readable action name."""
     return kpis.feature_adoption_labelled(kpi_feature_adoption(spark, data_dir),
                                           tables.action_labels(spark, data_dir))
 
 
 def kpi_power_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose summed usage reaches the exact 75th percentile."""
     return kpis.kpi_power_users(_dim(spark, data_dir), _fct(spark, data_dir))
 
 
 def power_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power users against a sketched 75th percentile, counted exactly."""
     return kpis.kpi_power_users(_dim(spark, data_dir), _fct(spark, data_dir), approximate=True)
 
 
 def power_user_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power users at the 70th, 75th and 90th percentiles."""
     return kpis.power_user_sensitivity(_dim(spark, data_dir), _fct(spark, data_dir))
 
 
 def kpi_north_star_subscriber_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid subscriber with cancel flag and core-action adoption."""
     return _detail(spark, data_dir)
 
 
 # Dashboard slices ----------------------------------------------------------
 
 def channel_filter(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """North Star detail rows of the chosen channels (all by default)."""
     return north_star.filter_channels(_detail(spark, data_dir), channels)
 
 
 def channel_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels a dashboard user can choose, sorted."""
     return north_star.channel_options(_detail(spark, data_dir))
 
 
 def north_star_headline(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """Subscriber rows, North Star share, core-action shares and churn proxy."""
     return north_star.north_star_headline(channel_filter(spark, data_dir, channels))
 
 
 def north_star_by_channel(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """The headline shares per channel, with the overall North Star share."""
     return north_star.north_star_by_channel(channel_filter(spark, data_dir, channels))
 
 
 def subscriber_volume_by_channel(spark: SparkSession, data_dir: str,
                                  channels: list[str] | None = None) -> DataFrame:
+    """Subscriber rows per channel."""
     return north_star.subscriber_volume_by_channel(channel_filter(spark, data_dir, channels))
 
 
 def north_star_by_churn(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """North Star share without and with a cancel date, and the churn proxy."""
     return north_star.north_star_by_churn(channel_filter(spark, data_dir, channels))
 
 
 def subscriber_preview(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """The first 200 subscriber rows by customer id."""
     return north_star.subscriber_preview(channel_filter(spark, data_dir, channels))
 
 
 # Data checks ---------------------------------------------------------------
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of both raw tables."""
     return validation.check_row_counts(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir))
 
 
 def check_nulls_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of customer key, signup date and channel."""
     return validation.check_nulls_customers(tables.customers_raw(spark, data_dir))
 
 
 def check_nulls_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of usage key, action and total."""
     return validation.check_nulls_usage(tables.usage_raw(spark, data_dir))
 
 
 def check_join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct usage keys, how many match a customer, and the unmatched rate."""
     return validation.check_join_integrity(tables.customers_raw(spark, data_dir),
                                            tables.usage_raw(spark, data_dir))
 
 
 def check_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-channel signup shares summed, and their distance from 1."""
     return validation.check_channel_share(tables.customers_raw(spark, data_dir))
 
 
@@ -190,11 +230,12 @@ def kpi_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_rate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per KPI view: rows, smallest and largest rate, rates outside [0, 1]."""
     return validation.check_rate_ranges(kpi_views(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    import datetime as dt
+    """PASS/FAIL per data check and overall, stamped with the run date."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
     return validation.validation_report(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                         check_rate_ranges(spark, data_dir), day)
@@ -213,43 +254,50 @@ def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw subscriber rows with the churn label (cancel date present)."""
     return drivers.churn_labels(tables.customers_raw(spark, data_dir))
 
 
 def action_usage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers with raw usage summed into one column per action."""
     return drivers.action_usage_pivot(churn_labels(spark, data_dir), tables.usage_raw(spark, data_dir),
                                       _actions(spark, data_dir))
 
 
 def churn_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pivot plus adoption flags and tenure in days."""
     return _features(spark, data_dir)[0]
 
 
 def churn_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers, churned, not churned and the actions seen in their usage."""
     return drivers.churn_population_summary(churn_labels(spark, data_dir), tables.usage_raw(spark, data_dir))
 
 
 def adoption_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action: adoption among churned and retained subscribers and the difference."""
     features, acts = _features(spark, data_dir)
     return drivers.adoption_lift(features, acts)
 
 
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the adoption flags and tenure over the training rows."""
     features, acts = _features(spark, data_dir)
     return drivers.feature_standardize(features, acts)
 
 
 def channel_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw channel one-hot encoded over the training rows' categories."""
     return drivers.channel_one_hot(_features(spark, data_dir)[0])
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights that balance churned and retained training rows."""
     return drivers.balanced_weights(_features(spark, data_dir)[0])
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model fitted on these exact input files is stored."""
-    import hashlib
     ident = "|".join([data_dir] + [feed.path_signature(spark, tables.table_path(data_dir, t))
                                    for t in ("customers_raw", "usage_raw", "action_labels")])
     return f"{checkpoint_root(spark)}/churn-models/{hashlib.sha256(ident.encode()).hexdigest()[:24]}"
@@ -274,15 +322,18 @@ def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every training row."""
     fitted, features = _fit(spark, data_dir)
     return model.score_churn(fitted, features)
 
 
 def churn_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the model on its training rows."""
     return model.roc_auc(churn_scores(spark, data_dir))
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of churn per standard deviation of each adoption flag."""
     return model.adjusted_odds_ratios(spark, _fit(spark, data_dir)[0])
 
 
@@ -293,73 +344,90 @@ def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event id, from its first-arrived copy."""
     return _deduped(spark, data_dir)
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows that break a validation rule, with the first rule broken."""
     return events.event_quarantine(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
                                    tables.action_labels(spark, data_dir))
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct events and largest lateness per lateness bucket."""
     return events.late_event_profile(tables.usage_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per UTC date."""
     return events.daily_active_users(tables.usage_events(spark, data_dir))
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per ISO week."""
     return events.weekly_active_users(tables.usage_events(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per calendar month."""
     return events.monthly_active_users(tables.usage_events(spark, data_dir))
 
 
 def monthly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active users with a sketch, for very large event volumes."""
     return events.monthly_active_users(tables.usage_events(spark, data_dir), approximate=True)
 
 
 def dau_mau_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily over monthly active users, per month."""
     return events.dau_mau_stickiness(tables.usage_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each signup-month cohort active in each later month."""
     return events.cohort_retention(tables.customers_raw(spark, data_dir), tables.usage_events(spark, data_dir))
 
 
 def product_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, active users and usage per product and month."""
     return events.product_monthly_active_users(_deduped(spark, data_dir))
 
 
 def product_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's users with positive usage of each action."""
     return events.product_feature_adoption(_deduped(spark, data_dir))
 
 
 def north_star_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of active subscribers who used both core actions."""
     return events.north_star_weekly_trend(_detail(spark, data_dir), _deduped(spark, data_dir))
 
 
 def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, signups, subscribers and acquisition cost per channel and month."""
     return spend.channel_cac(tables.channel_spend(spark, data_dir), _dim(spark, data_dir))
 
 
 # CSV drops -------------------------------------------------------------------
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dropped CSV file: loaded whole or rejected at its first bad line."""
     return landing.file_status(tables.landing_lines(spark, data_dir))
 
 
 def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad line of the dropped CSV files with its reason."""
     return landing.landing_line_audit(tables.landing_lines(spark, data_dir))
 
 
 def customer_csv_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notebook-style typed customers from the dropped customer files."""
     return landing.customers_lenient(tables.landing_lines(spark, data_dir))
 
 
 def usage_csv_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage rows bound by header name from the dropped usage files."""
     return landing.usage_by_header(tables.landing_lines(spark, data_dir))
 
 
@@ -386,20 +454,24 @@ def refresh_batch(spark: SparkSession, data_dir: str, database: str = "churnlens
 
 
 def raw_table_replace(spark: SparkSession, data_dir: str, database: str = "churnlens_raw") -> DataFrame:
+    """Writes the raw tables into a catalog database and reports their sizes."""
     return sinks.replace_raw_tables(spark, tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                     database, new_state_dir(spark, database))
 
 
 def kpi_view_publish(spark: SparkSession, data_dir: str, database: str = "churnlens_kpi") -> DataFrame:
+    """Publishes the cleaning and KPI views and reports their row counts."""
     return jobs.publish_kpi_views(spark, tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                   database, new_state_dir(spark, database))
 
 
 def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """The dashboard's headline, per-channel and churn-split figures in long form."""
     return jobs.NorthStarDashboard(_detail(spark, data_dir), channels).summary()
 
 
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn-driver analysis end to end, summarised."""
     return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                    tables.action_labels(spark, data_dir))
 
