@@ -221,7 +221,7 @@ def kpi_feature_adoption(dim: DataFrame, fct: DataFrame) -> DataFrame:
     """Per action seen among valid customers' usage (NULL action included):
     distinct customers with positive usage, over all valid customers."""
     valid_ids = _known(valid_customers(dim)).select("customerid").distinct()
-    total = F.lit(valid_ids.count())
+    total = F.lit(valid_ids.count()).cast("long")
     per_pair = (_known(fct).groupBy("customerid", "action_type_id")
                 .agg(F.max(F.col("total_usage") > 0).alias("positive")))
     adopted = (per_pair.join(valid_ids, "customerid", "left_semi")
