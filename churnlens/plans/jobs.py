@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnlens.operators import drivers, model, north_star, validation
+from churnlens.operators import drivers, events, model, north_star, validation
 from churnlens.plans.views import publish_views, view_row_counts
 from churnlens.sources import csv_files, landing, sinks
 
@@ -193,3 +193,31 @@ def _materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small result by checkpointing it to the shared
     checkpoint folder, so the inputs can be released."""
     return df.checkpoint(eager=True)
+
+
+def quarantine_events(feed: DataFrame, customers_raw: DataFrame, labels: DataFrame,
+                      quarantine_path: str) -> DataFrame:
+    """Append the event rows that break a rule, with their reason, to the
+    quarantine table at ``quarantine_path`` and return the other rows
+    unchanged. Reasons are computed once (persisted) for both outputs."""
+    checked_rows = events.quarantine_reasons(feed, customers_raw, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    checked_rows.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    return checked_rows.where(F.col("reason").isNull()).select(*events.EVENT_COLUMNS)
+
+
+def quarantine_bad_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Append every bad line of the dropped CSV files, with its reason, column
+    and raw text, to ``path``; returns the audit rows."""
+    audit = landing.landing_line_audit(lines)
+    raw = lines.select("file_name", "line_no", "line")
+    audit.join(raw, ["file_name", "line_no"]).write.mode("append").parquet(path)
+    return audit
+
+
+def load_landing_files(lines: DataFrame, customers_path: str, usage_path: str) -> DataFrame:
+    """Append the typed rows of every dropped file that has no bad line to the
+    customer and usage outputs (nothing from a rejected file) and return the
+    per-file status."""
+    landing.accepted_rows(lines, "customers").write.mode("append").parquet(customers_path)
+    landing.accepted_rows(lines, "usage").write.mode("append").parquet(usage_path)
+    return landing.file_status(lines)

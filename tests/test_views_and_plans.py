@@ -112,3 +112,21 @@ def test_bucketed_raw_tables_remove_view_shuffles(spark, published):
     for view in ("kpi_north_star_subscriber_detail", "kpi_engagement_summary", "kpi_churn"):
         plan = spark.table(f"views_test.{view}")._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in plan, view
+
+
+def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, scratch):
+    path = f"{data_root}/odd"
+    ev, cr, lb = (tables.usage_events(spark, path), tables.customers_raw(spark, path),
+                  tables.action_labels(spark, path))
+    passed = jobs.quarantine_events(ev, cr, lb, f"{scratch}/quarantine")
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert passed.count() + quarantined.count() == ev.count()
+    assert quarantined.where("reason IS NULL").count() == 0
+    lines = tables.landing_lines(spark, path)
+    audit = jobs.quarantine_bad_lines(lines, f"{scratch}/bad_lines")
+    assert spark.read.parquet(f"{scratch}/bad_lines").count() == audit.count()
+    status = jobs.load_landing_files(lines, f"{scratch}/c", f"{scratch}/u").collect()
+    loaded = {r.file_name for r in status if r.status == "loaded"}
+    written = {r.file_name for r in spark.read.parquet(f"{scratch}/c").select("file_name").distinct().collect()} | \
+        {r.file_name for r in spark.read.parquet(f"{scratch}/u").select("file_name").distinct().collect()}
+    assert written == loaded
