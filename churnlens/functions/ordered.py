@@ -46,7 +46,9 @@ def range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> C
     if k == 1:
         return F.lit(0)
     probs = [i / k for i in range(1, k)]
-    bounds = df.select(F.percentile_approx(F.col(order_col), probs, 10_000)).first()[0]
+    # The boundaries only balance the work between ranges (exactness comes
+    # from the per-range windows), so a coarse sketch is enough.
+    bounds = df.select(F.percentile_approx(F.col(order_col), probs, max(100, 20 * k))).first()[0]
     if not bounds:
         return F.lit(0)
     bounds = sorted(set(bounds))

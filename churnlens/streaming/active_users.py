@@ -71,17 +71,18 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         limit = F.greatest(F.col("_prior"), carried)
         micros = int(allowance.total_seconds() * 1_000_000)
         late = F.coalesce(F.unix_micros("event_time") < F.unix_micros(limit) - F.lit(micros), F.lit(False))
-        assessed = rows.join(inside, "ingested_at", "left").withColumn("_late", late)
+        assessed = rows.join(inside, "ingested_at", "left").withColumn("_late", late) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         pairs = (assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
                  .select(utc_date("event_time").alias("activity_date"), "customerid").distinct())
         pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
-        last = rows.agg(F.max("ingested_at")).first()[0]
-        mark = rows.agg(
-            F.lit(last).cast("timestamp").alias("last_arrival"),
+        # The in-batch prior maximum never falls as arrival time grows, so its
+        # largest value is the greatest event time before the last arrival.
+        mark = assessed.agg(
+            F.max("ingested_at").alias("last_arrival"),
             F.max("event_time").alias("max_event"),
-            F.max(F.when(F.col("ingested_at") < F.lit(last).cast("timestamp"), F.col("event_time")))
-            .alias("max_event_before_last"),
-            F.lit(assessed.where("_late").count()).alias("dropped_rows"),
+            F.max("_prior").alias("max_event_before_last"),
+            F.count_if(F.col("_late")).alias("dropped_rows"),
             F.count(F.lit(1)).alias("rows"))
         mark.write.mode("overwrite").parquet(f"{state_dir}/marks/batch_id={batch_id}")
         touched = spark.read.parquet(f"{state_dir}/pairs/batch_id={batch_id}").select("activity_date").distinct()
@@ -90,6 +91,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
                       .select("activity_date", "customerid").distinct()
                       .groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users")))
         day_counts.write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={batch_id}")
+        assessed.unpersist()
     finally:
         rows.unpersist()
 
