@@ -9,4 +9,4 @@ WITH r AS (
          WHEN e.usage_count < 0 THEN 'negative_count'
          WHEN e.ingested_at < e.event_time THEN 'arrived_before_event' END AS reason
   FROM usage_events e)
-SELECT * FROM r WHERE reason IS NOT NULL
+SELECT event_id, timezone('UTC', ingested_at) AS ingested_at, reason FROM r WHERE reason IS NOT NULL

@@ -78,3 +78,18 @@ def test_partitioning_changes_nothing(spark, data_root, name):
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
             else:
                 assert x == y
+
+
+@pytest.mark.parametrize("name", ["daily_active_users", "weekly_active_users", "cohort_retention",
+                                  "late_event_profile", "north_star_weekly_trend"])
+def test_session_time_zone_changes_nothing(spark, data_root, name):
+    path = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, getattr(queries, name)(spark, path).collect()), key=str)
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = sorted(map(tuple, getattr(queries, name)(spark, path).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
