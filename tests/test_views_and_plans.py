@@ -130,3 +130,16 @@ def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, s
     written = {r.file_name for r in spark.read.parquet(f"{scratch}/c").select("file_name").distinct().collect()} | \
         {r.file_name for r in spark.read.parquet(f"{scratch}/u").select("file_name").distinct().collect()}
     assert written == loaded
+
+
+def test_a_dominant_key_is_not_bucketed(spark, scratch):
+    from churnlens.sources.tables import CUSTOMERS_SCHEMA, USAGE_SCHEMA
+    import datetime as dt
+    d = dt.date(2024, 1, 1)
+    # Made-up rows: one customer id holds 60 of the 100 usage rows.
+    cr = spark.createDataFrame([(i, d, "A", d, None) for i in range(40)], CUSTOMERS_SCHEMA)
+    ur = spark.createDataFrame([(0, 1, 5)] * 60 + [(i, 1, 5) for i in range(1, 41)], USAGE_SCHEMA)
+    assert not sinks.bucketing_is_safe(ur, "CUSTOMERID", 4)
+    sinks.replace_raw_tables(spark, cr, ur, "skew_test", scratch, buckets=4)
+    info = spark.sql("DESCRIBE TABLE EXTENDED skew_test.usage_raw").collect()
+    assert not any(r.col_name == "Num Buckets" for r in info)
