@@ -199,8 +199,8 @@ def quarantine_events(feed: DataFrame, customers_raw: DataFrame, labels: DataFra
                       quarantine_path: str) -> DataFrame:
     """Append the event rows that break a rule, with their reason, to the
     quarantine table at ``quarantine_path`` and return the other rows
-    unchanged. Reasons are computed once (persisted) for both outputs."""
-    checked_rows = events.quarantine_reasons(feed, customers_raw, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    unchanged (as a lazy DataFrame over the same rule checks)."""
+    checked_rows = events.quarantine_reasons(feed, customers_raw, labels)
     checked_rows.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
     return checked_rows.where(F.col("reason").isNull()).select(*events.EVENT_COLUMNS)
 

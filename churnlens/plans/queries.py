@@ -235,10 +235,14 @@ def check_rate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """PASS/FAIL per data check and overall, stamped with the run date."""
+    """PASS/FAIL per data check and overall, stamped with the run date, and
+    appended to the validation history under the checkpoint folder."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
-    return validation.validation_report(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
-                                        check_rate_ranges(spark, data_dir), day)
+    report = validation.validation_report(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+                                          check_rate_ranges(spark, data_dir), day)
+    history = f"{checkpoint_root(spark)}/validation-history"
+    jobs.record_validation(report, history)
+    return sinks.read_validation_history(spark, history).where(F.col("run_date") == F.lit(day).cast("date"))
 
 
 # Churn-driver analysis -----------------------------------------------------
@@ -349,9 +353,12 @@ def events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event rows that break a validation rule, with the first rule broken."""
-    return events.event_quarantine(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
-                                   tables.action_labels(spark, data_dir))
+    """Event rows that break a validation rule, with the first rule broken;
+    they are written to a quarantine table (the rest pass on unchanged)."""
+    path = f"{new_state_dir(spark, 'quarantine')}/events"
+    jobs.quarantine_events(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
+                           tables.action_labels(spark, data_dir), path)
+    return spark.read.parquet(path).select("event_id", "ingested_at", "reason")
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,13 +419,18 @@ def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 # CSV drops -------------------------------------------------------------------
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dropped CSV file: loaded whole or rejected at its first bad line."""
-    return landing.file_status(tables.landing_lines(spark, data_dir))
+    """Per dropped CSV file: loaded whole or rejected at its first bad line;
+    the typed rows of loaded files are written, nothing from rejected ones."""
+    state = new_state_dir(spark, "landing")
+    return jobs.load_landing_files(tables.landing_lines(spark, data_dir), f"{state}/customers", f"{state}/usage")
 
 
 def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bad line of the dropped CSV files with its reason."""
-    return landing.landing_line_audit(tables.landing_lines(spark, data_dir))
+    """Every bad line of the dropped CSV files with its reason, also written
+    to a quarantine table with the raw line."""
+    path = f"{new_state_dir(spark, 'landing-audit')}/bad_lines"
+    jobs.quarantine_bad_lines(tables.landing_lines(spark, data_dir), path)
+    return spark.read.parquet(path).select("file_name", "line_no", "reason", "column_name")
 
 
 def customer_csv_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
