@@ -110,9 +110,8 @@ def _pass(data: DataFrame, m: int, categories: list[str], b: np.ndarray, c: floa
     for i in range(m):
         z = z + F.lit(float(beta_num[i])) * F.col(f"x{i}")
     if n_cat:
-        lookup = F.create_map(*[v for cat, beta in zip(categories, beta_cat)
-                                for v in (F.lit(cat), F.lit(float(beta)))])
-        z = z + F.coalesce(F.element_at(lookup, F.col("channel")), F.lit(0.0))
+        betas = F.array(*[F.lit(float(beta)) for beta in beta_cat])
+        z = z + F.element_at(betas, F.col("cat"))
     scored = data.select("channel", "w", "y", *[f"x{i}" for i in range(m)], z.alias("z")) \
         .withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
     r = F.col("w") * (F.col("p") - F.col("y"))
@@ -192,9 +191,14 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
     model = ChurnModel(actions, stats, cats, [], 0.0, n, dropped, c)
     m = len(stats)
     weight = F.when(F.col("churn_proxy") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * neg)))
+    # Each row's category position (1-based) is resolved once, so a pass
+    # looks its coefficient up by index; z-scores are also computed once.
+    position = F.array_position(F.array(*[F.lit(cat) for cat in cats]), F.col("channel"))
     data = training.select(
-        "channel", weight.alias("w"), F.col("churn_proxy").cast("double").alias("y"),
-        *[zscore(col, mean, std).alias(f"x{i}") for i, (col, (mean, std)) in enumerate(stats.items())])
+        "channel", position.cast("int").alias("cat"), weight.alias("w"),
+        F.col("churn_proxy").cast("double").alias("y"),
+        *[zscore(col, mean, std).alias(f"x{i}") for i, (col, (mean, std)) in enumerate(stats.items())]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         b = np.zeros(m + len(cats) + 1)
         state = _pass(data, m, cats, b, c)
@@ -217,6 +221,7 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
         d_dense, d_cat = _newton_step(*state[:5])
         b = b - np.concatenate([d_dense[:m], d_cat, d_dense[m:]])
     finally:
+        data.unpersist()
         base.unpersist()
     model.coefficients = [float(v) for v in b[:-1]]
     model.intercept = float(b[-1])
