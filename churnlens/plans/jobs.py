@@ -139,6 +139,10 @@ class NorthStarDashboard:
         self._rows.unpersist()
         self.__post_init__()
 
+    def close(self) -> None:
+        """Release the persisted detail rows."""
+        self._rows.unpersist()
+
     def summary(self) -> DataFrame:
         """Headline, per-channel and churn-split figures as (slice, channel,
         metric, value) rows."""

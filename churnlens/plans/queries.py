@@ -479,7 +479,12 @@ def kpi_view_publish(spark: SparkSession, data_dir: str, database: str = "churnl
 
 def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
     """The dashboard's headline, per-channel and churn-split figures in long form."""
-    return jobs.NorthStarDashboard(_detail(spark, data_dir), channels).summary()
+    dashboard = jobs.NorthStarDashboard(_detail(spark, data_dir), channels)
+    try:
+        # A small result: checkpoint it to the shared folder, then release the cache.
+        return dashboard.summary().checkpoint(eager=True)
+    finally:
+        dashboard.close()
 
 
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
