@@ -104,19 +104,22 @@ def discrete_quantiles(values: DataFrame, value_col: str, quantiles: list[float]
     such that at least q times the count of non-NULL values are <= v.
 
     Returns one row with a column ``q_<i>`` per requested quantile (NULL when
-    there is no value). The distinct values are counted first (a map-side
-    combined aggregation). When they are few, Spark's built-in exact
+    there is no value). The number of distinct values is estimated first
+    with a sketch. When they are few, Spark's built-in exact
     ``percentile_disc`` is used; otherwise the values are collapsed to
     (value, count) pairs and the cumulative counts are computed range by
     range, so no task holds more than its value range.
     """
     present = values.where(F.col(value_col).isNotNull())
-    hist = present.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     dtype = values.schema[value_col].dataType
-    if hist.limit(one_task_limit + 1).count() <= one_task_limit:
+    # A sketch of the distinct count (one combinable aggregate, no shuffle of
+    # the values) with a factor-two margin decides which path is safe.
+    distinct = present.select(F.approx_count_distinct(value_col, 0.05)).first()[0]
+    if 2 * distinct <= one_task_limit:
         return present.select(*[
             F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value_col}`)")
             .cast(dtype).alias(f"q_{i}") for i, q in enumerate(quantiles)])
+    hist = present.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(hist, value_col, ["_n"], buckets)
     aggs = []
     for i, q in enumerate(quantiles):

@@ -29,8 +29,7 @@ def strict_file_rows(lines: DataFrame, file_name: str, kind: str) -> DataFrame:
     first = bad.orderBy("line_no").limit(1).collect()
     if first:
         raise BadInputFile(f"{file_name}: line {first[0]['line_no']} is bad ({first[0]['problem']['reason']})")
-    if landing.data_lines(one).where(F.col("kind") == kind).limit(1).count() == 0 and \
-            one.where(F.col("line_no") == 1).count() == 0:
+    if one.limit(1).count() == 0:
         raise BadInputFile(f"{file_name}: no such {kind} file")
     names = [n for n, _ in landing.SCHEMAS[kind]]
     return landing.accepted_rows(one, kind).select(*names)
