@@ -3,7 +3,6 @@ against plain Python on seeded random values (made up for the tests)."""
 
 from __future__ import annotations
 
-import math
 import random
 
 import pytest
