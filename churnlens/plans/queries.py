@@ -489,8 +489,10 @@ def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str]
 
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn-driver analysis end to end, summarised."""
+    path = _model_path(spark, data_dir)
     return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
-                                   tables.action_labels(spark, data_dir))
+                                   tables.action_labels(spark, data_dir),
+                                   model_path=None if feed.path_exists(spark, path) else path)
 
 
 # Streams -----------------------------------------------------------------------
