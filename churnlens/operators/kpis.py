@@ -52,7 +52,7 @@ def kpi_signup_channel(dim: DataFrame, approximate: bool = False, rsd: float = 0
 
 # ----------------------------------------------------------------- conversion
 
-def _days_to_convert(rows: DataFrame) -> Column:
+def _days_to_convert() -> Column:
     return days_between("first_subscription_date", "signup_date")
 
 
@@ -68,7 +68,7 @@ def kpi_conversion(dim: DataFrame, approximate: bool = False, accuracy: int = 10
     rows = valid_customers(dim, check_cancel=False)
     per_id = _known(rows).groupBy("customerid").agg(
         F.max(F.col("first_subscription_date").isNotNull()).alias("converted"))
-    days = rows.select(_days_to_convert(rows).alias("days")).where(F.col("days").isNotNull())
+    days = rows.select(_days_to_convert().alias("days")).where(F.col("days").isNotNull())
     if approximate:
         median = days.select(F.percentile_approx("days", 0.5, accuracy)).scalar()
     else:
@@ -98,7 +98,7 @@ def conversion_by_signup_month(dim: DataFrame) -> DataFrame:
               .groupBy("signup_month")
               .agg(F.count(F.lit(1)).alias("total_signups"),
                    _count_true(F.col("converted")).alias("converted_customers")))
-    medians = (rows.select("signup_month", _days_to_convert(rows).alias("days"))
+    medians = (rows.select("signup_month", _days_to_convert().alias("days"))
                .where(F.col("days").isNotNull())
                .groupBy("signup_month")
                .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)")
