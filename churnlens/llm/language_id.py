@@ -117,7 +117,7 @@ def _one_versus_rest(sample: DataFrame, label: str, classes: list[str]) -> list[
     fitted = []
     for name in classes if len(classes) > 2 else classes[:1]:
         rows = sample.select("features", (F.col(label) == name).cast("double").alias("label"))
-        model = LinearSVC(maxIter=30, regParam=1e-3, aggregationDepth=2).fit(rows)
+        model = LinearSVC(maxIter=10, regParam=1e-3).fit(rows)
         fitted.append((model.coefficients.toArray(), model.intercept))
     if len(classes) == 2:
         fitted.append((-fitted[0][0], -fitted[0][1]))
