@@ -1,12 +1,12 @@
 """Remove byte strings that an earlier document already holds, with suffix arrays in growing levels.
 
-Every 50-byte string has one anchor: the 12-byte piece inside it with the
+Every 50-byte string has one anchor: the 10-byte piece inside it with the
 smallest hash. Equal strings have the same anchor, so they meet in the same
 bucket. A segment is the text around an anchor that such strings cover.
 
 Each bucket keeps a family of suffix arrays. Every new batch of segments gets
 its own array, sorted by the text from the anchor on and, for text that precedes
-it, from 19 bytes before. The array is merged with each existing level; entries
+it, from 20 bytes before. The array is merged with each existing level; entries
 with equal text there are the only ones that can share a long string, and those
 are compared in full. Then levels of equal size are merged, so that a batch
 meets few levels and an entry is moved few times.
@@ -27,13 +27,13 @@ from churnlens.llm import storage
 from churnlens.llm.textbytes import PrefixHash, text_slices
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 
 # Text whose segments make one bucket, and segments that make one batch in it.
 BUCKET_TEXT_BYTES = 8 << 20
 BATCH_SEGMENTS = 60_000
 # Segment bytes that a task collects before it sends them to their buckets.
-SEND_BYTES = 48 << 20
+SEND_BYTES = 96 << 20
 
 _PLACE_BITS = 24
 # Places in a text lie below this bit; above it, a hash tells texts of one id apart.
@@ -68,16 +68,18 @@ class Segments:
                           for f in ("doc", "start", "anchor", "length", "data")))
 
     def pack(self) -> bytes:
-        """Compact bytes; documents are stored as steps from one to the next."""
+        """Bytes that compress well: documents as steps from one to the next, and numbers byte by byte."""
         by_doc = self.take(np.argsort(self.doc, kind="stable"))
-        return b"".join([np.int64(len(self)).tobytes(), np.diff(by_doc.doc, prepend=0).tobytes(),
-                         by_doc.start.tobytes(), by_doc.anchor.astype(np.uint8).tobytes(),
+        numbers = np.stack([np.diff(by_doc.doc, prepend=0), by_doc.start], 1)
+        return b"".join([np.int64(len(self)).tobytes(), numbers.view(np.uint8).T.tobytes(),
+                         by_doc.anchor.astype(np.uint8).tobytes(),
                          by_doc.length.astype(np.uint8).tobytes(), by_doc.data.tobytes()])
 
     @staticmethod
     def unpack(packed: bytes) -> Segments:
         n = int(np.frombuffer(packed, np.int64, 1)[0])
-        doc, start = np.frombuffer(packed, np.int64, 2 * n, 8).reshape(2, n)
+        numbers = np.frombuffer(packed, np.uint8, 16 * n, 8).reshape(16, n)
+        doc, start = np.ascontiguousarray(numbers.T).view(np.int64).T
         anchor, length = np.frombuffer(packed, np.uint8, 2 * n, 8 + 16 * n).reshape(2, n).astype(np.int64)
         return Segments(np.cumsum(doc), start, anchor, length, np.frombuffer(packed, np.uint8, -1, 8 + 18 * n))
 
@@ -137,7 +139,7 @@ class SuffixArray:
 
     @staticmethod
     def of(segments: Segments) -> SuffixArray:
-        """A shared 50-byte string has 19 more bytes on one side of the anchor at least: two suffixes suffice."""
+        """A shared 50-byte string has 20 more bytes on one side of the anchor at least: two suffixes suffice."""
         reach = (MATCH_BYTES - ANCHOR_BYTES) // 2
         at, texts, owners = segments.offsets()[:-1] + segments.anchor, [], []
         for side, before, after in ((ord("a"), 0, ANCHOR_BYTES + reach), (ord("b"), reach, ANCHOR_BYTES)):
@@ -230,7 +232,7 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
     """(doc, spans): bytes of each text that a smaller ``doc`` holds too. ``texts`` has doc, salt and text."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor, waiting, size = zstandard.ZstdCompressor(level=3), [[] for _ in range(buckets)], 0
+        compressor, waiting, size = zstandard.ZstdCompressor(level=5), [[] for _ in range(buckets)], 0
 
         def sent() -> pa.RecordBatch:
             full = [(b, compressor.compress(Segments.join(x).pack())) for b, x in enumerate(waiting) if x]
