@@ -4,18 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A join side is broadcast only when it has at most this many rows (counted
-# first); otherwise the join shuffles and adaptive execution may still pick a
-# broadcast from runtime sizes or split skewed partitions.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (``key``), where left rows with a NULL
     key bypass the shuffle: hash partitioning sends every NULL key to the same

@@ -3,7 +3,7 @@ discrete quantiles.
 
 A plain ``Window.orderBy`` without a partition key moves every row into one
 task. Here rows are first cut into contiguous ranges of the ordering column,
-using approximate quantile boundaries (at most a few hundred values, fetched
+using approximate quantile boundaries (one for each shuffle partition, fetched
 once); each range's totals become one small row, and every row adds the
 totals of all earlier ranges to a running sum inside its own range. Each task sees only its range, so the work spreads over the
 cluster while the result stays exact.
@@ -22,9 +22,6 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-MAX_RANGES = 256
-
-
 def _search(value: Column, bounds: list, lo: int, hi: int) -> Column:
     """Number of sorted ``bounds[lo:hi]`` that are <= value, plus ``lo``: a
     balanced CASE tree, so each row makes log2(k) comparisons."""
@@ -39,10 +36,10 @@ def range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> C
     """Index of the contiguous value range that holds ``order_col``.
 
     Boundaries are approximate quantiles of ``order_col``, computed by one
-    distributed aggregate; only the (at most ``MAX_RANGES - 1``) boundary
-    values reach the driver. Equal values always fall into the same range.
+    distributed aggregate; only the boundary values (one less than the
+    shuffle partitions by default) reach the driver. Equal values always fall into the same range.
     """
-    k = min(_bucket_count(df, buckets), MAX_RANGES)
+    k = _bucket_count(df, buckets)
     if k == 1:
         return F.lit(0)
     probs = [i / k for i in range(1, k)]
@@ -91,34 +88,17 @@ def _as_fraction(q: float) -> tuple[int, int]:
     return int(d * (10 ** exp)), 10 ** exp
 
 
-# Up to this many distinct values, the exact quantile runs as Spark's
-# built-in percentile_disc, whose final step keeps one counter per distinct
-# value in one task; beyond it the range-partitioned path is used.
-ONE_TASK_DISTINCT_LIMIT = 1_000_000
-
-
 def discrete_quantiles(values: DataFrame, value_col: str, quantiles: list[float],
-                       buckets: int | None = None,
-                       one_task_limit: int = ONE_TASK_DISTINCT_LIMIT) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Exact discrete quantiles of ``value_col``: for each q the smallest value v
     such that at least q times the count of non-NULL values are <= v.
 
     Returns one row with a column ``q_<i>`` per requested quantile (NULL when
-    there is no value). The number of distinct values is estimated first
-    with a sketch. When they are few, Spark's built-in exact
-    ``percentile_disc`` is used; otherwise the values are collapsed to
-    (value, count) pairs and the cumulative counts are computed range by
-    range, so no task holds more than its value range.
+    there is no value). Values are collapsed to (value, count) pairs and the
+    cumulative counts are computed range by range, so no task holds more than
+    its value range, and integers stay exact at any size.
     """
     present = values.where(F.col(value_col).isNotNull())
-    dtype = values.schema[value_col].dataType
-    # A sketch of the distinct count (one combinable aggregate, no shuffle of
-    # the values) with a factor-two margin decides which path is safe.
-    distinct = present.select(F.approx_count_distinct(value_col, 0.05)).first()[0]
-    if 2 * distinct <= one_task_limit:
-        return present.select(*[
-            F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value_col}`)")
-            .cast(dtype).alias(f"q_{i}") for i, q in enumerate(quantiles)])
     hist = present.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(hist, value_col, ["_n"], buckets)
     aggs = []

@@ -14,17 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from churnlens.functions.joins import left_join_keyed
 
 SNAPSHOT_DATE = "2026-04-11"
-MAX_ACTIONS = 1000
-MAX_CATEGORIES = 100_000
 
 
 def action_ids(labels: DataFrame) -> list[int]:
     """Sorted action ids of the action label table (a fixed-size lookup table)."""
-    ids = sorted(int(r[0]) for r in labels.select("action_type_id").distinct()
-                 .where(F.col("action_type_id").isNotNull()).limit(MAX_ACTIONS + 1).collect())
-    if len(ids) > MAX_ACTIONS:
-        raise ValueError(f"more than {MAX_ACTIONS} actions; pass the action list explicitly")
-    return ids
+    return sorted(int(r[0]) for r in labels.select("action_type_id").distinct()
+                  .where(F.col("action_type_id").isNotNull()).collect())
 
 
 def churn_labels(customers_raw: DataFrame) -> DataFrame:
@@ -158,10 +153,7 @@ def feature_standardize(features: DataFrame, actions: list[int]) -> DataFrame:
 
 def channel_categories(training: DataFrame) -> list[str]:
     """Sorted distinct channel texts of the training rows (code-point order)."""
-    cats = [r[0] for r in training.select("channel").distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} channel categories")
-    return sorted(cats)
+    return sorted(r[0] for r in training.select("channel").distinct().collect())
 
 
 def one_hot(col: str, categories: list[str]) -> Column:

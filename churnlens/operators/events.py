@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import iso_week_start, month_start, seconds_between_floor, utc_date
-from churnlens.functions.joins import BROADCAST_ROW_LIMIT, left_join_keyed
+from churnlens.functions.joins import left_join_keyed
 from churnlens.functions.text import product_key
 
 EVENT_COLUMNS = ["event_id", "customerid", "product_name", "action_type_id", "event_time",
@@ -111,16 +111,11 @@ def late_event_profile(events: DataFrame) -> DataFrame:
 def key_membership(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key]`` occurs in ``keys`` (one column).
 
-    The distinct key set is broadcast only when it is proven small (counted
-    first); otherwise a shuffle join is used, where rows with a NULL key skip
-    the shuffle and adaptive execution splits a hot key's partition.
+    Spark picks the join by the key set's size. Rows with a NULL key skip a
+    shuffle, and adaptive execution splits a hot key's partition.
     """
     distinct_keys = keys.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    if distinct_keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        joined = df.join(F.broadcast(distinct_keys), key, "left")
-    else:
-        joined = left_join_keyed(df, distinct_keys, key)
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return left_join_keyed(df, distinct_keys, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 QUARANTINE_RULES = ["missing_customer", "unknown_customer", "missing_action", "unknown_action",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import days_between, month_start
-from churnlens.functions.joins import broadcast_if_small, left_join_keyed
+from churnlens.functions.joins import left_join_keyed
 from churnlens.functions.ordered import discrete_quantiles
 from churnlens.operators.cleaning import subscriber_rows, valid_customers
 
@@ -251,7 +251,7 @@ def label_actions(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``action_label`` to any rows keyed by ``action_type_id`` from a
     caller-supplied mapping; unmatched and NULL actions get NULL."""
     named = labels.select(F.col("action_type_id").cast("long").alias("action_type_id"), "action_label")
-    return df.join(broadcast_if_small(named), "action_type_id", "left")
+    return df.join(named, "action_type_id", "left")
 
 
 def feature_adoption_labelled(adoption: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,15 +5,9 @@ The model minimises ``0.5*|beta|^2 + C * sum_i w_i * logloss_i`` with an
 unpenalised intercept, on z-scored adoption flags and tenure plus a one-hot
 channel (no category dropped), with balanced class weights.
 
-It is solved exactly by damped Newton steps, each one distributed pass of
-built-in aggregates. Because every row has exactly one channel, the Hessian
-is "arrow" shaped: a small dense block for the numeric features and the
-intercept, a diagonal block for the channel categories, and the cross terms
-between them. All of it comes from one ``groupBy(channel)`` aggregation of
-per-row gradient and curvature terms (combined map-side, so a dominant
-channel costs nothing extra); the driver receives one row per channel and
-solves the system through the Schur complement of the diagonal block, in
-time linear in the number of channels. No Python runs on the rows.
+Spark's own ``LogisticRegression`` fits it. That class minimises the weighted
+mean loss plus ``regParam/2 * |beta|^2``, so ``regParam`` is 1 over ``C`` times
+the sum of the weights.
 """
 
 from __future__ import annotations
@@ -23,8 +17,9 @@ import logging
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.functions.ordered import running_totals
@@ -95,81 +90,11 @@ class ChurnModel:
         return cls.from_json(spark.read.text(path).first()[0])
 
 
-def _softplus(t: Column) -> Column:
-    """log(1 + exp(t)) without overflow."""
-    return F.greatest(t, F.lit(0.0)) + F.log1p(F.exp(-F.abs(t)))
-
-
-def _pass(data: DataFrame, m: int, categories: list[str], b: np.ndarray, c: float):
-    """Gradient, Hessian blocks and objective at parameters ``b`` (numeric
-    coefficients, then one per category, then the intercept), from one
-    grouped aggregation."""
-    n_cat = len(categories)
-    beta_num, beta_cat, b0 = b[:m], b[m:m + n_cat], b[-1]
-    z = F.lit(float(b0))
-    for i in range(m):
-        z = z + F.lit(float(beta_num[i])) * F.col(f"x{i}")
-    if n_cat:
-        betas = F.array(*[F.lit(float(beta)) for beta in beta_cat])
-        z = z + F.element_at(betas, F.col("cat"))
-    scored = data.select("channel", "w", "y", *[f"x{i}" for i in range(m)], z.alias("z")) \
-        .withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
-    r = F.col("w") * (F.col("p") - F.col("y"))
-    sw = F.col("w") * F.col("p") * (F.lit(1.0) - F.col("p"))
-    loss = F.col("w") * (F.col("y") * _softplus(-F.col("z")) + (F.lit(1.0) - F.col("y")) * _softplus(F.col("z")))
-    x = [F.col(f"x{i}") for i in range(m)]
-    aggs = [F.sum(r).alias("r"), F.sum(sw).alias("s"), F.sum(loss).alias("loss")]
-    aggs += [F.sum(r * x[i]).alias(f"rx{i}") for i in range(m)]
-    aggs += [F.sum(sw * x[i]).alias(f"sx{i}") for i in range(m)]
-    aggs += [F.sum(sw * x[i] * x[j]).alias(f"sxx{i}_{j}") for i in range(m) for j in range(i, m)]
-    rows = scored.groupBy("channel").agg(*aggs).collect()
-    index = {cat: k for k, cat in enumerate(categories)}
-    r_c, s_c = np.zeros(n_cat), np.zeros(n_cat)
-    sx_c = np.zeros((m, n_cat))
-    rx, sx, sxx = np.zeros(m), np.zeros(m), np.zeros((m, m))
-    r_tot = s_tot = loss_tot = 0.0
-    for row in rows:
-        k = index[row["channel"]]
-        r_c[k], s_c[k] = row["r"], row["s"]
-        r_tot += row["r"]
-        s_tot += row["s"]
-        loss_tot += row["loss"]
-        for i in range(m):
-            rx[i] += row[f"rx{i}"]
-            sx[i] += row[f"sx{i}"]
-            sx_c[i, k] = row[f"sx{i}"]
-            for j in range(i, m):
-                sxx[i, j] += row[f"sxx{i}_{j}"]
-                sxx[j, i] = sxx[i, j]
-    # Dense block: numeric features then the intercept.
-    a = np.zeros((m + 1, m + 1))
-    a[:m, :m] = c * sxx + np.eye(m)
-    a[:m, m] = a[m, :m] = c * sx
-    a[m, m] = c * s_tot
-    cross = np.vstack([c * sx_c, c * s_c[None, :]])          # (m+1) x n_cat
-    diag = c * s_c + 1.0                                     # category block
-    g_dense = np.append(c * rx + beta_num, c * r_tot)
-    g_cat = c * r_c + beta_cat
-    objective = c * loss_tot + 0.5 * float(beta_num @ beta_num + beta_cat @ beta_cat)
-    return a, cross, diag, g_dense, g_cat, objective
-
-
-def _newton_step(a, cross, diag, g_dense, g_cat) -> tuple[np.ndarray, np.ndarray]:
-    """Solve the arrow-shaped system through the Schur complement."""
-    scaled = cross / diag[None, :]
-    schur = a - scaled @ cross.T
-    d_dense = np.linalg.solve(schur, g_dense - scaled @ g_cat)
-    d_cat = (g_cat - cross.T @ d_dense) / diag
-    return d_dense, d_cat
-
-
 def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
-                    max_iter: int = 100, tol: float = 1e-7) -> ChurnModel:
+                    max_iter: int = 1000, tol: float = 1e-12) -> ChurnModel:
     """Fit on rows with a known tenure; rows without one are dropped, counted
-    and logged. Fails when either class has no training row.
-
-    Newton steps converge quadratically, so once a step moves the parameters
-    by less than ``tol`` the remaining error is of order ``tol**2``.
+    and logged. Fails when either class has no training row, or when the fit
+    has not converged after ``max_iter`` iterations.
     """
     numeric = numeric_features(actions)
     # One narrow, persisted copy of what the fit reads: the feature pipeline
@@ -189,43 +114,20 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
     stats = scaler_stats(training, numeric)
     cats = channel_categories(training)
     model = ChurnModel(actions, stats, cats, [], 0.0, n, dropped, c)
-    m = len(stats)
     weight = F.when(F.col("churn_proxy") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * neg)))
-    # Each row's category position (1-based) is resolved once, so a pass
-    # looks its coefficient up by index; z-scores are also computed once.
-    position = F.array_position(F.array(*[F.lit(cat) for cat in cats]), F.col("channel"))
-    data = training.select(
-        "channel", position.cast("int").alias("cat"), weight.alias("w"),
-        F.col("churn_proxy").cast("double").alias("y"),
-        *[zscore(col, mean, std).alias(f"x{i}") for i, (col, (mean, std)) in enumerate(stats.items())]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training.select(array_to_vector(model.feature_array(training)).alias("features"),
+                           F.col("churn_proxy").cast("double").alias("label"), weight.alias("weight"))
     try:
-        b = np.zeros(m + len(cats) + 1)
-        state = _pass(data, m, cats, b, c)
-        it = 0
-        for it in range(1, max_iter + 1):
-            d_dense, d_cat = _newton_step(*state[:5])
-            step = np.concatenate([d_dense[:m], d_cat, d_dense[m:]])
-            t = 1.0
-            while True:
-                cand = b - t * step
-                new_state = _pass(data, m, cats, cand, c)
-                if new_state[5] <= state[5] + 1e-12 * abs(state[5]) or t < 1e-10:
-                    break
-                t /= 2.0
-            moved = float(np.max(np.abs(cand - b)))
-            b, state = cand, new_state
-            if t == 1.0 and moved <= tol * max(1.0, float(np.max(np.abs(b)))):
-                break
-        # One last full step from the final curvature, with no further pass.
-        d_dense, d_cat = _newton_step(*state[:5])
-        b = b - np.concatenate([d_dense[:m], d_cat, d_dense[m:]])
+        # The balanced weights add up to the number of rows.
+        fitted = LogisticRegression(weightCol="weight", regParam=1.0 / (c * n), standardization=False,
+                                    maxIter=max_iter, tol=tol).fit(rows)
     finally:
-        data.unpersist()
         base.unpersist()
-    model.coefficients = [float(v) for v in b[:-1]]
-    model.intercept = float(b[-1])
-    model.iterations = it
+    model.iterations = fitted.summary.totalIterations
+    if model.iterations >= max_iter:
+        raise RuntimeError(f"the churn model has not converged after {max_iter} iterations")
+    model.coefficients = [float(v) for v in fitted.coefficients]
+    model.intercept = float(fitted.intercept)
     return model
 
 

@@ -143,7 +143,8 @@ class NorthStarDashboard:
 
     def summary(self) -> DataFrame:
         """Headline, per-channel and churn-split figures as (slice, channel,
-        metric, value) rows."""
+        metric, value) rows, and the preview's customers with their adoption
+        of both core actions (1 or 0)."""
         def longform(df: DataFrame, name: str, key: str | None) -> DataFrame:
             metrics = [c for c in df.columns if c != key]
             chan = F.col(key) if key else F.lit(None).cast("string")
@@ -153,7 +154,11 @@ class NorthStarDashboard:
                                                 for m in metrics])))
         return (longform(self.headline(), "headline", None)
                 .unionByName(longform(self.by_channel(), "by_channel", "channel"))
-                .unionByName(longform(self.by_churn(), "by_churn", None)))
+                .unionByName(longform(self.by_churn(), "by_churn", None))
+                .unionByName(self.preview().select(
+                    F.lit("preview").alias("slice"), "channel",
+                    F.concat_ws("_", F.lit("customer"), "customerid").alias("metric"),
+                    F.col("north_star_both_core").cast("double").alias("value"))))
 
 
 def churn_driver_study(customers_raw: DataFrame, usage_raw: DataFrame, action_labels: DataFrame,

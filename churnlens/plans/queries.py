@@ -240,7 +240,8 @@ def validation_report(spark: SparkSession, data_dir: str, run_date: str | None =
     day = run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
     report = validation.validation_report(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
                                           check_rate_ranges(spark, data_dir), day)
-    history = f"{checkpoint_root(spark)}/validation-history"
+    # Each data folder has a history of its own.
+    history = f"{checkpoint_root(spark)}/validation-history/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     jobs.record_validation(report, history)
     return sinks.read_validation_history(spark, history).where(F.col("run_date") == F.lit(day).cast("date"))
 
@@ -300,29 +301,15 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.balanced_weights(_features(spark, data_dir)[0])
 
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the model fitted on these exact input files is stored."""
-    ident = "|".join([data_dir] + [feed.path_signature(spark, tables.table_path(data_dir, t))
-                                   for t in ("customers_raw", "usage_raw", "action_labels")])
-    return f"{checkpoint_root(spark)}/churn-models/{hashlib.sha256(ident.encode()).hexdigest()[:24]}"
-
-
-def _fit(spark: SparkSession, data_dir: str, reuse: bool = True):
-    """The churn model for these inputs: loaded from the model store when it
-    was fitted before on the same files (``reuse``), else fitted and stored."""
+def _fit(spark: SparkSession, data_dir: str):
+    """The churn model fitted on the present data, and its features."""
     features, acts = _features(spark, data_dir)
-    path = _model_path(spark, data_dir)
-    if reuse and feed.path_exists(spark, f"{path}/_SUCCESS"):
-        return model.ChurnModel.load(spark, path), features
-    fitted = model.fit_churn_model(features, acts)
-    if not feed.path_exists(spark, path):
-        fitted.save(spark, path)
-    return fitted, features
+    return model.fit_churn_model(features, acts), features
 
 
 def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Always fits (and stores the model for the scoring queries)."""
-    return model.model_coefficients(spark, _fit(spark, data_dir, reuse=False)[0])
+    """Coefficients of the churn model fitted on the present data."""
+    return model.model_coefficients(spark, _fit(spark, data_dir)[0])
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,13 +339,17 @@ def events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deduped(spark, data_dir)
 
 
-def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event rows that break a validation rule, with the first rule broken;
-    they are written to a quarantine table (the rest pass on unchanged)."""
-    path = f"{new_state_dir(spark, 'quarantine')}/events"
-    jobs.quarantine_events(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
-                           tables.action_labels(spark, data_dir), path)
-    return spark.read.parquet(path).select("event_id", "ingested_at", "reason")
+def event_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Event rows that break a validation rule, with the first rule broken.
+
+    They are appended to the table ``quarantine`` in the folder ``output`` (by
+    default a new one under the checkpoint folder), and all other rows,
+    unchanged, to ``events`` there."""
+    target = output or new_state_dir(spark, "event-check")
+    passed = jobs.quarantine_events(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
+                                    tables.action_labels(spark, data_dir), f"{target}/quarantine")
+    passed.write.mode("append").parquet(f"{target}/events")
+    return spark.read.parquet(f"{target}/quarantine").select("event_id", "ingested_at", "reason")
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,10 +480,8 @@ def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str]
 
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn-driver analysis end to end, summarised."""
-    path = _model_path(spark, data_dir)
     return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
-                                   tables.action_labels(spark, data_dir),
-                                   model_path=None if feed.path_exists(spark, path) else path)
+                                   tables.action_labels(spark, data_dir))
 
 
 # Streams -----------------------------------------------------------------------

@@ -48,8 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the configured checkpoint folder, or ``default`` when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
+    """Use the configured checkpoint folder, or else ``default``, or else one
+    beside the warehouse's tables, which all executors reach as well."""
+    default = default or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         spark.sparkContext.setCheckpointDir(default)

@@ -15,16 +15,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.functions.joins import broadcast_if_small
-
 # Schemas bound by position: (column name, type) in file order.
 CUSTOMER_FIELDS = [("customerid", "bigint"), ("signup_date", "date"), ("channel", "string"),
                    ("first_subscription_date", "date"), ("cancel_date", "date")]
 USAGE_FIELDS = [("CUSTOMERID", "bigint"), ("action_type_id", "bigint"), ("total_usage", "bigint")]
 SCHEMAS = {"customers": CUSTOMER_FIELDS, "usage": USAGE_FIELDS}
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_FIELD = rf',({_QUOTED}(?=,|$)|[^,]*)'
+# Stands for a comma between fields while a line is cut; texts that hold these
+# two characters already are written with the escape in front.
+_CUT, _ESCAPE = "\u0001", "\u0002"
 _INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -44,11 +43,22 @@ def clean_line(line: Column | str) -> Column:
 def split_fields(text: Column) -> Column:
     """Array of field texts: quotes removed, doubled quotes made single,
     empty fields as NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+    def replaced(x: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            x = F.replace(x, F.lit(old), F.lit(new))
+        return x
+
+    escaped = replaced(text, (_ESCAPE, _ESCAPE + "b"), (_CUT, _ESCAPE + "a"))
+    # Every other piece between quote characters lies outside quotes.
+    pieces = F.transform(F.split(escaped, '"', -1), lambda x, i: F.when(i % 2 == 0, replaced(x, (",", _CUT))).otherwise(x))
+    raw = F.split(F.array_join(pieces, '"'), _CUT, -1)
 
     def unquote(f: Column) -> Column:
-        inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(f.rlike(f"^{_QUOTED}$"), inner).otherwise(f)
+        inner = F.substring(f, 2, F.length(f) - 2)
+        enclosed = (f.startswith('"') & f.endswith('"') & (F.length(f) > 1)
+                    & ~replaced(inner, ('""', "")).contains('"'))
+        value = F.when(enclosed, replaced(inner, ('""', '"'))).otherwise(f)
+        value = replaced(value, (_ESCAPE + "a", _CUT), (_ESCAPE + "b", _ESCAPE))
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
     return F.transform(raw, unquote)
@@ -141,7 +151,7 @@ def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
     schema = SCHEMAS[kind]
     checked = line_problems(lines).where(F.col("kind") == kind)
     rejected = checked.where(F.col("problem").isNotNull()).select("file_name").distinct()
-    good = checked.join(broadcast_if_small(rejected), "file_name", "left_anti")
+    good = checked.join(rejected, "file_name", "left_anti")
     return good.select("file_name", "line_no",
                        *[typed(F.get(F.col("fields"), i), t).alias(name) for i, (name, t) in enumerate(schema)])
 
@@ -169,7 +179,7 @@ def customers_lenient(lines: DataFrame) -> DataFrame:
     def as_date(x: Column) -> Column:
         return F.when(_missing(x) | ~is_date(x), F.lit(None).cast("date")).otherwise(typed(x, "date"))
 
-    return parsed.join(broadcast_if_small(rejected), "file_name", "left_anti").select(
+    return parsed.join(rejected, "file_name", "left_anti").select(
         "file_name", "line_no",
         F.when(_missing(f[0]), F.lit(None).cast("bigint")).otherwise(f[0].try_cast("bigint")).alias("customerid"),
         as_date(f[1]).alias("signup_date"),
@@ -196,7 +206,7 @@ def usage_by_header(lines: DataFrame) -> DataFrame:
     positions = header.select(
         "file_name", F.size("names").alias("width"),
         *[F.array_position("names", n).alias(f"pos_{n}") for n in USAGE_NAMES])
-    parsed = data_lines(usage_lines).join(broadcast_if_small(positions), "file_name", "left")
+    parsed = data_lines(usage_lines).join(positions, "file_name", "left")
     values = {n: F.when(F.col(f"pos_{n}") > 0, F.element_at("fields", F.col(f"pos_{n}").cast("int")))
               for n in USAGE_NAMES}
     missing_name = F.lit(False)
@@ -212,6 +222,6 @@ def usage_by_header(lines: DataFrame) -> DataFrame:
     dropped = rejected.unionByName(headers_missing).distinct()
     as_long = {n: F.when(_missing(values[n]), F.lit(None).cast("bigint")).otherwise(values[n].try_cast("bigint"))
                for n in USAGE_NAMES}
-    return flagged.join(broadcast_if_small(dropped), "file_name", "left_anti").select(
+    return flagged.join(dropped, "file_name", "left_anti").select(
         "file_name", "line_no", as_long["CUSTOMERID"].alias("customerid"),
         as_long["action_type_id"].alias("action_type_id"), as_long["total_usage"].alias("total_usage"))

@@ -35,15 +35,23 @@ from churnlens.functions.ordered import prior_max
 from churnlens.streaming.feed import path_exists
 
 ALLOWANCE = dt.timedelta(hours=48)
+# A batch that stopped while writing can leave a folder without files, so
+# stored state is read by these schemas and never by looking at a file.
+MARKS_SCHEMA = ("last_arrival timestamp, max_event timestamp, max_event_before_last timestamp, "
+                "dropped_rows long, rows long, batch_id long")
+PAIRS_SCHEMA = "customerid long, batch_id long, activity_date date"
+DAYS_SCHEMA = "activity_date date, active_users long, batch_id long"
 
 
 def _carried(spark: SparkSession, state_dir: str, batch_id: int):
     """(latest arrival B, max event time of all rows, max event time of rows
-    arriving before B) over earlier batches; Nones when there are none."""
+    arriving before B) over earlier batches, in microseconds, which no time
+    zone changes; Nones when there are none."""
     marks_dir = f"{state_dir}/marks"
     if not path_exists(spark, marks_dir):
         return None, None, None
-    marks = spark.read.parquet(marks_dir).where(F.col("batch_id") < batch_id)
+    marks = (spark.read.schema(MARKS_SCHEMA).parquet(marks_dir).where(F.col("batch_id") < batch_id)
+             .select(*[F.unix_micros(c).alias(c) for c in ("last_arrival", "max_event", "max_event_before_last")]))
     row = marks.agg(F.max("last_arrival").alias("b")).first()
     b = row["b"]
     if b is None:
@@ -64,18 +72,18 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         b, m_all, m_lt = _carried(spark, state_dir, batch_id)
         inside = prior_max(rows, "ingested_at", "event_time", "_prior")
         if b is None:
-            carried = F.lit(None).cast("timestamp")
+            carried = F.lit(None).cast("long")
         else:
-            carried = (F.when(F.col("ingested_at") > F.lit(b), F.lit(m_all))
-                       .otherwise(F.lit(m_lt)).cast("timestamp"))
-        limit = F.greatest(F.col("_prior"), carried)
+            carried = (F.when(F.unix_micros("ingested_at") > F.lit(b), F.lit(m_all))
+                       .otherwise(F.lit(m_lt)).cast("long"))
+        limit = F.greatest(F.unix_micros("_prior"), carried)
         micros = int(allowance.total_seconds() * 1_000_000)
-        late = F.coalesce(F.unix_micros("event_time") < F.unix_micros(limit) - F.lit(micros), F.lit(False))
+        late = F.coalesce(F.unix_micros("event_time") < limit - F.lit(micros), F.lit(False))
         assessed = rows.join(inside, "ingested_at", "left").withColumn("_late", late) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         pairs = (assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
                  .select(utc_date("event_time").alias("activity_date"), "customerid").distinct())
-        pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
+        pairs.write.mode("overwrite").partitionBy("activity_date").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
         # The in-batch prior maximum never falls as arrival time grows, so its
         # largest value is the greatest event time before the last arrival.
         mark = assessed.agg(
@@ -85,8 +93,10 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
             F.count_if(F.col("_late")).alias("dropped_rows"),
             F.count(F.lit(1)).alias("rows"))
         mark.write.mode("overwrite").parquet(f"{state_dir}/marks/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{state_dir}/pairs/batch_id={batch_id}").select("activity_date").distinct()
-        all_pairs = spark.read.parquet(f"{state_dir}/pairs").where(F.col("batch_id") <= batch_id)
+        # Pairs lie in folders by date, so only the dates that this batch touched are read.
+        touched = pairs.select("activity_date").distinct()
+        all_pairs = (spark.read.schema(PAIRS_SCHEMA).parquet(f"{state_dir}/pairs")
+                     .where(F.col("batch_id") <= batch_id))
         day_counts = (all_pairs.join(touched, "activity_date", "left_semi")
                       .select("activity_date", "customerid").distinct()
                       .groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users")))
@@ -111,7 +121,7 @@ def start_active_users(events_stream: DataFrame, state_dir: str, allowance: dt.t
 
 def read_daily_active_users(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest day counts: one row per date with an active kept event."""
-    days = spark.read.parquet(f"{state_dir}/days")
+    days = spark.read.schema(DAYS_SCHEMA).parquet(f"{state_dir}/days")
     return (days.groupBy("activity_date").agg(F.max_by("active_users", "batch_id").alias("active_users")))
 
 
@@ -120,4 +130,4 @@ def dropped_late_rows(spark: SparkSession, state_dir: str) -> int:
     marks = f"{state_dir}/marks"
     if not path_exists(spark, marks):
         return 0
-    return int(spark.read.parquet(marks).agg(F.coalesce(F.sum("dropped_rows"), F.lit(0))).first()[0])
+    return int(spark.read.schema(MARKS_SCHEMA).parquet(marks).agg(F.coalesce(F.sum("dropped_rows"), F.lit(0))).first()[0])

@@ -28,6 +28,11 @@ from churnlens.streaming.feed import path_exists
 
 KEYS = ["customerid", "action_type_id"]
 TOTALS = ["total_usage", "events", "first_event_time", "last_event_time"]
+# A batch that stopped while writing can leave a folder without files, so
+# stored state is read by these schemas and never by looking at a file.
+SEEN_SCHEMA = "event_id long, batch_id long"
+TOTALS_SCHEMA = ("customerid long, action_type_id long, total_usage long, events long, "
+                 "first_event_time timestamp, last_event_time timestamp, batch_id long")
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -55,14 +60,14 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     seen_dir, totals_dir = f"{state_dir}/seen", f"{state_dir}/totals"
     new = first_copies(batch)
     if path_exists(spark, seen_dir):
-        seen = spark.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).select("event_id")
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("batch_id") < batch_id).select("event_id")
         new = new.join(seen, "event_id", "left_anti")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new.select("event_id").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
         delta = _sum_events(new)
         if path_exists(spark, totals_dir):
-            current = _latest(spark.read.parquet(totals_dir).where(F.col("batch_id") < batch_id))
+            current = _latest(spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).where(F.col("batch_id") < batch_id))
             merged = delta.join(current.join(delta.select(*KEYS), KEYS, "left_semi"), KEYS, "left")
         else:
             merged = delta
@@ -101,7 +106,7 @@ def _latest(log: DataFrame) -> DataFrame:
 
 def read_usage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The usage totals table: the latest written row of every key."""
-    return _latest(spark.read.parquet(f"{state_dir}/totals"))
+    return _latest(spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals"))
 
 
 def compact_usage_totals(spark: SparkSession, state_dir: str, target: str) -> None:

@@ -92,3 +92,12 @@ def test_usage_by_header_rejects_bad_files(spark):
                              "d/usage_noname.csv": ["a,b,c", "1,2,3"]})
     rows = landing.usage_by_header(lines).collect()
     assert {r.file_name for r in rows} == {"d/usage_ok.csv"}
+
+
+def test_long_and_odd_quoted_fields(spark):
+    long = "x," * 100_000
+    texts = [f'a,"{long}",b', 'ab"c,d"e,f', '"' + '""' * 3_000 + '",z', "p\u0001q,r\u0002a", '"a"b",c', ","]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[1] for r in df.select("i", landing.split_fields(df.t)).orderBy("i").collect()]
+    assert got == [["a", long, "b"], ['ab"c,d"e', "f"], ['"' * 3_000, "z"], ["p\u0001q", "r\u0002a"], ['"a"b",c'],
+                   [None, None]]

@@ -19,15 +19,14 @@ def brute_quantile(values, q):
             return v
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_discrete_quantiles_match_definition(spark, seed, limit):
+def test_discrete_quantiles_match_definition(spark, seed):
     rng = random.Random(seed)
     values = [rng.choice([None] + list(range(-5, 40))) for _ in range(rng.randint(1, 300))]
     values += [10 ** 9, -(10 ** 9)]
     df = spark.createDataFrame([(v,) for v in values], "v long")
     qs = [0.0, 0.1, 0.5, 0.7, 0.75, 0.9, 1.0]
-    row = discrete_quantiles(df, "v", qs, buckets=5, one_task_limit=limit).first()
+    row = discrete_quantiles(df, "v", qs, buckets=5).first()
     assert [row[f"q_{i}"] for i in range(len(qs))] == [brute_quantile(values, q) for q in qs]
 
 
@@ -36,10 +35,9 @@ def test_discrete_quantile_of_nothing_is_null(spark):
     assert discrete_quantiles(df, "v", [0.5]).first().q_0 is None
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_seventy_percent_uses_exact_arithmetic(spark, limit):
+def test_seventy_percent_uses_exact_arithmetic(spark):
     df = spark.createDataFrame([(v,) for v in range(1, 11)], "v long")
-    assert discrete_quantiles(df, "v", [0.7], one_task_limit=limit).first().q_0 == 7
+    assert discrete_quantiles(df, "v", [0.7]).first().q_0 == 7
 
 
 def test_running_totals_and_prior_max(spark):
@@ -55,3 +53,9 @@ def test_running_totals_and_prior_max(spark):
     for k, p in prior.items():
         earlier = [x for kk, x in rows if kk < k]
         assert p == (max(earlier) if earlier else None)
+
+
+def test_quantile_of_large_integers_is_exact(spark):
+    values = [2 ** 53 + 1, 2 ** 53 + 1, 2 ** 53 + 3]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    assert discrete_quantiles(df, "v", [0.5]).first().q_0 == 2 ** 53 + 1

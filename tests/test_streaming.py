@@ -125,3 +125,24 @@ def test_rerun_of_a_batch_is_idempotent(spark, scratch):
     got = {(r.customerid, r.action_type_id): (r.total_usage, r.events, r.first_event_time, r.last_event_time)
            for r in usage_totals.read_usage_totals(spark, state).collect()}
     assert got == brute_totals(rows)
+
+
+def test_streams_go_on_after_a_stop_while_writing(spark, scratch):
+    """A batch that stopped early leaves folders without files; it is then run again."""
+    at = dt.datetime(2025, 3, 1, 12)
+    rows = [(1, 7, "p", 1, at, 2, at), (2, 8, "p", 1, at + dt.timedelta(days=1), 3, at + dt.timedelta(days=1))]
+    schema = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
+              "usage_count long, ingested_at timestamp")
+    first, second = (spark.createDataFrame([r], schema) for r in rows)
+    for stopped in (0, 1):
+        state = f"{scratch}/stop-{stopped}"
+        for batch_id, batch in enumerate((first, second)):
+            if batch_id == stopped:
+                for part in ("seen", "totals", "pairs", "marks", "days"):
+                    os.makedirs(f"{state}/{part}/batch_id={batch_id}")
+            usage_totals.process_batch(batch, batch_id, state)
+            active_users.process_batch(batch, batch_id, state)
+        totals = {r.customerid: r.total_usage for r in usage_totals.read_usage_totals(spark, state).collect()}
+        assert totals == {7: 2, 8: 3}
+        days = active_users.read_daily_active_users(spark, state).collect()
+        assert sorted((str(r.activity_date), r.active_users) for r in days) == [("2025-03-01", 1), ("2025-03-02", 1)]
