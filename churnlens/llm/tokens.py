@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import numpy as np
 
 # Chunks a worker remembers before it starts afresh: bounds its memory.
-MEMO_CHUNKS = 1_400_000
+MEMO_CHUNKS = 1_200_000
 
 _SIMPLE = re.compile(r"([^\W\d_]+)([.,])(?:(\n)([^\W\d_]+))?")
 # A space inside or at the end of a white-space run belongs to one token with its neighbours.
