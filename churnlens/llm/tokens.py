@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 
 import numpy as np
 
 # Chunks a worker remembers before it starts afresh: bounds its memory.
-MEMO_CHUNKS = 1_200_000
+MEMO_CHUNKS = 1_500_000
 
 _SIMPLE = re.compile(r"([^\W\d_]+)([.,])(?:(\n)([^\W\d_]+))?")
 # A space inside or at the end of a white-space run belongs to one token with its neighbours.
@@ -33,29 +32,34 @@ class TokenEncoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: Iterable[str], lead: str, memo: dict[str, bytes]) -> None:
-        cut = {}
-        for chunk in chunks:
-            m = _SIMPLE.fullmatch(chunk)
-            if m and m[1].lower().isalpha() and (m[4] is None or m[4].lower().isalpha()):
-                cut[chunk] = (lead + m[1], *(x for x in m.groups()[1:] if x))
-            else:
-                cut[chunk] = (lead + chunk,)
-        new = list({p for pieces in cut.values() for p in pieces if p not in self._pieces})
-        self._pieces.update(zip(new, self._encode(new)))
-        for chunk, pieces in cut.items():
-            memo[chunk] = b"".join([self._pieces[p] for p in pieces])
+    def _learn(self, first: set[str], later: set[str]) -> None:
+        """Encode new chunks; one made of a word and a mark is put together from those."""
+        joined, plain_first, plain_later = [], set(), set()
+        for memo, plain, chunks in ((self._first, plain_first, first), (self._later, plain_later, later)):
+            for chunk in chunks:
+                m = _SIMPLE.fullmatch(chunk)
+                if m and m[1].lower().isalpha() and (m[4] is None or m[4].lower().isalpha()):
+                    marks = [x for x in m.groups()[1:] if x]
+                    joined.append((memo, chunk, m[1], marks))
+                    plain.add(m[1])
+                    plain_first.update(marks)
+                else:
+                    plain.add(chunk)
+        for memo, lead, plain in ((self._first, "", plain_first), (self._later, " ", plain_later)):
+            new = [x for x in plain if x not in memo]
+            memo.update(zip(new, self._encode([lead + x for x in new])))
+        for memo, chunk, word, marks in joined:
+            memo[chunk] = b"".join([memo[word], *(self._first[x] for x in marks)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text, without special tokens."""
-        if len(self._later) + len(self._pieces) > 2 * MEMO_CHUNKS:
-            self._first, self._later, self._pieces = {}, {}, {}
+        if len(self._first) + len(self._later) > MEMO_CHUNKS:
+            self._first, self._later = {}, {}
         whole = [i for i, t in enumerate(texts) if _SPACE_RUN.search(t)]
         known, later = [], self._later.get
         for i, text in enumerate(texts):
@@ -68,8 +72,7 @@ class TokenEncoder:
             if known[i][0] is None:
                 missing_first.add(first)
             missing_later.update(w for w, ids in zip(rest, known[i][1:]) if ids is None)
-        self._learn(missing_first, "", self._first)
-        self._learn(missing_later, " ", self._later)
+        self._learn(missing_first, missing_later)
         for i in waiting:
             first, *rest = texts[i].split(" ")
             known[i] = [self._first[first], *map(later, rest)]
