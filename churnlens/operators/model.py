@@ -23,8 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.functions.ordered import running_totals
-from churnlens.operators.drivers import (channel_categories, numeric_features, one_hot, scaler_stats,
-                                         training_rows, zscore)
+from churnlens.operators.drivers import (action_usage_pivot, adoption_flags, channel_categories, numeric_features,
+                                         one_hot, scaler_stats, tenure_days, training_rows, zscore)
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +72,15 @@ class ChurnModel:
                            "training_rows": self.training_rows, "dropped_rows": self.dropped_rows,
                            "c": self.c, "iterations": self.iterations})
 
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """One row per feature with its coefficient and, for scaled features,
+        the training mean and deviation."""
+        scales = [*self.stats.values(), *[(None, None)] * len(self.categories), (None, None)]
+        rows = [(name, float(beta), *scale) for name, beta, scale in zip(
+            [*self.feature_names(), "intercept"], [*self.coefficients, self.intercept], scales)]
+        return spark.createDataFrame(
+            rows, "feature string, coefficient double, feature_mean double, feature_deviation double")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Persist the model (one JSON document) to a new folder ``path``;
         an existing path is never replaced."""
@@ -138,6 +147,18 @@ def score_churn(model: ChurnModel, features: DataFrame) -> DataFrame:
         "customerid", "churn_proxy", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
 
 
+def score_new_customers(model: ChurnModel, customers: DataFrame, usage: DataFrame) -> DataFrame:
+    """Churn probability of each new subscriber row with a signup date, by a model fitted earlier.
+
+    ``usage`` holds the same customers' usage totals. A channel that the model
+    has not met adds nothing.
+    """
+    new = customers.where(F.col("first_subscription_date").isNotNull() & F.col("signup_date").isNotNull())
+    wide = tenure_days(adoption_flags(action_usage_pivot(new, usage, model.actions), model.actions))
+    return wide.select(*customers.columns,
+                       (F.lit(1.0) / (F.lit(1.0) + F.exp(-model.linear_score()))).alias("churn_probability"))
+
+
 def roc_auc(scored: DataFrame, label: str = "churn_proxy", score: str = "churn_probability") -> DataFrame:
     """Unweighted ROC AUC: the share of (positive, negative) pairs where the
     positive scores higher, ties counting one half.

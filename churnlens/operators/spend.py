@@ -1,19 +1,26 @@
-"""Marketing spend joined to acquisition: cost per signup and per subscriber."""
+"""Marketing spend joined to acquisition: cost per signup and subscriber, and the return on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import month_start
 from churnlens.functions.text import normalize_channel
 
 
+def _spent(spend: DataFrame) -> DataFrame:
+    return (spend.select(normalize_channel("channel").alias("channel"),
+                         month_start("spend_month").alias("month_start"), "spend_usd")
+            .groupBy("channel", "month_start").agg(F.sum("spend_usd").alias("spend_usd")))
+
+
+def _usd(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(0)).cast("decimal(24,2)")
+
+
 def channel_cac(spend: DataFrame, dim: DataFrame) -> DataFrame:
     """Per normalised channel and month: spend, new signups, new subscribers
     and the cost of each. Both sides are aggregated before the full join."""
-    spent = (spend.select(normalize_channel("channel").alias("channel"),
-                          month_start("spend_month").alias("month_start"), "spend_usd")
-             .groupBy("channel", "month_start").agg(F.sum("spend_usd").alias("spend_usd")))
     signups = (dim.where(F.col("signup_date").isNotNull() & F.col("customerid").isNotNull())
                .groupBy("channel", month_start("signup_date").alias("month_start"), "customerid")
                .agg(F.max(F.col("first_subscription_date").isNotNull()).alias("subscribed"))
@@ -22,8 +29,8 @@ def channel_cac(spend: DataFrame, dim: DataFrame) -> DataFrame:
     months_only = (dim.where(F.col("signup_date").isNotNull())
                    .select("channel", month_start("signup_date").alias("month_start")).distinct())
     acquired = months_only.join(signups, ["channel", "month_start"], "left")
-    joined = spent.join(acquired, ["channel", "month_start"], "full")
-    amount = F.coalesce(F.col("spend_usd"), F.lit(0).cast("decimal(24,2)")).cast("decimal(24,2)")
+    joined = _spent(spend).join(acquired, ["channel", "month_start"], "full")
+    amount = _usd("spend_usd")
     signups_n = F.coalesce(F.col("new_signups"), F.lit(0)).cast("long")
     subs_n = F.coalesce(F.col("new_subscribers"), F.lit(0)).cast("long")
     return joined.select(
@@ -31,3 +38,24 @@ def channel_cac(spend: DataFrame, dim: DataFrame) -> DataFrame:
         subs_n.alias("new_subscribers"),
         F.try_divide(amount.cast("double"), signups_n.cast("double")).alias("cost_per_signup"),
         F.try_divide(amount.cast("double"), subs_n.cast("double")).alias("cost_per_subscriber"))
+
+
+def channel_roi(spend: DataFrame, customers_raw: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Per channel and month: spend, the customers placed there and their revenue to date.
+
+    A customer is placed once, by the row with the earliest signup date (ties:
+    the smallest channel label). Revenue is summed per customer before the join.
+    """
+    placed = (customers_raw.where(F.col("customerid").isNotNull() & F.col("signup_date").isNotNull())
+              .groupBy("customerid")
+              .agg(F.min(F.struct("signup_date", normalize_channel("channel").alias("channel"))).alias("first")))
+    billed = (revenue.where(F.col("customerid").isNotNull())
+              .groupBy("customerid").agg(F.sum("revenue_usd").alias("revenue_usd")))
+    earned = (placed.join(billed, "customerid", "left")
+              .groupBy("first.channel", month_start("first.signup_date").alias("month_start"))
+              .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue_usd").alias("revenue_usd")))
+    both = _spent(spend).join(earned, ["channel", "month_start"], "full").select(
+        "channel", "month_start", _usd("spend_usd").alias("spend_usd"),
+        F.coalesce("customers", F.lit(0)).alias("customers"), _usd("revenue_usd").alias("revenue_usd"))
+    return both.withColumn("roi", F.try_divide((F.col("revenue_usd") - F.col("spend_usd")).cast("double"),
+                                               F.col("spend_usd").cast("double")))

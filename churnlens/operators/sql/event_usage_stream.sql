@@ -1,10 +1,5 @@
--- Final usage totals: each event id once (its first-arrived copy, ties to the smallest values),
--- NULL customers and actions left out.
-WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id
-                                                        ORDER BY ingested_at, customerid, action_type_id, event_time,
-                                                                 usage_count NULLS FIRST) AS rn
-                          FROM usage_events WHERE customerid IS NOT NULL AND action_type_id IS NOT NULL) WHERE rn = 1)
+-- Final usage totals: each event id once, from its first-arrived copy; NULL customers and actions left out.
 SELECT customerid, action_type_id, CAST(coalesce(sum(usage_count), 0) AS BIGINT) AS total_usage,
-       CAST(count(*) AS BIGINT) AS events, timezone('UTC', min(event_time)) AS first_event_time,
-       timezone('UTC', max(event_time)) AS last_event_time
-FROM e GROUP BY customerid, action_type_id
+       CAST(count(*) AS BIGINT) AS events, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM ({events_dedup}) e WHERE customerid IS NOT NULL AND action_type_id IS NOT NULL
+GROUP BY customerid, action_type_id

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from churnlens.functions.dates import utc_date
+from churnlens.functions.text import trim_unicode
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -135,3 +138,20 @@ def validation_report(customers_raw: DataFrame, usage_raw: DataFrame, rate_range
                                  day.alias("run_date")) for name, p in entries])
     spark = customers_raw.sparkSession
     return spark.range(1).select(F.inline(structs))
+
+
+def validation_history(log: DataFrame) -> DataFrame:
+    """Status of each check by run date, from its latest run that day, with its first failing date.
+
+    Any status but "pass" is a failure; of runs started at the same moment, one
+    failure decides.
+    """
+    failed = ~F.coalesce(F.lower(trim_unicode("status")) == "pass", F.lit(False))
+    daily = (log.groupBy("dataset", "check_name", utc_date("run_at").alias("run_date"))
+             .agg(F.max(F.struct("run_at", failed.alias("failed"))).alias("last")))
+    status = F.when(F.col("last.failed"), F.lit("FAIL")).otherwise(F.lit("PASS"))
+    # A check has at most one row per calendar day here.
+    first_failing = F.min(F.when(F.col("last.failed"), F.col("run_date"))).over(
+        Window.partitionBy("dataset", "check_name"))
+    return daily.select("dataset", "check_name", "run_date", status.alias("status"),
+                        first_failing.alias("first_failing_date"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -84,6 +84,48 @@ def refresh(spark: SparkSession, lines: DataFrame, customers_file: str, usage_fi
     return check_measures(spark.table(f"{database}.customers_raw"), spark.table(f"{database}.usage_raw"))
 
 
+def deliveries(lines: DataFrame) -> list[tuple[str, str]]:
+    """(customers file, usage file) pairs whose names differ in that word alone, in order."""
+    names = lines.select("file_name").distinct()
+    customers = names.where(F.col("file_name").contains("/customers")).select(
+        F.col("file_name").alias("customers_file"),
+        F.replace("file_name", F.lit("/customers"), F.lit("/usage")).alias("file_name"))
+    # One row for each delivery, which is one run of the refresh.
+    return [(r[0], r[1]) for r in customers.join(names, "file_name")
+            .select("customers_file", "file_name").orderBy("customers_file").collect()]
+
+
+def refresh_deliveries(spark: SparkSession, lines: DataFrame, database: str, state_dir: str,
+                       report: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Refresh from each delivery in turn, validate what was loaded and write a notification of what failed.
+
+    ``report`` gives the validation report of the raw tables. A delivery with a
+    bad file changes nothing and does not stop later ones. Reports are appended
+    to ``history`` in ``state_dir`` and notifications to ``notifications``.
+    """
+    outcomes = []
+    for number, (customers_file, usage_file) in enumerate(deliveries(lines)):
+        failed, message = None, None
+        try:
+            refresh(spark, lines, customers_file, usage_file, database, f"{state_dir}/tables-{number}")
+        except BadInputFile as error:
+            message = str(error)
+        else:
+            checks = report(spark.table(f"{database}.customers_raw"), spark.table(f"{database}.usage_raw")).collect()
+            record_validation(spark.createDataFrame(checks, "check string, status string, run_date date"),
+                              f"{state_dir}/history")
+            failed = sorted(r["check"] for r in checks if r["status"] != "PASS" and r["check"] != "overall")
+            if failed:
+                message = f"{customers_file}: failed {', '.join(failed)}"
+        if message:
+            log.warning("refresh: %s", message)
+            spark.createDataFrame([(customers_file, message)], "customers_file string, message string") \
+                .write.mode("append").parquet(f"{state_dir}/notifications")
+        outcomes.append((customers_file, usage_file, failed is not None, failed))
+    return spark.createDataFrame(outcomes, "customers_file string, usage_file string, refreshed boolean, "
+                                           "failed_checks array<string>")
+
+
 def publish_kpi_views(spark: SparkSession, customers_raw: DataFrame, usage_raw: DataFrame,
                       database: str, location: str | None = None) -> DataFrame:
     """Write the raw tables, publish the nine views and return their row counts."""
@@ -105,16 +147,20 @@ class NorthStarDashboard:
 
     The (channel-filtered) detail is persisted once and every slice reads
     the persisted rows; :meth:`refresh` drops them so the next read sees
-    new data.
+    new data. Give ``detail`` as a function where a table or view is read by
+    name, so that a refresh also finds a table that was replaced.
     """
 
-    detail: DataFrame
+    detail: DataFrame | Callable[[], DataFrame]
     channels: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
-        self._rows = north_star.filter_channels(self.detail, self.channels).persist(
+        self._rows = north_star.filter_channels(self._detail(), self.channels).persist(
             StorageLevel.MEMORY_AND_DISK)
 
+    def _detail(self) -> DataFrame:
+        return self.detail() if callable(self.detail) else self.detail
+
     def headline(self) -> DataFrame:
         return north_star.north_star_headline(self._rows)
 
@@ -131,7 +177,7 @@ class NorthStarDashboard:
         return north_star.subscriber_preview(self._rows, n)
 
     def options(self) -> DataFrame:
-        return north_star.channel_options(self.detail)
+        return north_star.channel_options(self._detail())
 
     def refresh(self) -> None:
         self._rows.unpersist()
@@ -141,14 +187,13 @@ class NorthStarDashboard:
         """Release the persisted detail rows."""
         self._rows.unpersist()
 
-    def summary(self) -> DataFrame:
-        """Headline, per-channel and churn-split figures as (slice, channel,
-        metric, value) rows, and the preview's customers with their adoption
-        of both core actions (1 or 0)."""
+    def figures(self) -> DataFrame:
+        """All slices as (slice, channel, customerid, metric, value) rows; true is 1 and false 0."""
         def longform(df: DataFrame, name: str, key: str | None) -> DataFrame:
             metrics = [c for c in df.columns if c != key]
             chan = F.col(key) if key else F.lit(None).cast("string")
             return df.select(F.lit(name).alias("slice"), chan.alias("channel"),
+                             F.lit(None).cast("long").alias("customerid"),
                              F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
                                                          F.col(m).cast("double").alias("value"))
                                                 for m in metrics])))
@@ -156,10 +201,15 @@ class NorthStarDashboard:
                 .unionByName(longform(self.by_channel(), "by_channel", "channel"))
                 .unionByName(longform(self.by_churn(), "by_churn", None))
                 .unionByName(self.preview().select(
-                    F.lit("preview").alias("slice"), "channel",
-                    F.concat_ws("_", F.lit("customer"), "customerid").alias("metric"),
+                    F.lit("preview").alias("slice"), "channel", "customerid",
+                    F.lit("north_star_both_core").alias("metric"),
                     F.col("north_star_both_core").cast("double").alias("value"))))
 
+    def summary(self) -> DataFrame:
+        """The figures as (slice, channel, metric, value) rows; a preview row's metric names its customer."""
+        named = F.when(F.col("slice") == "preview", F.concat_ws("_", F.lit("customer"), "customerid"))
+        return self.figures().select("slice", "channel", F.coalesce(named, "metric").alias("metric"), "value")
+
 
 def churn_driver_study(customers_raw: DataFrame, usage_raw: DataFrame, action_labels: DataFrame,
                        c: float = 1.0, model_path: str | None = None) -> DataFrame:

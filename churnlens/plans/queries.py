@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnlens.operators import cleaning, drivers, events, kpis, model, north_star, spend, validation
+from churnlens.operators import cleaning, cohorts, drivers, events, kpis, model, north_star, spend, validation
 from churnlens.plans import jobs
 from churnlens.session import checkpoint_root, new_state_dir
 from churnlens.sources import landing, sinks, tables
@@ -218,7 +218,10 @@ def check_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six KPI views whose rates are range-checked."""
-    dim, fct = _dim(spark, data_dir), _fct(spark, data_dir)
+    return _rated_views(_dim(spark, data_dir), _fct(spark, data_dir))
+
+
+def _rated_views(dim: DataFrame, fct: DataFrame) -> dict[str, DataFrame]:
     return {
         "kpi_signup_channel": kpis.kpi_signup_channel(dim),
         "kpi_conversion": kpis.kpi_conversion(dim),
@@ -246,6 +249,11 @@ def validation_report(spark: SparkSession, data_dir: str, run_date: str | None =
     return sinks.read_validation_history(spark, history).where(F.col("run_date") == F.lit(day).cast("date"))
 
 
+def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged status of each data check by run date, with the first date it failed."""
+    return validation.validation_history(tables.validation_log(spark, data_dir))
+
+
 # Churn-driver analysis -----------------------------------------------------
 
 def _actions(spark: SparkSession, data_dir: str) -> list[int]:
@@ -328,6 +336,37 @@ def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.adjusted_odds_ratios(spark, _fit(spark, data_dir)[0])
 
 
+def _saved_model(spark: SparkSession, data_dir: str) -> model.ChurnModel:
+    """The saved churn model of the present tables; it is fitted and saved when there is none.
+
+    A hash over all rows of its input tables names it, so changed rows never
+    meet an older model.
+    """
+    inputs = [tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+              tables.action_labels(spark, data_dir)]
+    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")),
+                   F.sum(F.hash(*df.columns).cast("long"))).first() for df in inputs]
+    name = hashlib.sha256(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()[:24]
+    path = f"{checkpoint_root(spark)}/churn-models/{name}"
+    if not feed.path_exists(spark, f"{path}/model/_SUCCESS"):
+        _fit(spark, data_dir)[0].save(spark, f"{path}/model")
+    return model.ChurnModel.load(spark, f"{path}/model")
+
+
+def churn_model_persisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, means and deviations read back from the saved churn model."""
+    return _saved_model(spark, data_dir).parameters(spark)
+
+
+def new_customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of the subscribers in the dropped CSV files, by the saved model."""
+    usage = usage_csv_header_load(spark, data_dir).select(
+        F.col("customerid").alias("CUSTOMERID"), "action_type_id", "total_usage")
+    customers = customer_csv_lenient_load(spark, data_dir)
+    return model.score_new_customers(_saved_model(spark, data_dir), customers, usage).select(
+        "file_name", "line_no", "customerid", "churn_probability")
+
+
 # Event-level usage -----------------------------------------------------------
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +446,23 @@ def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.channel_cac(tables.channel_spend(spark, data_dir), _dim(spark, data_dir))
 
 
+def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue to date of the customers each channel signed up in a month, against its spend."""
+    return spend.channel_roi(tables.channel_spend(spark, data_dir), tables.customers_raw(spark, data_dir),
+                             tables.subscription_revenue(spark, data_dir))
+
+
+def monthly_engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement and power users of each month, from event-level usage."""
+    return cohorts.monthly_engagement_kpis(tables.customers_raw(spark, data_dir), _deduped(spark, data_dir))
+
+
+def core_action_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each signup month that reaches the core actions, and the median days taken."""
+    return cohorts.core_action_onboarding(tables.customers_raw(spark, data_dir), tables.usage_events(spark, data_dir),
+                                          _deduped(spark, data_dir))
+
+
 # CSV drops -------------------------------------------------------------------
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,6 +512,18 @@ def refresh_batch(spark: SparkSession, data_dir: str, database: str = "churnlens
     return jobs.refresh(spark, lines, cfile, ufile, database, location)
 
 
+def automated_refresh(spark: SparkSession, data_dir: str, database: str = "churnlens_automated") -> DataFrame:
+    """Refresh from every delivery of dropped files in turn, with the checks that failed."""
+    today = dt.datetime.now(dt.timezone.utc).date().isoformat()
+
+    def report(customers: DataFrame, usage: DataFrame) -> DataFrame:
+        views = _rated_views(cleaning.dim_customers_clean(customers), cleaning.fct_usage_clean(usage))
+        return validation.validation_report(customers, usage, validation.check_rate_ranges(views), today)
+
+    return jobs.refresh_deliveries(spark, tables.landing_lines(spark, data_dir), database,
+                                   new_state_dir(spark, database), report)
+
+
 def raw_table_replace(spark: SparkSession, data_dir: str, database: str = "churnlens_raw") -> DataFrame:
     """Writes the raw tables into a catalog database and reports their sizes."""
     return sinks.replace_raw_tables(spark, tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
@@ -478,6 +546,18 @@ def north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str]
         dashboard.close()
 
 
+def published_north_star_dashboard(spark: SparkSession, data_dir: str, channels: list[str] | None = None,
+                                   database: str = "churnlens_dashboard") -> DataFrame:
+    """All dashboard slices, served from the published North Star view."""
+    kpi_view_publish(spark, data_dir, database)
+    view = f"{database}.kpi_north_star_subscriber_detail"
+    dashboard = jobs.NorthStarDashboard(lambda: tables.scan_view(spark, view), channels)
+    try:
+        return dashboard.figures().checkpoint(eager=True)
+    finally:
+        dashboard.close()
+
+
 def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn-driver analysis end to end, summarised."""
     return jobs.churn_driver_study(tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
@@ -501,6 +581,13 @@ def event_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_totals.read_usage_totals(spark, state)
 
 
+def usage_totals_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage stream's totals table after compaction: one stored row per customer and action."""
+    stream, state = _staged_events(spark, data_dir, "usage-compaction")
+    usage_totals.start_usage_totals(stream, state).awaitTermination()
+    return usage_totals.compact_usage_totals(spark, state)
+
+
 def active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the streaming daily-active-users job."""
     stream, state = _staged_events(spark, data_dir, "active-users")

@@ -23,7 +23,8 @@ USAGE_SCHEMA = T.StructType([
     T.StructField("total_usage", T.LongType()),
 ])
 
-TABLES = ("customers_raw", "usage_raw", "usage_events", "landing_lines", "action_labels", "channel_spend")
+TABLES = ("customers_raw", "usage_raw", "usage_events", "landing_lines", "action_labels", "channel_spend",
+          "subscription_revenue", "validation_log")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,6 +60,14 @@ def channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "channel_spend")
 
 
+def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscription_revenue")
+
+
+def validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "validation_log")
+
+
 def scan_view(spark: SparkSession, name: str, cache: bool = False) -> DataFrame:
     """Read a published view or table by name; ``cache=True`` keeps it for
     reuse across several slices (call ``unpersist()`` to refresh)."""

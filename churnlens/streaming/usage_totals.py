@@ -2,87 +2,117 @@
 
 Every micro-batch is handled in ``foreachBatch`` with distributed steps:
 
-* events without a customer or an action are left out, and the copies of
-  an event inside the batch collapse to the earliest-arrived one (ties go to
-  the smallest values), combined map-side before the shuffle on
-  ``event_id``;
-* ids already counted in earlier batches are removed by an anti join with
-  the stored ids of those batches, and the batch's new ids are stored;
-* the new events are summed per (customer, action) and added to the
-  current totals of just those keys, which are written as that batch's
-  upsert.
+* the copies of an event inside the batch collapse to the one that
+  :func:`churnlens.operators.events.events_dedup` keeps, combined map-side
+  before the shuffle on ``event_id``;
+* they are compared with the copies stored by earlier batches (only the files
+  whose range of event ids the batch touches are read), and what is new is stored;
+* new events are summed per (customer, action) and added to the current totals
+  of just those keys. Where a copy replaces one that was already counted, the
+  totals of the keys concerned are summed afresh from the stored copies, so the
+  result does not depend on how the feed is cut into batches.
 
 All writes go to partitions named after the batch id and replace that
 partition when a batch is re-run after a failure, and reads only see
 earlier batches, so with the query checkpoint the totals are exactly once
 across stops and restarts. Readers take the latest row of each key.
+
+:func:`compact_usage_totals` stores the latest rows alone as the table's new
+base. Superseded files stay on storage for a retention job: a batch that is run
+again may still need them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.operators.events import EVENT_COLUMNS, events_dedup
 from churnlens.streaming.feed import path_exists
 
 KEYS = ["customerid", "action_type_id"]
 TOTALS = ["total_usage", "events", "first_event_time", "last_event_time"]
 # A batch that stopped while writing can leave a folder without files, so
 # stored state is read by these schemas and never by looking at a file.
-SEEN_SCHEMA = "event_id long, batch_id long"
+SEEN_SCHEMA = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
+               "usage_count long, ingested_at timestamp, batch_id long")
 TOTALS_SCHEMA = ("customerid long, action_type_id long, total_usage long, events long, "
                  "first_event_time timestamp, last_event_time timestamp, batch_id long")
+COMPACTIONS_SCHEMA = "through long, path string"
 
-
-def first_copies(events: DataFrame) -> DataFrame:
-    """One row per event id with a known customer and action: the copy that
-    arrived first."""
-    known = events.where(F.col("customerid").isNotNull() & F.col("action_type_id").isNotNull())
-    first = F.min(F.struct("ingested_at", "customerid", "action_type_id", "event_time", "usage_count"))
-    return known.groupBy("event_id").agg(first.alias("e")).select("event_id", "e.*")
+# Copies of an event are compared in this order; NULL comes before every value.
+_RANK = ["ingested_at", *(c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at"))]
 
 
 def usage_totals(events: DataFrame) -> DataFrame:
     """The totals over a whole (batch) table of events."""
-    return _sum_events(first_copies(events)).select(
-        *KEYS, F.coalesce(F.col("u"), F.lit(0)).cast("long").alias("total_usage"),
-        F.col("n").alias("events"), F.col("lo").alias("first_event_time"), F.col("hi").alias("last_event_time"))
+    return _sum_events(events_dedup(events))
+
+
+def _sum_events(kept: DataFrame) -> DataFrame:
+    known = kept.where(F.col("customerid").isNotNull() & F.col("action_type_id").isNotNull())
+    return known.groupBy(*KEYS).agg(
+        F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage"), F.count(F.lit(1)).alias("events"),
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+
 
+def _stored_copies(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
+    if not path_exists(spark, f"{state_dir}/seen"):
+        return None
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{state_dir}/seen").where(F.col("batch_id") < before)
 
-def _sum_events(events: DataFrame) -> DataFrame:
-    return events.groupBy(*KEYS).agg(F.sum("usage_count").alias("u"), F.count(F.lit(1)).alias("n"),
-                                     F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
+
+def _better_copies(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The batch's events that are new or replace a stored copy, with the replaced copy's keys."""
+    new = events_dedup(batch)
+    if stored is None:
+        return new.select("*", F.lit(False).alias("replaces"),
+                          *[F.lit(None).cast("long").alias(f"old_{k}") for k in KEYS])
+    span = batch.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    near = stored.where(F.col("event_id").between(span["lo"], span["hi"]))
+    old = events_dedup(near.join(batch.select("event_id").distinct(), "event_id", "left_semi")).select(
+        "event_id", F.struct(*_RANK).alias("old"))
+    return (new.join(old, "event_id", "left")
+            .where(F.col("old").isNull() | (F.struct(*_RANK) < F.col("old")))
+            .select(*EVENT_COLUMNS, F.col("old").isNotNull().alias("replaces"),
+                    *[F.col(f"old.{k}").alias(f"old_{k}") for k in KEYS]))
+
+
+def _summed_afresh(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Totals from the stored copies of each key that gained or lost a replaced event; 0 events if none is left."""
+    replaced = changed.where("replaces")
+    keys = (replaced.select(*KEYS).unionByName(replaced.select(*[F.col(f"old_{k}").alias(k) for k in KEYS]))
+            .dropna().distinct())
+    kept = events_dedup(stored.select(*EVENT_COLUMNS).unionByName(changed.select(*EVENT_COLUMNS)))
+    return keys.join(_sum_events(kept.join(keys, KEYS, "left_semi")), KEYS, "left").select(
+        *KEYS, F.coalesce("total_usage", F.lit(0)).alias("total_usage"), F.coalesce("events", F.lit(0)).alias("events"),
+        "first_event_time", "last_event_time")
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
-    seen_dir, totals_dir = f"{state_dir}/seen", f"{state_dir}/totals"
-    new = first_copies(batch)
-    if path_exists(spark, seen_dir):
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("batch_id") < batch_id).select("event_id")
-        new = new.join(seen, "event_id", "left_anti")
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = _stored_copies(spark, state_dir, batch_id)
+    changed = _better_copies(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new.select("event_id").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
-        delta = _sum_events(new)
-        if path_exists(spark, totals_dir):
-            current = _latest(spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir).where(F.col("batch_id") < batch_id))
-            merged = delta.join(current.join(delta.select(*KEYS), KEYS, "left_semi"), KEYS, "left")
-        else:
-            merged = delta
-            for c in TOTALS:
-                merged = merged.withColumn(c, F.lit(None))
-        out = merged.select(
-            *KEYS,
-            (F.coalesce(F.col("total_usage"), F.lit(0)) + F.coalesce(F.col("u"), F.lit(0))).cast("long")
-            .alias("total_usage"),
-            (F.coalesce(F.col("events"), F.lit(0)) + F.col("n")).cast("long").alias("events"),
-            F.least(F.col("first_event_time").cast("timestamp"), F.col("lo")).alias("first_event_time"),
-            F.greatest(F.col("last_event_time").cast("timestamp"), F.col("hi")).alias("last_event_time"))
-        out.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        # Sorted ids let later batches skip the files that hold none of theirs.
+        (changed.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
+         .write.mode("overwrite").parquet(f"{state_dir}/seen/batch_id={batch_id}"))
+        added = _sum_events(changed.where("NOT replaces"))
+        current = _current_totals(spark, state_dir, batch_id)
+        if current is not None:
+            touched = current.join(added.select(*KEYS), KEYS, "left_semi")
+            added = touched.unionByName(added).groupBy(*KEYS).agg(
+                F.sum("total_usage").alias("total_usage"), F.sum("events").alias("events"),
+                F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
+        if stored is not None and not changed.where("replaces").isEmpty():
+            afresh = _summed_afresh(changed, stored)
+            added = added.join(afresh.select(*KEYS), KEYS, "left_anti").unionByName(afresh)
+        added.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
     finally:
-        new.unpersist()
+        changed.unpersist()
 
 
 def start_usage_totals(events_stream: DataFrame, state_dir: str, available_now: bool = True,
@@ -99,16 +129,52 @@ def start_usage_totals(events_stream: DataFrame, state_dir: str, available_now:
     return writer.start()
 
 
-def _latest(log: DataFrame) -> DataFrame:
-    latest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*TOTALS), F.col("batch_id")).alias("t"))
+def _base(spark: SparkSession, state_dir: str, before: int | None) -> tuple[int, str] | None:
+    """The last batch in the newest finished compaction, and its folder."""
+    if not path_exists(spark, f"{state_dir}/compactions"):
+        return None
+    done = spark.read.schema(COMPACTIONS_SCHEMA).parquet(f"{state_dir}/compactions")
+    if before is not None:
+        done = done.where(F.col("through") < before)
+    last = done.orderBy(F.desc("through"), "path").first()
+    return (last["through"], last["path"]) if last else None
+
+
+def _current_totals(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
+    """The latest row of every key, as of all batches or those before one."""
+    if not path_exists(spark, f"{state_dir}/totals"):
+        return None
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    base = _base(spark, state_dir, before)
+    if base:
+        through, path = base
+        compacted = spark.read.parquet(path).withColumn("batch_id", F.lit(through).cast("long"))
+        rows = rows.where(F.col("batch_id") > through).unionByName(compacted)
+    latest = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*TOTALS), F.col("batch_id")).alias("t"))
     return latest.select(*KEYS, *[F.col(f"t.{c}").alias(c) for c in TOTALS])
 
 
 def read_usage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The usage totals table: the latest written row of every key."""
-    return _latest(spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals"))
-
-
-def compact_usage_totals(spark: SparkSession, state_dir: str, target: str) -> None:
-    """Write the resolved totals as a plain table at ``target``."""
-    read_usage_totals(spark, state_dir).write.mode("overwrite").parquet(target)
+    """The usage totals table: the latest written row of every key that has an event."""
+    current = _current_totals(spark, state_dir)
+    if current is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
+    return current.where(F.col("events") > 0)
+
+
+def compact_usage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Store one row per customer and action as the table's new base, and return the stored rows.
+
+    The base counts only once it is written in full, so a compaction that stops
+    early changes nothing. Run it while the stream is stopped.
+    """
+    through = (spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals")
+               .agg(F.max("batch_id")).first()[0])
+    path = f"{state_dir}/compacted/{uuid.uuid4().hex}"
+    read_usage_totals(spark, state_dir).write.parquet(path)
+    if through is not None:
+        spark.createDataFrame([(through, path)], COMPACTIONS_SCHEMA).write.mode("append").parquet(
+            f"{state_dir}/compactions")
+    return spark.read.parquet(path)

@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("customers_raw", "usage_raw", "usage_events", "landing_lines", "action_labels", "channel_spend")
+TABLES = ("customers_raw", "usage_raw", "usage_events", "landing_lines", "action_labels", "channel_spend",
+          "subscription_revenue", "validation_log")
 
 
 def duck(folder: str, sql: str) -> list[tuple]:

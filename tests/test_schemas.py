@@ -79,6 +79,15 @@ SCHEMAS = {
     "churn_driver_study": "section string, item string, value double",
     "event_usage_stream": "customerid bigint, action_type_id bigint, total_usage bigint, events bigint, first_event_time timestamp, last_event_time timestamp",
     "active_users_stream": "activity_date date, active_users bigint",
+    "automated_refresh": "customers_file string, usage_file string, refreshed boolean, failed_checks array<string>",
+    "new_customer_churn_scores": "file_name string, line_no bigint, customerid bigint, churn_probability double",
+    "published_north_star_dashboard": "slice string, channel string, customerid bigint, metric string, value double",
+    "channel_roi": "channel string, month_start date, spend_usd decimal(24,2), customers bigint, revenue_usd decimal(24,2), roi double",
+    "monthly_engagement_kpis": "month_start date, active_users bigint, total_customers bigint, active_usage_penetration double, avg_usage_per_active_user double, p75_usage bigint, power_users bigint, active_usage_customers bigint, power_user_rate double",
+    "core_action_onboarding": "cohort_month date, milestone string, customers bigint, reached bigint, reach_rate double, median_days bigint",
+    "validation_history": "dataset string, check_name string, run_date date, status string, first_failing_date date",
+    "usage_totals_compaction": "customerid bigint, action_type_id bigint, total_usage bigint, events bigint, first_event_time timestamp, last_event_time timestamp",
+    "churn_model_persisted": "feature string, coefficient double, feature_mean double, feature_deviation double",
 }
 
 

@@ -146,3 +146,23 @@ def test_streams_go_on_after_a_stop_while_writing(spark, scratch):
         assert totals == {7: 2, 8: 3}
         days = active_users.read_daily_active_users(spark, state).collect()
         assert sorted((str(r.activity_date), r.active_users) for r in days) == [("2025-03-01", 1), ("2025-03-02", 1)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (1, 3, 0, 2)])
+def test_totals_do_not_depend_on_the_batches(spark, scratch, order):
+    """Copies that differ (made up here) replace each other across batches, also after a compaction."""
+    at = dt.datetime(2025, 3, 1, 12)
+    later = at + dt.timedelta(hours=1)
+    rows = [(1, 7, "p", 1, at, 2, later), (1, 7, "p", 3, later, 5, at),  # the second copy arrived first
+            (2, 7, "p", 3, later, 1, at), (1, None, "p", 3, at, 9, later)]
+    schema = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
+              "usage_count long, ingested_at timestamp")
+    for batch_id, i in enumerate(order):
+        usage_totals.process_batch(spark.createDataFrame([rows[i]], schema), batch_id, scratch)
+        if batch_id == 2:
+            before = sorted(map(tuple, usage_totals.read_usage_totals(spark, scratch).collect()))
+            assert sorted(map(tuple, usage_totals.compact_usage_totals(spark, scratch).collect())) == before
+    for _ in range(2):
+        got = [tuple(r) for r in usage_totals.read_usage_totals(spark, scratch).collect()]
+        assert got == [(7, 3, 6, 2, later, later)]
+        usage_totals.compact_usage_totals(spark, scratch)
