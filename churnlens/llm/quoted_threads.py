@@ -84,6 +84,30 @@ def link_quotes(parsed: DataFrame) -> DataFrame:
             .groupBy("message_id").agg(F.min_by("original", "nearness").alias("parent_id")))
 
 
+def first_messages(links: DataFrame) -> DataFrame:
+    """(message_id, ancestor, depth): the first message above each linked one, and the replies between them.
+
+    Each round doubles how far the messages still on their way have looked back.
+    Those that have arrived only serve as steps for others.
+    """
+    has_parent = links.select(F.col("message_id").alias("via"))
+    newest = storage.staged(
+        links.join(has_parent, F.col("parent_id") == F.col("via"), "left").select(
+            "message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"),
+            F.col("via").isNull().alias("arrived")), "ancestors")
+    arrived, moving = newest.filter("arrived"), newest.filter("NOT arrived")
+    while not moving.isEmpty():
+        steps = arrived.unionByName(moving).select(
+            F.col("message_id").alias("via"), F.col("ancestor").alias("next"), F.col("depth").alias("more"),
+            F.col("arrived").alias("at_first"))
+        newest = storage.staged(
+            moving.join(steps, F.col("ancestor") == F.col("via")).select(
+                "message_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"),
+                F.col("at_first").alias("arrived")), "ancestors")
+        arrived, moving = arrived.unionByName(newest.filter("arrived")), newest.filter("NOT arrived")
+    return arrived.drop("arrived")
+
+
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Conversations of messages linked by quotes, without the quoted text.
 
@@ -97,20 +121,7 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """
     parsed = storage.staged(parsed_messages(messages), "messages")
     links = storage.staged(link_quotes(parsed), "quotes")
-    # Each round doubles the number of replies that a message looks back.
-    reached = links.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        further = reached.select(F.col("message_id").alias("via"), F.col("ancestor").alias("next"),
-                                 F.col("depth").alias("more"))
-        reached = storage.staged(
-            reached.join(further, F.col("ancestor") == F.col("via"), "left").select(
-                "message_id", F.coalesce("next", "ancestor").alias("ancestor"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("via").isNotNull().alias("moved")), "ancestors")
-        if reached.filter("moved").isEmpty():
-            break
-        reached = reached.drop("moved")
-    placed = links.join(reached, "message_id")
+    placed = links.join(first_messages(links), "message_id")
     return parsed.join(placed, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("ancestor", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"), "body")

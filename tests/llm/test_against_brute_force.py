@@ -14,7 +14,7 @@ import xxhash
 
 from churnlens.llm import (boilerplate, decontamination, language_id, licenses, packing, quality, repeated_text,
                            simhash, token_files)
-from churnlens.llm.quoted_threads import rebuild_conversations
+from churnlens.llm.quoted_threads import first_messages, rebuild_conversations
 from churnlens.session import new_state_dir
 
 ALNUM = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -250,3 +250,9 @@ def test_conversations_are_rebuilt_from_quotes(spark):
         1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (3, 1, 3), 5: (None, 5, 0), 6: (None, 6, 0), 7: (2, 1, 2),
         8: (None, 8, 0)}
     assert got[3]["body"] == "Good\nto hear." and got[6]["body"] == ""
+
+
+def test_first_messages_of_long_and_short_chains(spark):
+    links = [(i, i - 1) for i in range(1, 14)] + [(20, 5), (31, 30)]
+    got = first_messages(spark.createDataFrame(links, "message_id long, parent_id long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0, i) for i in range(1, 14)] + [(20, 0, 6), (31, 30, 1)]
