@@ -69,7 +69,8 @@ class Segments:
 
     def pack(self) -> bytes:
         """Bytes that compress well: documents as steps from one to the next, and numbers byte by byte."""
-        by_doc = self.take(np.argsort(self.doc, kind="stable"))
+        in_order = (self.doc[1:] >= self.doc[:-1]).all()
+        by_doc = self if in_order else self.take(np.argsort(self.doc, kind="stable"))
         numbers = np.stack([np.diff(by_doc.doc, prepend=0), by_doc.start], 1)
         return b"".join([np.int64(len(self)).tobytes(), numbers.view(np.uint8).T.tobytes(),
                          by_doc.anchor.astype(np.uint8).tobytes(),
@@ -116,16 +117,24 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return first, anchor[first], last + MATCH_BYTES, hashes[anchor[first]]
 
 
+def later_copies(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Places, in order, whose content a smaller document has too."""
+    if not len(content):
+        return np.zeros(0, np.int64)
+    order = np.argsort(content)
+    content, doc = content[order], doc[order]
+    groups = np.concatenate([[0], np.flatnonzero(content[1:] != content[:-1]) + 1])
+    least = np.repeat(np.minimum.reduceat(doc, groups), np.diff(np.append(groups, len(order))))
+    return np.sort(order[doc > least])
+
+
 def earlier_strings(segments: Segments) -> tuple[np.ndarray, np.ndarray]:
     """(segment number, place in it) of each 50-byte string that a smaller document among these has too."""
     offsets, strings = segments.offsets(), segments.length - MATCH_BYTES + 1
     place = ranges(offsets[:-1], strings)
     owner = np.repeat(np.arange(len(segments)), strings)
     hashes = PrefixHash(segments.data).of(place, place + MATCH_BYTES)
-    order = np.lexsort((segments.doc[owner], hashes))
-    groups = np.concatenate([[0], np.flatnonzero(np.diff(hashes[order])) + 1])
-    least = np.repeat(segments.doc[owner[order[groups]]], np.diff(np.append(groups, len(order))))
-    repeated = np.sort(order[segments.doc[owner[order]] > least])
+    repeated = later_copies(hashes, segments.doc[owner])
     return owner[repeated], place[repeated] - offsets[owner[repeated]]
 
 
@@ -249,10 +258,7 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
                 doc = rows.column("doc").to_numpy()[row]
                 # Copies within the slice: only the smallest document's go on, the others are known to repeat it.
                 content = PrefixHash(data).of(first, end) ^ (anchor - first).astype(np.uint64)
-                order = np.lexsort((doc, content))
-                groups = np.concatenate([[0], np.flatnonzero(np.diff(content[order])) + 1])
-                least = np.repeat(doc[order[groups]], np.diff(np.append(groups, len(order))))
-                later = np.sort(order[doc[order] > least])
+                later = later_copies(content, doc)
                 if len(later):
                     spans = joined_spans(row[later], first[later], end[later])
                     place = rows.column("salt").to_numpy()[spans[0]] - offsets[spans[0]]
@@ -260,7 +266,7 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(later[0]) % buckets], pa.int32()), pa.array([True]),
                          pa.array([compressor.compress(packed.tobytes())], pa.binary())], ["bucket", "spans", "packed"])
-                keep = np.sort(order[doc[order] == least])
+                keep = np.delete(np.arange(len(doc)), later)
                 bucket = (hashes[keep] >> np.uint64(8)) % np.uint64(buckets)
                 by_bucket = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1).astype(np.uint64))
