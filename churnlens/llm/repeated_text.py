@@ -34,6 +34,8 @@ BUCKET_TEXT_BYTES = 8 << 20
 BATCH_SEGMENTS = 60_000
 # Segment bytes that a task collects before it sends them to their buckets.
 SEND_BYTES = 96 << 20
+# Spans that a task collects before it sends them to their documents.
+SEND_SPANS = 1_000_000
 
 _PLACE_BITS = 24
 # Places in a text lie below this bit; above it, a hash tells texts of one id apart.
@@ -225,20 +227,26 @@ def joined_spans(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
 
 
 _SENT = "bucket int, spans boolean, packed binary"
-_SPANS = "doc long, spans binary"
+_PACKS = "_part int, _packed binary"
 
 
-def _span_rows(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with its spans, as pairs of longs."""
-    cuts = np.concatenate([np.flatnonzero(np.diff(doc, prepend=-1)), [len(doc)]]).astype(np.int64)
-    pairs = np.ascontiguousarray(np.stack([first, end], 1))
-    packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1,
-                                   [None, pa.py_buffer((16 * cuts).astype(np.int32)), pa.py_buffer(pairs)])
-    return pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]]), packed], ["doc", "spans"])
+def _span_packs(found: list, parts: int) -> pa.RecordBatch:
+    """One row for each part of the documents, with all found spans of its documents."""
+    doc, first, end = joined_spans(*(np.concatenate(x) for x in zip(*found)))
+    part = (doc ^ (first >> SALT_SHIFT)) % parts
+    order = np.argsort(part, kind="stable")
+    part, spans = part[order], np.stack([doc, first, end], 1)[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[cuts[:-1]], pa.int32()),
+         pa.array([spans[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["_part", "_packed"])
 
 
 def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
-    """(doc, spans): bytes of each text that a smaller ``doc`` holds too. ``texts`` has doc, salt and text."""
+    """(_part, _packed): bytes of the texts that a smaller ``doc`` holds too, packed for each part of the texts.
+
+    ``texts`` has doc, salt and text. There are as many parts as buckets.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor, waiting, size = zstandard.ZstdCompressor(level=5), [[] for _ in range(buckets)], 0
@@ -286,25 +294,29 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
             yield sent()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, bucket, levels, held = zstandard.ZstdDecompressor(), -1, LevelledIndex(), []
+        reader, bucket, levels, held, found = zstandard.ZstdDecompressor(), -1, LevelledIndex(), [], []
         for batch in batches:
             for b, spans, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 data = reader.decompress(packed)
                 if spans:
-                    yield _span_rows(*joined_spans(*np.frombuffer(data, np.int64).reshape(3, -1)))
-                    continue
-                if b != bucket or sum(map(len, held)) >= BATCH_SEGMENTS:
-                    if held:
-                        yield _span_rows(*levels.add(Segments.join(held)))
-                    held = []
-                if b != bucket:
-                    bucket, levels = b, LevelledIndex()
-                held.append(Segments.unpack(data))
+                    found.append(np.frombuffer(data, np.int64).reshape(3, -1))
+                else:
+                    if held and (b != bucket or sum(map(len, held)) >= BATCH_SEGMENTS):
+                        found.append(levels.add(Segments.join(held)))
+                        held = []
+                    if b != bucket:
+                        bucket, levels = b, LevelledIndex()
+                    held.append(Segments.unpack(data))
+                if sum(len(x[0]) for x in found) >= SEND_SPANS:
+                    yield _span_packs(found, buckets)
+                    found = []
         if held:
-            yield _span_rows(*levels.add(Segments.join(held)))
+            found.append(levels.add(Segments.join(held)))
+        if found:
+            yield _span_packs(found, buckets)
 
     return (texts.mapInArrow(send, _SENT).repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(index, _SPANS))
+            .mapInArrow(index, _PACKS))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -315,44 +327,67 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     judged on the given texts, overlap freely and never cross texts. A NULL text
     has no bytes. Rows without an id count as later than all others, and rows
     that share an id do not remove from each other. The added columns replace any
-    of the same name; others are kept.
+    of the same name; others are kept, except any named ``_doc``, ``_salt``,
+    ``_part`` or ``_packed``, which are used on the way.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID)))
     # Texts that share an id keep their places apart.
     salt = F.shiftleft(F.pmod(F.xxhash64(text), F.lit(1 << 16)), SALT_SHIFT)
-    keyed = docs.drop("kept", "n_bytes", "n_removed", "removed").withColumns({"_doc": order, "_salt": salt})
+    keyed = docs.drop("kept", "n_bytes", "n_removed", "removed", "_part", "_packed").withColumns({"_doc": order, "_salt": salt})
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_TEXT_BYTES))
-    spans = (repeated_spans(keyed.select(F.col("_doc").alias("doc"), F.col("_salt").alias("salt"), text.alias("text")),
-                            buckets)
-             .groupBy("doc").agg(F.collect_list("spans").alias("_spans")))
-    joined = keyed.join(spans, keyed["_doc"] == spans["doc"], "left").drop(spans["doc"])
-    plain = [f for f in joined.schema if f.name not in ("_doc", "_salt", "_spans")]
+    packs = repeated_spans(keyed.select(F.col("_doc").alias("doc"), F.col("_salt").alias("salt"), text.alias("text")),
+                           buckets)
+    # Texts and what was found in them meet in one part; the packs come first there.
+    part = F.pmod(F.col("_doc").bitwiseXOR(F.shiftright("_salt", SALT_SHIFT)), F.lit(buckets)).cast("int")
+    both = (keyed.withColumns({"_part": part, "_packed": F.lit(None).cast("binary")})
+            .unionByName(packs, allowMissingColumns=True)
+            .repartition(buckets, "_part").sortWithinPartitions("_part", F.col("_packed").isNull()))
+    plain = [f for f in keyed.schema if f.name not in ("_doc", "_salt")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in plain),
                         "kept binary, n_bytes long, n_removed long, removed array<struct<first:long,end:long>>"])
 
+    def without(batch: pa.RecordBatch, spans: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        docs_found, firsts, ends = spans
+        for rows, data, offsets in text_slices(batch, limit=8 << 20):
+            ids = rows.column("_doc").to_numpy()
+            own_spans = np.searchsorted(docs_found, ids, "left"), np.searchsorted(docs_found, ids, "right")
+            kept, counts, removed = [], np.diff(offsets), []
+            for i, (salt, low, high) in enumerate(zip(rows.column("_salt").to_pylist(), *own_spans)):
+                own = data[offsets[i]:offsets[i + 1]]
+                first, end = firsts[low:high] - salt, ends[low:high] - salt
+                inside = (first >= 0) & (first < len(own))
+                first, end = first[inside].tolist(), end[inside].tolist()
+                removed.append([{"first": a, "end": b} for a, b in zip(first, end)])
+                edges = [0, *(x for pair in zip(first, end) for x in pair), len(own)]
+                kept.append(b"".join(own[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+            names = [f.name for f in plain]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(counts),
+                 pa.array(counts - np.array([len(k) for k in kept], np.int64)),
+                 pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
+                [*names, "kept", "n_bytes", "n_removed", "removed"])
+
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros((3, 0), np.int64)
+        current, found = -1, [none]
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, limit=8 << 20):
-                kept, counts, removed = [], np.diff(offsets), []
-                for i, (salt, found) in enumerate(zip(rows.column("_salt").to_pylist(),
-                                                      rows.column("_spans").to_pylist())):
-                    own = data[offsets[i]:offsets[i + 1]]
-                    pairs = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2) - salt
-                    pairs = pairs[(pairs[:, 0] >= 0) & (pairs[:, 0] < len(own))]
-                    _, first, end = joined_spans(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
-                    removed.append([{"first": a, "end": b} for a, b in zip(first.tolist(), end.tolist())])
-                    edges = [0, *(x for pair in zip(first.tolist(), end.tolist()) for x in pair), len(own)]
-                    kept.append(b"".join(own[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
-                names = [f.name for f in plain]
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(counts),
-                     pa.array(counts - np.array([len(k) for k in kept], np.int64)),
-                     pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
-                    [*names, "kept", "n_bytes", "n_removed", "removed"])
-
-    return joined.mapInArrow(strip, schema)
+            parts = batch.column("_part").to_numpy()
+            is_text = batch.column("_packed").is_null().to_numpy(zero_copy_only=False)
+            runs = np.flatnonzero(np.diff(2 * parts.astype(np.int64) + is_text, prepend=-1, append=-1))
+            for a, b in zip(runs, runs[1:]):
+                if parts[a] != current:
+                    current, found = parts[a], [none]
+                rows = batch.slice(a, b - a)
+                if is_text[a]:
+                    found = [joined_spans(*(np.concatenate(x) for x in zip(*found)))]
+                    yield from without(rows, found[0])
+                else:
+                    found += [np.frombuffer(x, np.int64).reshape(-1, 3).T
+                              for x in rows.column("_packed").to_pylist()]
+
+    return both.mapInArrow(strip, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
