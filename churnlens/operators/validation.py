@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnlens.functions.dates import utc_date
@@ -97,47 +99,43 @@ def check_rate_ranges(views: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _passed(measures: DataFrame, **checks: Column) -> DataFrame:
+    """One row for each check on a one-row table of measures; a NULL measure fails."""
+    return measures.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.coalesce(ok, F.lit(False)).alias("passed"))
+        for name, ok in checks.items()])))
+
+
 def validation_report(customers_raw: DataFrame, usage_raw: DataFrame, rate_ranges: DataFrame,
                       run_date: dt.date | str, null_tolerance: float = 0.0,
                       unmatched_tolerance: float = 0.0) -> DataFrame:
     """PASS or FAIL per check and overall, stamped with ``run_date``.
 
     A NULL measure fails its check. The report never raises: it describes the
-    data, it does not gate the refresh.
+    data, it does not gate the refresh. Each measure is computed once, and the
+    overall row is rolled up from the others.
     """
-    rows = check_row_counts(customers_raw, usage_raw)
-    nc = check_nulls_customers(customers_raw)
-    nu = check_nulls_usage(usage_raw)
-    ji = check_join_integrity(customers_raw, usage_raw)
-    cs = check_channel_share(customers_raw)
-
-    def one(df: DataFrame, expr: Column) -> Column:
-        return df.select(expr).scalar()
-
-    tol_c, tol_u = F.lit(float(null_tolerance)), F.lit(float(unmatched_tolerance))
-    checks = [
-        ("row_counts", one(rows, (F.col("customers_raw_rows") > 0) & (F.col("usage_raw_rows") > 0))),
-        ("null_key_customers", one(nc, F.col("null_customerid") == 0)),
-        ("null_key_usage", one(nu, F.col("null_customerid") == 0)),
-        ("null_fields_customers", one(nc, (_rate(F.col("null_signup_date"), F.col("total_rows")) <= tol_c)
-                                      & (_rate(F.col("null_channel"), F.col("total_rows")) <= tol_c))),
-        ("null_fields_usage", one(nu, (_rate(F.col("null_action_type_id"), F.col("total_rows")) <= tol_c)
-                                  & (_rate(F.col("null_total_usage"), F.col("total_rows")) <= tol_c))),
-        ("join_integrity", one(ji, F.col("unmatched_usage_key_rate") <= tol_u)),
-        ("channel_share", one(cs, F.col("abs_delta_from_1") < F.lit(0.001))),
-        ("rate_ranges", one(rate_ranges, F.sum("out_of_range_rates") == 0)),
-    ]
-    passed = [F.coalesce(c, F.lit(False)) for _, c in checks]
-    overall = passed[0]
-    for p in passed[1:]:
-        overall = overall & p
-    entries = [(name, p) for (name, _), p in zip(checks, passed)] + [("overall", overall)]
-    day = F.lit(run_date).cast("date")
-    structs = F.array(*[F.struct(F.lit(name).alias("check"),
-                                 F.when(p, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
-                                 day.alias("run_date")) for name, p in entries])
-    spark = customers_raw.sparkSession
-    return spark.range(1).select(F.inline(structs))
+
+    def complete(*nulls: str) -> Column:
+        return reduce(Column.__and__, [_rate(F.col(n), F.col("total_rows")) <= F.lit(float(null_tolerance))
+                                       for n in nulls])
+
+    checks = reduce(DataFrame.unionAll, [
+        _passed(check_row_counts(customers_raw, usage_raw),
+                row_counts=(F.col("customers_raw_rows") > 0) & (F.col("usage_raw_rows") > 0)),
+        _passed(check_nulls_customers(customers_raw), null_key_customers=F.col("null_customerid") == 0,
+                null_fields_customers=complete("null_signup_date", "null_channel")),
+        _passed(check_nulls_usage(usage_raw), null_key_usage=F.col("null_customerid") == 0,
+                null_fields_usage=complete("null_action_type_id", "null_total_usage")),
+        _passed(check_join_integrity(customers_raw, usage_raw),
+                join_integrity=F.col("unmatched_usage_key_rate") <= F.lit(float(unmatched_tolerance))),
+        _passed(check_channel_share(customers_raw), channel_share=F.col("abs_delta_from_1") < F.lit(0.001)),
+        _passed(rate_ranges.agg(F.sum("out_of_range_rates").alias("bad")), rate_ranges=F.col("bad") == 0),
+    ])
+    return (checks.rollup("check").agg(F.every("passed").alias("passed"))
+            .select(F.coalesce("check", F.lit("overall")).alias("check"),
+                    F.when(F.col("passed"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+                    F.lit(run_date).cast("date").alias("run_date")))
 
 
 def validation_history(log: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ They are catalog views (``CREATE OR REPLACE VIEW``) over the raw tables of a
 database, so any SQL or BI client of the catalog can read them by name, and
 they follow the raw tables at read time. Their definitions mirror the
 DataFrame operators in ``churnlens.operators`` (the tests check that both
-return the same rows); the exact 75th percentile here is Spark's built-in
-``percentile_disc``.
+return the same rows).
 """
 
 from __future__ import annotations
@@ -21,6 +20,11 @@ def _rate(num: str, den: str) -> str:
     return f"try_divide(CAST({num} AS DOUBLE), CAST({den} AS DOUBLE))"
 
 
+# Shares at which the power-user view cuts the distinct usage sums into ranges
+# of about equal size. They spread the work and do not affect the result.
+RANGE_SHARES = ", ".join(f"{i / 200}" for i in range(1, 200))
+
+
 def view_definitions(db: str) -> dict[str, str]:
     """View name to its SELECT, in publishing order (cleaning views first)."""
     dim, fct = f"{db}.dim_customers_clean", f"{db}.fct_usage_clean"
@@ -89,11 +93,20 @@ FROM adopted""",
 WITH k AS ({k}),
 s AS (SELECT customerid, sum(total_usage) AS s FROM {fct} WHERE customerid IS NOT NULL GROUP BY customerid),
 sums AS (SELECT k.k * s.s AS usage_sum FROM k JOIN s ON k.customerid = s.customerid),
-t AS (SELECT CAST(percentile_disc(0.75) WITHIN GROUP (ORDER BY usage_sum) AS BIGINT) AS p75 FROM sums),
-agg AS (SELECT count(*) AS active, count_if(usage_sum >= (SELECT p75 FROM t)) AS power FROM sums)
-SELECT (SELECT p75 FROM t) AS p75_usage, power AS power_users, active AS active_usage_customers,
+counted AS (SELECT usage_sum, count(*) AS n FROM sums GROUP BY usage_sum),
+cuts AS (SELECT percentile_approx(usage_sum, array({RANGE_SHARES}), 2000) AS marks FROM counted),
+marked AS (SELECT usage_sum, n, (SELECT marks FROM cuts) AS marks FROM counted WHERE usage_sum IS NOT NULL),
+ranged AS (SELECT usage_sum, n, size(filter(marks, m -> m < usage_sum)) AS part FROM marked),
+earlier AS (SELECT part, sum(sum(n)) OVER (ORDER BY part) - sum(n) AS before, sum(sum(n)) OVER () AS total
+            FROM ranged GROUP BY part),
+running AS (SELECT usage_sum, n, total, before + sum(n) OVER (PARTITION BY part ORDER BY usage_sum) AS upto
+            FROM ranged JOIN earlier USING (part)),
+top AS (SELECT CAST(min(usage_sum) AS BIGINT) AS p75, coalesce(sum(n), 0) AS power,
+               (SELECT sum(n) FROM counted) AS active
+        FROM running WHERE upto * 4 >= total * 3)
+SELECT p75 AS p75_usage, power AS power_users, active AS active_usage_customers,
        {_rate('power', 'active')} AS power_user_rate
-FROM agg WHERE active > 0""",
+FROM top WHERE active > 0""",
         "kpi_north_star_subscriber_detail": f"""
 WITH sums AS (
   SELECT customerid, sum(CASE WHEN action_type_id = 1 THEN total_usage END) AS s1,

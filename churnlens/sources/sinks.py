@@ -21,50 +21,22 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}{where}")
 
 
-def replace_table(df: DataFrame, database: str, name: str, bucket_key: str | None = None,
-                  buckets: int | None = None) -> None:
+def replace_table(df: DataFrame, database: str, name: str) -> None:
     """Overwrite ``database.name`` in full with ``df`` (columns and types kept).
 
-    With ``bucket_key`` the table is hash-bucketed and sorted on that column,
-    one file per bucket, so later joins and aggregations on the key read
-    co-located buckets instead of shuffling.
+    Rows are dealt evenly, so the number of files follows the data volume
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` for each).
     """
-    writer = df
-    if bucket_key and buckets:
-        writer = df.repartition(buckets, bucket_key)
-    w = writer.write.mode("overwrite").format("parquet")
-    if bucket_key and buckets:
-        w = w.bucketBy(buckets, bucket_key).sortBy(bucket_key)
-    w.saveAsTable(f"{_checked(database)}.{_checked(name)}")
-
-
-def bucketing_is_safe(df: DataFrame, key: str, buckets: int, slack: float = 2.0) -> bool:
-    """Whether no single key value (NULL included) would hold more than
-    ``slack`` times an even bucket's share of the rows; one aggregation."""
-    row = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.max("n").alias("top"), F.sum("n").alias("total")).first())
-    if not row["total"]:
-        return True
-    return row["top"] * buckets <= slack * row["total"]
+    df.hint("rebalance").write.mode("overwrite").format("parquet").saveAsTable(f"{_checked(database)}.{_checked(name)}")
 
 
 def replace_raw_tables(spark: SparkSession, customers: DataFrame, usage: DataFrame, database: str,
-                       location: str | None = None, buckets: int | None = None) -> DataFrame:
+                       location: str | None = None) -> DataFrame:
     """Write both raw tables and return one row per table: name, rows and
-    columns, read back from what was written.
-
-    When no customer id (NULL included) dominates either table, both are
-    bucketed on it with the same bucket count (by default the session's
-    shuffle partition count), so the cleaning and KPI views join and group
-    them by customer without a shuffle. A dominant key would make its bucket
-    one oversized task, so then plain tables are written and the views
-    shuffle, where map-side combining and adaptive skew handling spread it.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns, read back from what was written."""
     ensure_database(spark, database, location)
-    bucketed = n > 1 and bucketing_is_safe(customers, "customerid", n) and bucketing_is_safe(usage, "CUSTOMERID", n)
-    replace_table(customers, database, "customers_raw", "customerid" if bucketed else None, n)
-    replace_table(usage, database, "usage_raw", "CUSTOMERID" if bucketed else None, n)
+    replace_table(customers, database, "customers_raw")
+    replace_table(usage, database, "usage_raw")
     parts = []
     for name in ("customers_raw", "usage_raw"):
         written = spark.table(f"{database}.{name}")

@@ -45,8 +45,7 @@ def test_views_follow_the_raw_tables(spark, published):
     sinks.replace_table(ur.limit(0), "views_test", "usage_raw")
     assert spark.table("views_test.fct_usage_clean").count() == 0
     assert spark.table("views_test.kpi_power_users").count() == 0
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sinks.replace_table(ur, "views_test", "usage_raw", "CUSTOMERID", buckets)
+    sinks.replace_table(ur, "views_test", "usage_raw")
     assert spark.table("views_test.fct_usage_clean").count() == ur.count()
 
 
@@ -108,10 +107,25 @@ def test_detail_scan_is_pruned_and_filtered(spark, data_root):
     assert "In(action_type_id, [1,3])" in plan
 
 
-def test_bucketed_raw_tables_remove_view_shuffles(spark, published):
-    for view in ("kpi_north_star_subscriber_detail", "kpi_engagement_summary", "kpi_churn"):
-        plan = spark.table(f"views_test.{view}")._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange hashpartitioning" not in plan, view
+def test_power_user_view_is_exact_for_large_sums(spark, scratch):
+    import datetime as dt
+    from churnlens.sources.tables import CUSTOMERS_SCHEMA, USAGE_SCHEMA
+    d, big = dt.date(2024, 1, 1), 2 ** 53
+    # Made-up rows: neighbouring sums that a double cannot tell apart, and one customer without a count.
+    cr = spark.createDataFrame([(i, d, "A", d, None) for i in range(9)], CUSTOMERS_SCHEMA)
+    ur = spark.createDataFrame([(i, 1, big + i) for i in range(8)] + [(8, 1, None)], USAGE_SCHEMA)
+    jobs.publish_kpi_views(spark, cr, ur, "large_sums_test", scratch)
+    assert [tuple(r) for r in spark.table("large_sums_test.kpi_power_users").collect()] == [(big + 5, 3, 9, 3 / 9)]
+
+
+def test_validation_report_computes_each_measure_once(spark, data_root):
+    from churnlens.operators import validation
+    folder = f"{data_root}/sf0.001"
+    cr, ur = tables.customers_raw(spark, folder), tables.usage_raw(spark, folder)
+    no_views = spark.createDataFrame([(0,)], "out_of_range_rates long")
+    report = validation.validation_report(cr, ur, no_views, "2024-01-01")
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") + plan.count("Relation spark") <= 9
 
 
 def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, scratch):
@@ -132,14 +146,13 @@ def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, s
     assert written == loaded
 
 
-def test_a_dominant_key_is_not_bucketed(spark, scratch):
+def test_a_dominant_key_is_spread_over_files(spark, scratch):
     from churnlens.sources.tables import CUSTOMERS_SCHEMA, USAGE_SCHEMA
     import datetime as dt
     d = dt.date(2024, 1, 1)
     # Made-up rows: one customer id holds 60 of the 100 usage rows.
     cr = spark.createDataFrame([(i, d, "A", d, None) for i in range(40)], CUSTOMERS_SCHEMA)
     ur = spark.createDataFrame([(0, 1, 5)] * 60 + [(i, 1, 5) for i in range(1, 41)], USAGE_SCHEMA)
-    assert not sinks.bucketing_is_safe(ur, "CUSTOMERID", 4)
-    sinks.replace_raw_tables(spark, cr, ur, "skew_test", scratch, buckets=4)
+    sinks.replace_raw_tables(spark, cr, ur, "skew_test", scratch)
     info = spark.sql("DESCRIBE TABLE EXTENDED skew_test.usage_raw").collect()
     assert not any(r.col_name == "Num Buckets" for r in info)
