@@ -125,7 +125,7 @@ def test_validation_report_computes_each_measure_once(spark, data_root):
     no_views = spark.createDataFrame([(0,)], "out_of_range_rates long")
     report = validation.validation_report(cr, ur, no_views, "2024-01-01")
     plan = report._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") + plan.count("Relation spark") <= 9
+    assert plan.count("Relation [") == 8
 
 
 def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, scratch):
