@@ -2,7 +2,10 @@
 
 A document's shares of character classes and of common words are compared with
 the averages of all documents in its language, by Jensen-Shannon distance
-(0: equal, 1: nothing in common). Everything runs as Spark SQL expressions.
+(0: equal, 1: nothing in common). Words outside the common ones fill most of any
+text and would hide all differences, so the common words are compared among
+themselves, and their part of the text apart from that. Everything runs as Spark
+SQL expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +23,12 @@ REPEAT_WINDOW = 8
 # Shorter documents hold too few words for a fair comparison of shares.
 MIN_COMPARED_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.35
-MAX_WORD_DISTANCE = 0.6
+MAX_WORD_DISTANCE = 0.4
+# So many words of the language's usual mix are added to a text's own common words before
+# they are compared: a handful of words differs from the average by chance.
+USUAL_WORDS_ADDED = 5
+# A text needs this part of the share that common words usually have in its language.
+MIN_COMMON_PART = 0.25
 
 # Frequent words of the languages told apart here.
 COMMON_WORDS = (
@@ -111,6 +119,17 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)))
 
 
+def common_word_distance(shares: Column, usual: Column, n_words: Column) -> Column:
+    """Distance between the mixes of common words of a text and its language; NULL if the language uses none."""
+    common = lambda x: F.slice(x, 1, len(COMMON_WORDS))
+
+    def from_usual(mix: Column) -> Column:
+        own = F.zip_with(common(shares), mix, lambda x, u: x * n_words + USUAL_WORDS_ADDED * u)
+        return jensen_shannon(_shares(own), mix)
+
+    return F.when(F.exists(common(usual), lambda x: x > 0), _bound(_shares(common(usual)), from_usual))
+
+
 def language_references(statistics: DataFrame) -> DataFrame:
     """Average shares over all documents of each language that are long enough to compare."""
     long_enough = statistics.filter(F.col("n_words") >= MIN_COMPARED_WORDS)
@@ -126,18 +145,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     both distances and ``kept``. A NULL or empty text has no words and fails.
     Documents without a language are compared with each other. A distance is NULL
     for a document below the minimum length, which the repetition rules alone judge.
+    Where a language uses none of the common words, only characters are compared.
     """
     statistics = storage.staged(text_statistics(docs), "text-statistics")
     usual = storage.staged(language_references(statistics), "usual-text")
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    far = ((F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE))
+    others = F.lit(len(COMMON_WORDS))
+    few_common = compared & (1 - F.get("word_shares", others)
+                             < MIN_COMMON_PART * (1 - F.get("usual_word_shares", others)))
+    far = ((F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+           | few_common)
     return (statistics.join(usual, statistics["lang"].eqNullSafe(usual["usual_lang"]), "left")
             .withColumn("character_distance", F.when(compared, jensen_shannon(
                 F.col("character_shares"), F.col("usual_character_shares"))))
-            .withColumn("word_distance", F.when(compared, jensen_shannon(
-                F.col("word_shares"), F.col("usual_word_shares"))))
+            .withColumn("word_distance", F.when(compared, common_word_distance(
+                F.col("word_shares"), F.col("usual_word_shares"), F.col("n_words"))))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ~F.coalesce(far, F.lit(False)))
             .drop("usual_lang", "usual_character_shares", "usual_word_shares", "character_shares", "word_shares"))

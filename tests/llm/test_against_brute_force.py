@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -180,6 +181,22 @@ def test_quality_counts(docs, rows, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_texts_unlike_their_language_are_rejected(spark):
+    # Made-up texts: some common words of a language among words that it does not have.
+    rng, common = random.Random(4), {"en": quality.COMMON_WORDS[:8], "de": quality.COMMON_WORDS[16:24]}
+
+    def text(words, n=120):
+        return " ".join(rng.choice(words) if words and rng.random() < 0.3 else
+                        "".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    rows = [(i, text(common[lang], 60 + i), lang) for i, lang in enumerate(["en", "de"] * 40)]
+    rows += [(100, text(common["de"]), "en"), (101, text(common["en"]), "de"), (102, text(()), "en"),
+             (103, text(()), "ru"), (104, text(()), "ru")]
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert {i for i, r in got.items() if not r["kept"]} == {100, 101, 102}
+    assert got[103]["word_distance"] is None
+
+
 def test_packing_covers_every_token_once(docs, rows, empty):
     name = "word_bpe_49k.json"
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
