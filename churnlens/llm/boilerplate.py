@@ -9,8 +9,8 @@ from churnlens.llm import storage
 
 # A line is boilerplate when more than this share of its site's pages have it ...
 MAX_SHARE = 0.1
-# ... and at least so many pages: on a tiny site two copies say nothing.
-MIN_PAGES = 10
+# ... and at least so many pages: two copies may be chance.
+MIN_PAGES = 3
 
 
 def _lines(text):

@@ -237,10 +237,12 @@ def test_token_files_round_trip(spark, docs, rows, empty):
 
 def test_boilerplate_lines(spark, empty):
     pages = [(i, f"Menu \ntext {i}\n\nfooter {i % 40}", "busy") for i in range(200)]
-    pages += [(300 + i, "Menu\nsmall", None) for i in range(5)] + [(400, None, "busy"), (401, "Menu", "busy")]
+    pages += [(300 + i, f"Menu\nsmall {i // 2}", None) for i in range(5)] + [(400, None, "busy"), (401, "Menu", "busy")]
+    pages += [(500 + i, "Menu\nsmall", "two pages") for i in range(2)]
     got = by_id(boilerplate.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")))
     assert got[7]["text"] == "text 7\n\nfooter 7" and got[7]["n_lines_dropped"] == 1
-    assert got[300]["text"] == "Menu\nsmall"
+    # The share decides on small sites as well, but two copies are too few.
+    assert got[300]["text"] == "small 0" and got[500]["text"] == "Menu\nsmall"
     assert got[400]["text"] is None and got[401]["text"] == ""
     assert boilerplate.drop_boilerplate(empty).count() == 0
 
