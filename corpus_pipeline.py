@@ -33,9 +33,15 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest id, or any where none has an id."""
+    # Ids may be missing or repeated, so rows get keys of their own; written down, they stay the same.
+    keyed = storage.staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (keyed.select("_row", "doc_id").join(groups, "_row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

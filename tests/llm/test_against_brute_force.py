@@ -13,6 +13,7 @@ import pyarrow.fs
 import pytest
 import xxhash
 
+import corpus_pipeline
 from churnlens.llm import (boilerplate, decontamination, language_id, licenses, packing, quality, repeated_text,
                            simhash, token_files)
 from churnlens.llm.quoted_threads import first_messages, rebuild_conversations
@@ -96,6 +97,15 @@ def test_near_duplicates(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (9, c), (None, c), (3, d), (2, d)]
+    got = corpus_pipeline.keep_one_of_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, b), (7, c), (2, d)], key=str)
+
+
 def test_fingerprint_links_in_dense_and_cut_buckets(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_PART", 40)
     rng = np.random.default_rng(3)
