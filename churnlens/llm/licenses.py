@@ -4,7 +4,9 @@ A text block (a line) matches a notice when it contains at least ``containment``
 of the notice's distinct words. Words are ordered by how rare they are in all
 documents. To reach the needed overlap, a block must share one of a notice's
 rarest words (prefix filter), have enough known words (length filter), and have
-enough of them left behind the first shared one (positional filter).
+enough of them left behind the first shared one (positional filter). Where two
+notices are so alike that one contains enough of the other, a block must also hold
+a word that sets the notice apart.
 """
 
 from __future__ import annotations
@@ -90,6 +92,10 @@ class NoticeIndex:
             self.needed.append(need)
             for i, r in enumerate(ranks[:len(ranks) - need + 1]):
                 self.by_prefix.setdefault(r, []).append((k, len(ranks) - i))
+        # What a notice has and a look-alike lacks; a notice wholly inside another has no such words.
+        self.apart = [[own - other for j, other in enumerate(self.sets)
+                       if j != k and own - other and len(own & other) >= self.needed[k]]
+                      for k, own in enumerate(self.sets)]
         self.prefix_words = np.zeros(len(order) + 1, bool)
         self.prefix_words[list(self.by_prefix)] = True
 
@@ -104,9 +110,9 @@ class NoticeIndex:
                 # r is the first shared word: no more than what follows it on both sides can be shared.
                 if min(left, len(block) - j) < self.needed[k]:
                     continue
-                shared = sum(x in self.sets[k] for x in block[j:])
-                if shared >= self.needed[k]:
-                    yield self.labels[k], shared / len(self.sets[k])
+                shared = self.sets[k].intersection(block[j:])
+                if len(shared) >= self.needed[k] and all(shared & words for words in self.apart[k]):
+                    yield self.labels[k], len(shared) / len(self.sets[k])
 
 
 def license_statements(docs: DataFrame, notices=NOTICES, phrases=PHRASES,

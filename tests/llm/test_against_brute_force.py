@@ -174,6 +174,13 @@ def test_license_statements(docs, rows, empty):
     assert licenses.license_statements(empty).count() == 0
 
 
+def test_licenses_that_differ_in_one_word(spark):
+    texts = ["Licensed under CC BY-NC 4.0", "Text.\nlicensed under cc by-sa 4.0.", "Licensed under CC BY 4.0",
+             "Licensed under CC BY-NC-SA 4.0"]
+    got = by_id(licenses.license_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [sorted(got[i]["notices"]) for i in range(4)] == [["cc-by-nc"], ["cc-by-sa"], [], ["cc-by-nc", "cc-by-sa"]]
+
+
 def test_quality_counts(docs, rows, empty):
     got = by_id(quality.judge_quality(docs))
     for doc, text, *_ in rows:
