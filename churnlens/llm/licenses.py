@@ -1,7 +1,8 @@
 """Find license statements in documents: named licenses, and near-complete standard notices.
 
-A text block (a line) matches a notice when it contains at least ``containment``
-of the notice's distinct words. Words are ordered by how rare they are in all
+A text block matches a notice when it contains at least ``containment`` of the
+notice's distinct words. Blocks are lines and, as notices are often wrapped, runs of
+words over line ends, as long as the notice with its share of other words. Words are ordered by how rare they are in all
 documents. To reach the needed overlap, a block must share one of a notice's
 rarest words (prefix filter), have enough known words (length filter), and have
 enough of them left behind the first shared one (positional filter). Where two
@@ -78,6 +79,7 @@ class NoticeIndex:
 
     def __init__(self, notices, frequencies: dict[int, int], containment: float):
         distinct = [(label, np.unique(_words(text))) for label, text in notices]
+        self.run_words = [ceil(len(_words(text)) / containment) for _, text in notices]
         self.vocabulary = np.unique(np.concatenate([w for _, w in distinct]))
         order = sorted(range(len(self.vocabulary)), key=lambda i: (frequencies.get(int(self.vocabulary[i]), 0), i))
         self.rank = np.empty(len(order) + 1, np.int64)
@@ -98,6 +100,12 @@ class NoticeIndex:
                       for k, own in enumerate(self.sets)]
         self.prefix_words = np.zeros(len(order) + 1, bool)
         self.prefix_words[list(self.by_prefix)] = True
+        self.own_words = np.zeros((len(distinct), len(order)), bool)
+        self.own_prefix = np.zeros((len(distinct), len(order)), bool)
+        for k, own in enumerate(self.sets):
+            self.own_words[k, list(own)] = True
+        for r, entries in self.by_prefix.items():
+            self.own_prefix[[k for k, _ in entries], r] = True
 
     def matches(self, block: list[int]) -> Iterator[tuple[str, float]]:
         """Notices contained in a block, given as sorted distinct ranks, with their containment."""
@@ -110,9 +118,36 @@ class NoticeIndex:
                 # r is the first shared word: no more than what follows it on both sides can be shared.
                 if min(left, len(block) - j) < self.needed[k]:
                     continue
-                shared = self.sets[k].intersection(block[j:])
-                if len(shared) >= self.needed[k] and all(shared & words for words in self.apart[k]):
-                    yield self.labels[k], len(shared) / len(self.sets[k])
+                share = self.share(k, self.sets[k].intersection(block[j:]))
+                if share:
+                    yield self.labels[k], share
+
+    def share(self, k: int, shared: set[int]) -> float:
+        """Containment of notice ``k`` in a block that shares these ranks with it; 0 if it does not match."""
+        enough = len(shared) >= self.needed[k] and all(shared & words for words in self.apart[k])
+        return len(shared) / len(self.sets[k]) if enough else 0.0
+
+    def matches_over_lines(self, place: np.ndarray, rank: np.ndarray, line: np.ndarray,
+                           text_end: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """Notices in runs of words over line ends, as (place of the run's first word, label, containment).
+
+        Takes place, rank, line and end of text of every known word. A run holds
+        nothing but one notice's words here, so their number is the length and
+        positional filter in one.
+        """
+        for k, label in enumerate(self.labels):
+            if not self.own_prefix[k][rank].any():
+                continue
+            own = np.flatnonzero(self.own_words[k][rank])
+            at, ranks = place[own], rank[own]
+            last = np.searchsorted(at, np.minimum(at + self.run_words[k], text_end[own]))
+            rare = np.concatenate([[0], np.cumsum(self.own_prefix[k][ranks])])
+            hopeful = ((last - np.arange(len(at)) >= self.needed[k]) & (rare[last] > rare[:-1])
+                       & (line[own][last - 1] > line[own]))
+            for i in np.flatnonzero(hopeful).tolist():
+                share = self.share(k, set(ranks[i:last[i]].tolist()))
+                if share:
+                    yield int(at[i]), label, share
 
 
 def license_statements(docs: DataFrame, notices=NOTICES, phrases=PHRASES,
@@ -165,6 +200,10 @@ def _scan(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, index: No
     # Lines are numbered through the slice; a text's start begins a line as well.
     breaks = np.union1d(np.flatnonzero(data == 0x0A), offsets[:-1])
     line = np.searchsorted(breaks, starts[known], "right")
+    text_of = np.searchsorted(first, known, "right") - 1
+    for at, label, share in index.matches_over_lines(known, rank[known], line, first[text_of + 1]):
+        d = int(np.searchsorted(first, at, "right")) - 1
+        notices[d][label] = max(share, notices[d].get(label, 0.0))
     pairs = np.unique(line * len(index.rank) + rank[known])
     line, rank = pairs // len(index.rank), pairs % len(index.rank)
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(line)) + 1, [len(line)]]) if len(line) else np.zeros(1, np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -181,6 +182,22 @@ def test_licenses_that_differ_in_one_word(spark):
     assert [sorted(got[i]["notices"]) for i in range(4)] == [["cc-by-nc"], ["cc-by-sa"], [], ["cc-by-nc", "cc-by-sa"]]
 
 
+def test_wrapped_notices(spark):
+    # Made-up source files with notices in comments of short lines.
+    def wrapped(notice, width):
+        return "int x;\n" + "\n".join(" * " + x for x in textwrap.wrap(notice, width)) + "\n */\nint main() {}"
+
+    notices = [(label, text) for label, text in licenses.NOTICES if label in ("mit", "gpl", "bsd", "cc-by")]
+    rows = [(i, wrapped(text, width)) for i, (text, width) in enumerate(
+        (text, width) for _, text in notices for width in (30, 72))]
+    words = notices[2][1].split()
+    # The words of a notice far apart, or cut between two texts, are none.
+    rows += [(20, "\n".join(f"{w} " + "other " * 9 for w in words)), (21, " ".join(words[:10])), (22, " ".join(words[10:]))]
+    got = by_id(licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)))
+    assert [dict(got[i]["notices"]) for i in range(8)] == [{label: 1.0} for label, _ in notices for _ in range(2)]
+    assert not any(got[i]["notices"] for i in (20, 21, 22))
+
+
 def test_quality_counts(docs, rows, empty):
     got = by_id(quality.judge_quality(docs))
     for doc, text, *_ in rows:
