@@ -1,7 +1,9 @@
 """Rebuild conversations from messages that quote each other, and drop the quotes.
 
 Quoted passages are hashed without regard to case and spacing and joined to the
-messages that first said them, which gives each message its parent.
+messages that first said them, which gives each message its parent. Whole messages
+are looked up first; where the nearest quote is none, its paragraphs, lines and
+sentences are, the longest first.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from pyspark.sql import functions as F
 from churnlens.llm import storage
 
 _QUOTE = re.compile(r"(?:> ?)+")
-_PARSED = "message_id long, body string, own_keys array<long>, quoted_keys array<long>"
+_PARAGRAPH_END = re.compile(r"\n\s*\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+_KEYS = ("own_keys", "own_parts", "quoted_keys", "quoted_levels", "quoted_parts", "part_levels")
+_PARSED = "message_id long, body string, " + ", ".join(f"{k} array<long>" for k in _KEYS)
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -39,11 +44,19 @@ def _key(*passages: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def parse_message(text: str | None) -> tuple[str, list[int], list[int]]:
-    """The text without quotes, keys under which others may quote it, and keys of what it quotes.
+def part_keys(text: str) -> list[int]:
+    """Keys of a text and of its paragraphs, lines and sentences, the longest first."""
+    paragraphs = _PARAGRAPH_END.split(text)
+    parts = {text, *paragraphs, *text.split("\n"), *(s for p in paragraphs for s in _SENTENCE_END.split(p))}
+    return list(dict.fromkeys(_key(p) for p in sorted(parts, key=lambda p: (-len(p), p)) if p.strip()))
 
-    The first key also covers the passage one level deeper, which tells apart
-    messages of equal words in different conversations.
+
+def parse_message(text: str | None) -> tuple[str, list[int], list[int], list[int], list[int], list[int], list[int]]:
+    """The text without quotes, then keys of it, its parts, what it quotes and parts of that.
+
+    Keys of quotes are followed by their levels. The first key of a text also
+    covers the passage one level deeper, which tells apart messages of equal
+    words in different conversations.
     """
     levels: dict[int, list[str]] = {}
     for level, passage in quote_levels(text or ""):
@@ -53,35 +66,53 @@ def parse_message(text: str | None) -> tuple[str, list[int], list[int]]:
     said = {level: "\n".join(passages) for level, passages in levels.items()}
     own = [_key(body, said[1]), _key(body)] if 1 in said else [_key(body)]
     # A nearer level is the better parent; within a level, the key with more context comes first.
-    quoted = []
+    quoted, levels_of, parts, parts_of = [], [], [], []
     for level in sorted(set(said) - {0}):
         if level + 1 in said:
             quoted.append(_key(said[level], said[level + 1]))
         quoted.append(_key(said[level]))
         if len(levels[level]) > 1:
             quoted += [_key(p) for p in levels[level]]
-    return body, own if body else [], quoted
+        levels_of += [level] * (len(quoted) - len(levels_of))
+        parts += part_keys(said[level])
+        parts_of += [level] * (len(parts) - len(parts_of))
+    return body, own if body else [], part_keys(body), quoted, levels_of, parts, parts_of
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [parse_message(t) for t in batch.column("text").to_pylist()]
-            body, own, quoted = zip(*found) if found else ((), (), ())
+            body, *keys = zip(*found) if found else ((),) * (1 + len(_KEYS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("message_id"), pa.array(body, pa.string()), pa.array(own, pa.list_(pa.int64())),
-                 pa.array(quoted, pa.list_(pa.int64()))], ["message_id", "body", "own_keys", "quoted_keys"])
+                [batch.column("message_id"), pa.array(body, pa.string()),
+                 *(pa.array(k, pa.list_(pa.int64())) for k in keys)], ["message_id", "body", *_KEYS])
 
     return messages.select(F.col("message_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _PARSED)
 
 
-def link_quotes(parsed: DataFrame) -> DataFrame:
-    """(message_id, parent_id) for each message that quotes an earlier one."""
-    first_said = (parsed.select("message_id", F.explode("own_keys").alias("key"))
+def _first_match(parsed: DataFrame, said: str, quoted: str, levels: str) -> DataFrame:
+    """(message_id, level, parent_id) of each message's first quote that an earlier message said."""
+    first_said = (parsed.select("message_id", F.explode(said).alias("key"))
                   .groupBy("key").agg(F.min("message_id").alias("original")))
-    quotes = parsed.select("message_id", F.posexplode("quoted_keys").alias("nearness", "key"))
+    quotes = parsed.select("message_id", levels, F.posexplode(quoted).alias("nearness", "key")).select(
+        "message_id", "nearness", "key", F.get(levels, F.col("nearness")).alias("level"))
+    best = F.min_by(F.struct("level", F.col("original").alias("parent_id")), "nearness")
     return (quotes.join(first_said, "key").filter("original < message_id")
-            .groupBy("message_id").agg(F.min_by("original", "nearness").alias("parent_id")))
+            .groupBy("message_id").agg(best.alias("best")).select("message_id", "best.*"))
+
+
+def link_quotes(parsed: DataFrame) -> DataFrame:
+    """(message_id, parent_id) for each message that quotes an earlier one, whole or in part."""
+    whole = storage.staged(_first_match(parsed, "own_keys", "quoted_keys", "quoted_levels"), "whole-quotes")
+    # Whose nearest quote is a whole message needs no search for parts.
+    settled = parsed.select("message_id", F.get("quoted_levels", F.lit(0)).alias("level")).join(
+        whole, ["message_id", "level"], "left_semi").select("message_id", F.lit(True).alias("settled"))
+    searched = parsed.join(settled, "message_id", "left").withColumn(
+        "quoted_parts", F.when(F.col("settled").isNull(), F.col("quoted_parts")))
+    parts = _first_match(searched, "own_parts", "quoted_parts", "part_levels")
+    found = whole.withColumn("part", F.lit(0)).unionByName(parts.withColumn("part", F.lit(1)))
+    return found.groupBy("message_id").agg(F.min_by("parent_id", F.struct("level", "part")).alias("parent_id"))
 
 
 def first_messages(links: DataFrame) -> DataFrame:
@@ -114,7 +145,8 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has message_id, rising with time, and text. Returns message_id,
     parent_id, conversation_id (its first message), depth (replies since then)
     and body; order by conversation_id, depth, message_id to read one. Of
-    several earlier messages with the quoted words, the first is the parent. A
+    several earlier messages with the quoted words, the first is the parent; a
+    quote may be a paragraph, line or sentence of a message. A
     message that quotes nothing known starts a conversation; a NULL text has an
     empty body. Rows that repeat an id are returned once each, and rows without
     an id stand alone with a NULL conversation. Other columns are ignored.

@@ -305,6 +305,16 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert got[3]["body"] == "Good\nto hear." and got[6]["body"] == ""
 
 
+def test_quotes_of_a_part_find_their_message(spark):
+    # Made-up messages.
+    messages = [(1, "Thanks."), (2, "The pump is old. It leaks at night.\n\nWho can\nrepair it? Thanks."),
+                (3, "> It leaks at night.\nSince when?"), (4, "> Who can repair it?\nI can."),
+                (5, "> The pump is old. It leaks at\n> night.\nOh."), (6, "> Who can\n> repair it? Thanks.\nAnn."),
+                (7, ">> It leaks at night.\n> Since when?\nMay."), (8, "> It leaks by day.\nNo.")]
+    got = rebuild_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: None, 3: 2, 4: 2, 5: 2, 6: 2, 7: 3, 8: None}
+
+
 def test_first_messages_of_long_and_short_chains(spark):
     links = [(i, i - 1) for i in range(1, 14)] + [(20, 5), (31, 30)]
     got = first_messages(spark.createDataFrame(links, "message_id long, parent_id long")).collect()
