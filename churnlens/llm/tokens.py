@@ -1,7 +1,9 @@
 """Exact sub-word encoding that meets each distinct word only once.
 
 White space separates what a tokenizer merges, so a text's ids are those of its
-space-separated chunks in order. Workers keep the ids of chunks they have seen.
+space-separated chunks in order. Most chunks are in turn runs of letters, digits
+or marks, which never merge either. Workers keep the ids of chunks they have
+seen, and encode new runs of letters many at a time.
 """
 
 from __future__ import annotations
@@ -11,74 +13,119 @@ import re
 
 import numpy as np
 
-# Chunks a worker remembers before it starts afresh: bounds its memory.
-MEMO_CHUNKS = 1_500_000
-
-_SIMPLE = re.compile(r"([^\W\d_]+)([.,])(?:(\n)([^\W\d_]+))?")
+# Chunks a worker remembers: bounds its memory. The half not used lately is forgotten first.
+MEMO_CHUNKS = 2_000_000
+
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# ASCII marks but the apostrophe, which begins endings such as 's.
+_MARKS = r"!-&(-/:-@\[-`{-~"
+# Chunks of a list, each before a space: a word, the marks behind it, or else the whole chunk.
+_CHUNK = re.compile(rf"([{_LETTERS}]+)([{_MARKS}]*) |([^ ]+) ")
+_WORD = re.compile(rf"[{_LETTERS}]+")
+# Chunks of several lines or runs.
+_RUN = re.compile(rf"[{_LETTERS}]+|[0-9]+|[{_MARKS}]+|\n")
+_RUNS = re.compile(rf"[{_LETTERS}0-9{_MARKS}]+(?:\n[{_LETTERS}0-9{_MARKS}]+)*")
 # A space inside or at the end of a white-space run belongs to one token with its neighbours.
 _SPACE_RUN = re.compile(r"\s (?!\S)")
+_JOINED = 1_000
 
 
 class TokenEncoder:
-    """Encode texts with a ``tokenizers`` file, as packed unsigned integers of ``dtype``."""
+    """Encode texts with a ``tokenizers`` file, as packed unsigned integers of ``dtype``.
+
+    A special token's string in a text gives that token's id, as the library does.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # Special tokens' strings in a text are ordinary text.
-        self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # A vocabulary marks either the tokens that end a word or those that begin with the space before it.
+        tokens = self._tokenizer.get_vocab()
+        self._marks_ends = any(t.endswith("</w>") for t in tokens)
+        self._edge = np.zeros(max(tokens.values()) + 1, bool)
+        self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._marks_ends else t[0] == "Ġ")]] = True
+        # Ids by chunk: of those that begin a text, and of those after a space.
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, first: set[str], later: set[str]) -> None:
-        """Encode new chunks; one made of a word and a mark is put together from those."""
-        joined, plain_first, plain_later = [], set(), set()
-        for memo, plain, chunks in ((self._first, plain_first, first), (self._later, plain_later, later)):
-            for chunk in chunks:
-                m = _SIMPLE.fullmatch(chunk)
-                if m and m[1].lower().isalpha() and (m[4] is None or m[4].lower().isalpha()):
-                    marks = [x for x in m.groups()[1:] if x]
-                    joined.append((memo, chunk, m[1], marks))
-                    plain.add(m[1])
-                    plain_first.update(marks)
-                else:
-                    plain.add(chunk)
-        for memo, lead, plain in ((self._first, "", plain_first), (self._later, " ", plain_later)):
-            new = [x for x in plain if x not in memo]
-            memo.update(zip(new, self._encode([lead + x for x in new])))
-        for memo, chunk, word, marks in joined:
-            memo[chunk] = b"".join([memo[word], *(self._first[x] for x in marks)])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of runs of letters, each after a space."""
+        groups = [words[i:i + _JOINED] for i in range(0, len(words), _JOINED)]
+        out = []
+        for group, packed in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+            at = np.flatnonzero(self._edge[np.frombuffer(packed, self.dtype)])
+            cuts = (np.append(0, at + 1) if self._marks_ends else np.append(at, len(packed) // self.dtype.itemsize))
+            if len(cuts) == len(group) + 1:
+                cuts = (cuts * self.dtype.itemsize).tolist()
+                out += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+            else:
+                out += self._encode([" " + w for w in group])
+        return out
+
+    def _learn_later(self, chunks: list[str]) -> None:
+        """Encode new chunks that follow a space; plain runs are encoded once and put together."""
+        words, marked, others = [], [], [""]
+        for word, marks, other in _CHUNK.findall(" ".join([*chunks, ""])):
+            if other:
+                others.append(other)
+            elif marks:
+                marked.append((word, marks))
+            else:
+                words.append(word)
+        runs = [(x, _RUN.findall(x) if _RUNS.fullmatch(x) else [x]) for x in others]
+        new = {word for word, _ in marked}.union(parts[0] for _, parts in runs if parts[0].isalpha())
+        new = [x for x in new.union(words) if x not in self._later]
+        plain = [x for x in new if _WORD.fullmatch(x)]
+        self._later.update(zip(plain, self._encode_words(plain)))
+        alone = list({parts[0] for _, parts in runs}.difference(self._later))
+        self._later.update(zip(alone, self._encode([" " + x for x in alone])))
+        inner = {marks for _, marks in marked}.union(*(parts[1:] for _, parts in runs))
+        self._learn_first(inner)
+        later, first = self._later, self._first
+        later.update([(word + marks, later[word] + first[marks]) for word, marks in marked])
+        later.update([(x, b"".join([later[parts[0]], *map(first.get, parts[1:])])) for x, parts in runs])
+        for x in {*plain, *alone}.difference(chunks):
+            del later[x]
+
+    def _learn_first(self, chunks: set[str]) -> None:
+        new = [x for x in chunks if x not in self._first]
+        self._first.update(zip(new, self._encode(new)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, without special tokens."""
-        if len(self._first) + len(self._later) > MEMO_CHUNKS:
-            self._first, self._later = {}, {}
-        whole = [i for i, t in enumerate(texts) if _SPACE_RUN.search(t)]
-        known, later = [], self._later.get
+        """Packed ids of each text; no special token is added."""
+        if len(self._first) + len(self._later) > MEMO_CHUNKS // 2:
+            self._first, self._later, self._earlier = {}, {}, self._later
+        out: list[bytes] = [b""] * len(texts)
+        whole, waiting, missing = [], [], set()
         for i, text in enumerate(texts):
-            first, *rest = text.split(" ")
-            known.append([self._first.get(first), *map(later, rest)])
-        waiting = [i for i, ids in enumerate(known) if None in ids]
-        missing_first, missing_later = set(), set()
-        for i in waiting:
-            first, *rest = texts[i].split(" ")
-            if known[i][0] is None:
-                missing_first.add(first)
-            missing_later.update(w for w, ids in zip(rest, known[i][1:]) if ids is None)
-        self._learn(missing_first, missing_later)
-        for i in waiting:
-            first, *rest = texts[i].split(" ")
-            known[i] = [self._first[first], *map(later, rest)]
-        out = [b"".join(ids) for ids in known]
+            if _SPACE_RUN.search(text) or any(s in text for s in self._special):
+                whole.append(i)
+                continue
+            chunks = text.split(" ")
+            ids = [self._first.get(chunks[0]), *map(self._later.get, chunks[1:])]
+            if None in ids:
+                waiting.append((i, chunks))
+                missing.update(chunks[1:])
+            else:
+                out[i] = b"".join(ids)
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
+        missing -= self._later.keys()
+        again = missing & self._earlier.keys()
+        self._later.update([(x, self._earlier[x]) for x in again])
+        self._learn_first({chunks[0] for _, chunks in waiting})
+        self._learn_later(list(missing - again))
+        for i, chunks in waiting:
+            out[i] = b"".join([self._first[chunks[0]], *map(self._later.get, chunks[1:])])
         return out
 
 
