@@ -127,3 +127,21 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
     inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (tagged.join(F.broadcast(offsets), "_range")
             .select(order_col, F.greatest(F.col("_off"), F.max("_mx").over(inside)).alias(out_col)))
+
+
+def row_numbers(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+    """Number all rows from 0 in the order of ``order_col``.
+
+    Rows are sorted in ranges and stored under the checkpoint folder, so that
+    both steps see the same ranges; each range then starts from the number of
+    rows in those before it.
+    """
+    ordered = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+               .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+               .withColumn("_range", F.shiftright("_id", 33)))
+    sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    offsets = sizes.select("_range", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return ordered.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_id") - F.col("_first") + F.col("_before")).alias(out_col))

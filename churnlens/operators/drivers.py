@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.joins import left_join_keyed
+from churnlens.functions.ordered import row_numbers
 
 SNAPSHOT_DATE = "2026-04-11"
 
@@ -151,22 +152,20 @@ def feature_standardize(features: DataFrame, actions: list[int]) -> DataFrame:
     return training.select("customerid", "churn_proxy", *standardize(stats))
 
 
-def channel_categories(training: DataFrame) -> list[str]:
-    """Sorted distinct channel texts of the training rows (code-point order)."""
-    return sorted(r[0] for r in training.select("channel").distinct().collect())
-
-
-def one_hot(col: str, categories: list[str]) -> Column:
-    """Array with 1.0 at the position of the row's category, 0.0 elsewhere;
-    an unseen category gives all zeros. No category is dropped."""
-    cats = F.array(*[F.lit(c) for c in categories]) if categories else F.array().cast("array<string>")
-    return F.transform(cats, lambda c: F.when(c == F.col(col), F.lit(1.0)).otherwise(F.lit(0.0)))
+def channel_numbers(training: DataFrame) -> DataFrame:
+    """(channel, channel_number): the distinct channel texts of the training
+    rows, numbered from 0 in code-point order."""
+    return row_numbers(training.select("channel").distinct(), "channel", "channel_number")
 
 
 def channel_one_hot(features: DataFrame) -> DataFrame:
-    training = training_rows(features)
-    cats = channel_categories(training)
-    return training.select("customerid", "channel", one_hot("channel", cats).alias("channel_onehot"))
+    """Array with 1.0 at the number of the row's channel and 0.0 elsewhere; no
+    category is dropped."""
+    training = training_rows(features).select("customerid", "channel")
+    numbers = channel_numbers(training)
+    one = F.transform(F.sequence(F.lit(0), F.lit(numbers.count() - 1)),
+                      lambda i: F.when(i == F.col("channel_number"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return training.join(numbers, "channel").select("customerid", "channel", one.alias("channel_onehot"))
 
 
 def class_weight_column(training: DataFrame, label: str = "churn_proxy") -> Column:

@@ -295,7 +295,8 @@ def _power_rows(sums: DataFrame, thresholds: list[tuple[float, Column]]) -> Data
 def power_user_sensitivity(dim: DataFrame, fct: DataFrame,
                            quantiles: tuple[float, ...] = (0.70, 0.75, 0.90)) -> DataFrame:
     """Power-user counts for several exact percentile thresholds."""
-    sums = usage_sums(dim, fct)
+    # Stored once: thresholds and counts both read the sums.
+    sums = usage_sums(dim, fct).checkpoint()
     row = discrete_quantiles(sums, "usage_sum", list(quantiles)).first()
     dtype = sums.schema["usage_sum"].dataType
     thresholds = [(q, F.lit(row[f"q_{i}"]).cast(dtype)) for i, q in enumerate(quantiles)]
@@ -309,7 +310,7 @@ def kpi_power_users(dim: DataFrame, fct: DataFrame, quantile: float = 0.75,
     included), over valid customers that have usage rows. Zero rows when no
     customer joins. ``approximate=True`` takes the threshold from a sketch and
     counts exactly against it."""
-    sums = usage_sums(dim, fct)
+    sums = usage_sums(dim, fct).checkpoint()
     if approximate:
         value = sums.select(F.percentile_approx("usage_sum", quantile, accuracy)).first()[0]
     else:

@@ -15,16 +15,18 @@ from __future__ import annotations
 import json
 import logging
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.ordered import running_totals
-from churnlens.operators.drivers import (action_usage_pivot, adoption_flags, channel_categories, numeric_features,
-                                         one_hot, scaler_stats, tenure_days, training_rows, zscore)
+from churnlens.operators.drivers import (action_usage_pivot, adoption_flags, channel_numbers, numeric_features,
+                                         scaler_stats, tenure_days, training_rows, zscore)
 
 log = logging.getLogger(__name__)
 
@@ -48,23 +50,17 @@ class ChurnModel:
         return ([f"numeric__{c}" for c in self.stats]
                 + [f"channel_ohe__channel_{cat}" for cat in self.categories])
 
-    def feature_array(self, features: DataFrame) -> Column:
-        """The model's input vector as an array column, built with the
-        training scaling and categories."""
-        zs = [zscore(c, mean, std) for c, (mean, std) in self.stats.items()]
-        return F.concat(F.array(*zs), one_hot("channel", self.categories))
-
-    def linear_score(self) -> Column:
-        """Intercept plus coefficients times features, as a JVM expression."""
-        n_num = len(self.stats)
-        z = F.lit(float(self.intercept))
-        for (c, (mean, std)), beta in zip(self.stats.items(), self.coefficients[:n_num]):
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``churn_probability``, by the training scaling. A channel
+        that the model has not met adds nothing."""
+        scaled = len(self.stats)
+        z = F.lit(float(self.intercept)) + F.coalesce("_of_channel", F.lit(0.0))
+        for (c, (mean, std)), beta in zip(self.stats.items(), self.coefficients[:scaled]):
             z = z + F.lit(float(beta)) * zscore(c, mean, std)
-        if self.categories:
-            lookup = F.create_map(*[x for cat, beta in zip(self.categories, self.coefficients[n_num:])
-                                    for x in (F.lit(cat), F.lit(float(beta)))])
-            z = z + F.coalesce(F.element_at(lookup, F.col("channel")), F.lit(0.0))
-        return z
+        channels = rows.sparkSession.createDataFrame(
+            list(zip(self.categories, self.coefficients[scaled:])), "channel string, _of_channel double")
+        return rows.join(channels, "channel", "left").select(
+            *rows.columns, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
 
     def to_json(self) -> str:
         return json.dumps({"actions": self.actions, "stats": self.stats, "categories": self.categories,
@@ -81,11 +77,13 @@ class ChurnModel:
         return spark.createDataFrame(
             rows, "feature string, coefficient double, feature_mean double, feature_deviation double")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Persist the model (one JSON document) to a new folder ``path``;
-        an existing path is never replaced."""
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1) \
-            .write.mode("errorifexists").text(path)
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Write the model (one JSON document) to a new folder under ``folder``
+        and return its path. A save that was cut short harms neither this nor
+        later ones: nothing is replaced, and :func:`newest_saved` passes it over."""
+        path = f"{folder}/{uuid.uuid4().hex}"
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.text(path)
+        return path
 
     @classmethod
     def from_json(cls, text: str) -> "ChurnModel":
@@ -99,6 +97,14 @@ class ChurnModel:
         return cls.from_json(spark.read.text(path).first()[0])
 
 
+def newest_saved(spark: SparkSession, folder: str) -> str | None:
+    """Path of the model under ``folder`` whose save was completed last, if any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    newest = max(found, key=lambda f: f.getModificationTime(), default=None)
+    return newest and newest.getPath().getParent().toString()
+
+
 def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
                     max_iter: int = 1000, tol: float = 1e-12) -> ChurnModel:
     """Fit on rows with a known tenure; rows without one are dropped, counted
@@ -121,12 +127,18 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
     n = pos + neg
     training = training_rows(base)
     stats = scaler_stats(training, numeric)
-    cats = channel_categories(training)
+    numbers = channel_numbers(training)
+    # The model holds a coefficient for each channel, so its size is that of this list.
+    cats = [r[0] for r in numbers.orderBy("channel_number").select("channel").collect()]
     model = ChurnModel(actions, stats, cats, [], 0.0, n, dropped, c)
     weight = F.when(F.col("churn_proxy") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * neg)))
-    rows = training.select(array_to_vector(model.feature_array(training)).alias("features"),
-                           F.col("churn_proxy").cast("double").alias("label"), weight.alias("weight"))
+    rows = training.join(numbers, "channel").select(
+        array_to_vector(F.array(*[zscore(x, mean, std) for x, (mean, std) in stats.items()])).alias("scaled"),
+        "channel_number", F.col("churn_proxy").cast("double").alias("label"), weight.alias("weight"))
     try:
+        encoder = OneHotEncoder(inputCol="channel_number", outputCol="channel_onehot", dropLast=False)
+        rows = VectorAssembler(inputCols=["scaled", "channel_onehot"], outputCol="features").transform(
+            encoder.fit(rows).transform(rows))
         # The balanced weights add up to the number of rows.
         fitted = LogisticRegression(weightCol="weight", regParam=1.0 / (c * n), standardization=False,
                                     maxIter=max_iter, tol=tol).fit(rows)
@@ -142,21 +154,17 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
 
 def score_churn(model: ChurnModel, features: DataFrame) -> DataFrame:
     """Churn probability per training row, with the training scaling."""
-    z = model.linear_score()
-    return training_rows(features).select(
-        "customerid", "churn_proxy", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
+    return model.with_probability(training_rows(features)).select("customerid", "churn_proxy", "churn_probability")
 
 
 def score_new_customers(model: ChurnModel, customers: DataFrame, usage: DataFrame) -> DataFrame:
     """Churn probability of each new subscriber row with a signup date, by a model fitted earlier.
 
-    ``usage`` holds the same customers' usage totals. A channel that the model
-    has not met adds nothing.
+    ``usage`` holds the same customers' usage totals.
     """
     new = customers.where(F.col("first_subscription_date").isNotNull() & F.col("signup_date").isNotNull())
     wide = tenure_days(adoption_flags(action_usage_pivot(new, usage, model.actions), model.actions))
-    return wide.select(*customers.columns,
-                       (F.lit(1.0) / (F.lit(1.0) + F.exp(-model.linear_score()))).alias("churn_probability"))
+    return model.with_probability(wide).select(*customers.columns, "churn_probability")
 
 
 def roc_auc(scored: DataFrame, label: str = "churn_proxy", score: str = "churn_probability") -> DataFrame:

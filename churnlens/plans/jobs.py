@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,18 +21,28 @@ class BadInputFile(ValueError):
     """A dropped file failed the strict load; nothing was changed."""
 
 
-def strict_file_rows(lines: DataFrame, file_name: str, kind: str) -> DataFrame:
+def stage_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Check every line of the dropped files once and store the outcome at ``path``.
+
+    Rows lie in file order, so a later step that asks for one file reads only
+    the row groups that hold it.
+    """
+    (landing.checked_lines(lines).repartitionByRange("file_name", "line_no")
+     .sortWithinPartitions("file_name", "line_no").write.parquet(path))
+    return lines.sparkSession.read.parquet(path)
+
+
+def strict_file_rows(checked: DataFrame, file_name: str, kind: str) -> DataFrame:
     """Typed rows of one dropped file, bound by position with the fixed
     schema (header skipped); raises :class:`BadInputFile` on any bad line."""
-    one = lines.where(F.col("file_name") == file_name)
-    bad = landing.line_problems(one).where(F.col("problem").isNotNull()).select("line_no", "problem")
-    first = bad.orderBy("line_no").limit(1).collect()
-    if first:
-        raise BadInputFile(f"{file_name}: line {first[0]['line_no']} is bad ({first[0]['problem']['reason']})")
-    if one.limit(1).count() == 0:
+    one = checked.where((F.col("file_name") == file_name) & (F.col("kind") == kind))
+    lines, bad = one.agg(F.count(F.lit(1)), F.min(F.when(F.col("problem").isNotNull(),
+                                                         F.struct("line_no", "problem.reason")))).first()
+    if bad:
+        raise BadInputFile(f"{file_name}: line {bad['line_no']} is bad ({bad['reason']})")
+    if not lines:
         raise BadInputFile(f"{file_name}: no such {kind} file")
-    names = [n for n, _ in landing.SCHEMAS[kind]]
-    return landing.accepted_rows(one, kind).select(*names)
+    return landing.accepted_rows(one, kind).select(*[n for n, _ in landing.SCHEMAS[kind]])
 
 
 def refresh_from_files(spark: SparkSession, customers_path: str, usage_path: str, database: str,
@@ -68,17 +79,17 @@ def check_measures(customers_raw: DataFrame, usage_raw: DataFrame) -> DataFrame:
     return out
 
 
-def refresh(spark: SparkSession, lines: DataFrame, customers_file: str, usage_file: str,
+def refresh(spark: SparkSession, checked: DataFrame, customers_file: str, usage_file: str,
             database: str, location: str | None = None) -> DataFrame:
-    """The whole batch refresh.
+    """The whole batch refresh from two files of the checked lines.
 
-    Both files are checked before anything is written, so a bad line fails
+    Both files are looked at before anything is written, so a bad line fails
     the run and leaves the earlier tables and views unchanged. Then the raw
     tables are replaced in full, the cleaning and KPI views are published
     and the data checks over the new tables are returned. Safe to repeat.
     """
-    customers = strict_file_rows(lines, customers_file, "customers")
-    usage = strict_file_rows(lines, usage_file, "usage")
+    customers = strict_file_rows(checked, customers_file, "customers")
+    usage = strict_file_rows(checked, usage_file, "usage")
     sinks.replace_raw_tables(spark, customers, usage, database, location)
     publish_views(spark, database)
     return check_measures(spark.table(f"{database}.customers_raw"), spark.table(f"{database}.usage_raw"))
@@ -101,13 +112,14 @@ def refresh_deliveries(spark: SparkSession, lines: DataFrame, database: str, sta
 
     ``report`` gives the validation report of the raw tables. A delivery with a
     bad file changes nothing and does not stop later ones. Reports are appended
-    to ``history`` in ``state_dir`` and notifications to ``notifications``.
+    to ``history`` in ``state_dir`` and notifications to ``notifications``. All
+    lines are checked once, before the first delivery.
     """
-    outcomes = []
-    for number, (customers_file, usage_file) in enumerate(deliveries(lines)):
+    outcomes, checked = [], stage_lines(lines, f"{state_dir}/lines")
+    for number, (customers_file, usage_file) in enumerate(deliveries(checked)):
         failed, message = None, None
         try:
-            refresh(spark, lines, customers_file, usage_file, database, f"{state_dir}/tables-{number}")
+            refresh(spark, checked, customers_file, usage_file, database, f"{state_dir}/tables-{number}")
         except BadInputFile as error:
             message = str(error)
         else:
@@ -252,29 +264,32 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def quarantine_events(feed: DataFrame, customers_raw: DataFrame, labels: DataFrame,
-                      quarantine_path: str) -> DataFrame:
-    """Append the event rows that break a rule, with their reason, to the
-    quarantine table at ``quarantine_path`` and return the other rows
-    unchanged (as a lazy DataFrame over the same rule checks)."""
-    checked_rows = events.quarantine_reasons(feed, customers_raw, labels)
-    checked_rows.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    return checked_rows.where(F.col("reason").isNull()).select(*events.EVENT_COLUMNS)
+def quarantine_events(feed: DataFrame, customers_raw: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """Check every event row once; append those that break a rule, with their
+    reason, to ``quarantine`` in the folder ``target`` and the others, unchanged,
+    to ``events``. Returns the rows set aside in this run."""
+    checked = f"{target}/checked-{uuid.uuid4().hex[:12]}"
+    events.quarantine_reasons(feed, customers_raw, labels).write.parquet(checked)
+    rows = feed.sparkSession.read.parquet(checked)
+    bad = rows.where(F.col("reason").isNotNull())
+    bad.write.mode("append").parquet(f"{target}/quarantine")
+    rows.where(F.col("reason").isNull()).select(*events.EVENT_COLUMNS).write.mode("append").parquet(f"{target}/events")
+    return bad
 
 
-def quarantine_bad_lines(lines: DataFrame, path: str) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, target: str) -> DataFrame:
     """Append every bad line of the dropped CSV files, with its reason, column
-    and raw text, to ``path``; returns the audit rows."""
-    audit = landing.landing_line_audit(lines)
-    raw = lines.select("file_name", "line_no", "line")
-    audit.join(raw, ["file_name", "line_no"]).write.mode("append").parquet(path)
-    return audit
-
-
-def load_landing_files(lines: DataFrame, customers_path: str, usage_path: str) -> DataFrame:
-    """Append the typed rows of every dropped file that has no bad line to the
-    customer and usage outputs (nothing from a rejected file) and return the
-    per-file status."""
-    landing.accepted_rows(lines, "customers").write.mode("append").parquet(customers_path)
-    landing.accepted_rows(lines, "usage").write.mode("append").parquet(usage_path)
-    return landing.file_status(lines)
+    and raw text, to ``bad_lines`` in the folder ``target``; returns what this run found."""
+    found = landing.line_audit(stage_lines(lines, f"{target}/lines-{uuid.uuid4().hex[:12]}"))
+    found.write.mode("append").parquet(f"{target}/bad_lines")
+    return found
+
+
+def load_landing_files(lines: DataFrame, target: str) -> DataFrame:
+    """Append the typed rows of every dropped file that has no bad line to
+    ``customers`` and ``usage`` in the folder ``target`` (nothing from a rejected
+    file) and return the status of each file."""
+    checked = stage_lines(lines, f"{target}/lines-{uuid.uuid4().hex[:12]}")
+    for kind in landing.SCHEMAS:
+        landing.accepted_rows(checked, kind).write.mode("append").parquet(f"{target}/{kind}")
+    return landing.file_status(checked)

@@ -315,9 +315,27 @@ def _fit(spark: SparkSession, data_dir: str):
     return model.fit_churn_model(features, acts), features
 
 
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where models of the present tables lie. A hash over all rows names it, so
+    changed rows never meet an older model."""
+    inputs = [tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
+              tables.action_labels(spark, data_dir)]
+    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")),
+                   F.sum(F.hash(*df.columns).cast("long"))).first() for df in inputs]
+    name = hashlib.sha256(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark)}/churn-models/{name}"
+
+
+def _fit_and_save(spark: SparkSession, data_dir: str) -> model.ChurnModel:
+    """Fit and save the churn model; what is returned was read back from the saved copy."""
+    path = _fit(spark, data_dir)[0].save(spark, _model_folder(spark, data_dir))
+    return model.ChurnModel.load(spark, path)
+
+
 def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the churn model fitted on the present data."""
-    return model.model_coefficients(spark, _fit(spark, data_dir)[0])
+    """Coefficients of the churn model fitted on the present data; the model is
+    saved, with its scaling and channels, under the checkpoint folder."""
+    return model.model_coefficients(spark, _fit_and_save(spark, data_dir))
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,34 +354,21 @@ def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.adjusted_odds_ratios(spark, _fit(spark, data_dir)[0])
 
 
-def _saved_model(spark: SparkSession, data_dir: str) -> model.ChurnModel:
-    """The saved churn model of the present tables; it is fitted and saved when there is none.
-
-    A hash over all rows of its input tables names it, so changed rows never
-    meet an older model.
-    """
-    inputs = [tables.customers_raw(spark, data_dir), tables.usage_raw(spark, data_dir),
-              tables.action_labels(spark, data_dir)]
-    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")),
-                   F.sum(F.hash(*df.columns).cast("long"))).first() for df in inputs]
-    name = hashlib.sha256(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()[:24]
-    path = f"{checkpoint_root(spark)}/churn-models/{name}"
-    if not feed.path_exists(spark, f"{path}/model/_SUCCESS"):
-        _fit(spark, data_dir)[0].save(spark, f"{path}/model")
-    return model.ChurnModel.load(spark, f"{path}/model")
-
-
 def churn_model_persisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients, means and deviations read back from the saved churn model."""
-    return _saved_model(spark, data_dir).parameters(spark)
+    return _fit_and_save(spark, data_dir).parameters(spark)
 
 
 def new_customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability of the subscribers in the dropped CSV files, by the saved model."""
-    usage = usage_csv_header_load(spark, data_dir).select(
+    """Churn probability of the subscribers in the dropped CSV files, by the saved
+    model of the present tables (fitted and saved now if there is none)."""
+    checked = _checked_lines(spark, data_dir)
+    usage = landing.usage_by_header(checked).select(
         F.col("customerid").alias("CUSTOMERID"), "action_type_id", "total_usage")
-    customers = customer_csv_lenient_load(spark, data_dir)
-    return model.score_new_customers(_saved_model(spark, data_dir), customers, usage).select(
+    customers = landing.customers_lenient(checked)
+    path = model.newest_saved(spark, _model_folder(spark, data_dir))
+    fitted = model.ChurnModel.load(spark, path) if path else _fit_and_save(spark, data_dir)
+    return model.score_new_customers(fitted, customers, usage).select(
         "file_name", "line_no", "customerid", "churn_probability")
 
 
@@ -384,11 +389,9 @@ def event_quarantine(spark: SparkSession, data_dir: str, output: str | None = No
     They are appended to the table ``quarantine`` in the folder ``output`` (by
     default a new one under the checkpoint folder), and all other rows,
     unchanged, to ``events`` there."""
-    target = output or new_state_dir(spark, "event-check")
-    passed = jobs.quarantine_events(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
-                                    tables.action_labels(spark, data_dir), f"{target}/quarantine")
-    passed.write.mode("append").parquet(f"{target}/events")
-    return spark.read.parquet(f"{target}/quarantine").select("event_id", "ingested_at", "reason")
+    bad = jobs.quarantine_events(tables.usage_events(spark, data_dir), tables.customers_raw(spark, data_dir),
+                                 tables.action_labels(spark, data_dir), output or new_state_dir(spark, "event-check"))
+    return bad.select("event_id", "ingested_at", "reason")
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,39 +468,45 @@ def core_action_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # CSV drops -------------------------------------------------------------------
 
-def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dropped CSV file: loaded whole or rejected at its first bad line;
-    the typed rows of loaded files are written, nothing from rejected ones."""
-    state = new_state_dir(spark, "landing")
-    return jobs.load_landing_files(tables.landing_lines(spark, data_dir), f"{state}/customers", f"{state}/usage")
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.stage_lines(tables.landing_lines(spark, data_dir), new_state_dir(spark, "checked-lines"))
+
+
+def csv_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per dropped CSV file: loaded whole or rejected at its first bad line.
+
+    The typed rows of loaded files are appended to ``customers`` and ``usage`` in
+    the folder ``output`` (by default a new one under the checkpoint folder)."""
+    return jobs.load_landing_files(tables.landing_lines(spark, data_dir), output or new_state_dir(spark, "landing"))
+
 
+def landing_line_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every bad line of the dropped CSV files with its reason.
 
-def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bad line of the dropped CSV files with its reason, also written
-    to a quarantine table with the raw line."""
-    path = f"{new_state_dir(spark, 'landing-audit')}/bad_lines"
-    jobs.quarantine_bad_lines(tables.landing_lines(spark, data_dir), path)
-    return spark.read.parquet(path).select("file_name", "line_no", "reason", "column_name")
+    They are also appended, with their raw text, to ``bad_lines`` in the folder
+    ``output`` (by default a new one under the checkpoint folder)."""
+    found = jobs.quarantine_bad_lines(tables.landing_lines(spark, data_dir),
+                                      output or new_state_dir(spark, "landing-audit"))
+    return found.select("file_name", "line_no", "reason", "column_name")
 
 
 def customer_csv_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notebook-style typed customers from the dropped customer files."""
-    return landing.customers_lenient(tables.landing_lines(spark, data_dir))
+    return landing.customers_lenient(_checked_lines(spark, data_dir))
 
 
 def usage_csv_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rows bound by header name from the dropped usage files."""
-    return landing.usage_by_header(tables.landing_lines(spark, data_dir))
+    return landing.usage_by_header(_checked_lines(spark, data_dir))
 
 
 # Jobs that write --------------------------------------------------------------
 
-def _first_loaded(spark: SparkSession, data_dir: str, kind: str) -> str:
-    status = landing.file_status(tables.landing_lines(spark, data_dir))
-    row = (status.where((F.col("kind") == kind) & (F.col("status") == "loaded"))
-           .orderBy("file_name").select("file_name").first())
-    if row is None:
-        raise ValueError(f"no {kind} file without bad lines in {data_dir}")
+def _first_loaded(checked: DataFrame, kind: str) -> str:
+    row = (landing.file_status(checked).where((F.col("kind") == kind) & (F.col("status") == "loaded"))
+           .agg(F.min("file_name")).first())
+    if row[0] is None:
+        raise ValueError(f"there is no {kind} file without bad lines")
     return row[0]
 
 
@@ -505,11 +514,10 @@ def refresh_batch(spark: SparkSession, data_dir: str, database: str = "churnlens
                   customers_file: str | None = None, usage_file: str | None = None) -> DataFrame:
     """Refresh from one customers file and one usage file of the landing
     lines (by default the first of each kind that loads cleanly)."""
-    lines = tables.landing_lines(spark, data_dir)
-    cfile = customers_file or _first_loaded(spark, data_dir, "customers")
-    ufile = usage_file or _first_loaded(spark, data_dir, "usage")
     location = new_state_dir(spark, database)
-    return jobs.refresh(spark, lines, cfile, ufile, database, location)
+    checked = _checked_lines(spark, data_dir)
+    return jobs.refresh(spark, checked, customers_file or _first_loaded(checked, "customers"),
+                        usage_file or _first_loaded(checked, "usage"), database, location)
 
 
 def automated_refresh(spark: SparkSession, data_dir: str, database: str = "churnlens_automated") -> DataFrame:

@@ -8,33 +8,46 @@ every column once; a refresh that writes all columns gets the same effect.
 Lenient readers follow the analysis notebook: dates are parsed strictly
 except the cancel date, which becomes NULL when unparsable; a NULL channel
 becomes ``Unknown``; usage binds columns by header name.
+
+What an integer and a date look like is the same as for dropped lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from churnlens.sources.tables import CUSTOMERS_SCHEMA, USAGE_SCHEMA
-
-DATE_FORMAT = "yyyy-MM-dd"
+from churnlens.sources.landing import CUSTOMER_FIELDS, USAGE_FIELDS, field_ok, typed
 
 
-def _strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """All fields as text; a line with another number of fields fails."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .option("dateFormat", DATE_FORMAT).option("enforceSchema", True).csv(path))
+            .option("enforceSchema", True).csv(path))
+
+
+def _valid(field: Column, kind: str) -> Column:
+    """The typed value; a malformed one fails the query."""
+    return F.when(field_ok(field, kind), typed(field, kind)).otherwise(
+        F.raise_error(F.concat(F.lit(f"not a {kind}: "), field)).cast(kind))
+
+
+def _strict(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:
+    raw = _text(spark, path, [name for name, _ in fields])
+    return raw.select(*[_valid(F.col(name), kind).alias(name) for name, kind in fields])
 
 
 def load_customers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Customers bound by position to the five typed columns."""
-    return _strict(spark, path, CUSTOMERS_SCHEMA)
+    return _strict(spark, path, CUSTOMER_FIELDS)
 
 
 def load_usage_csv(spark: SparkSession, path: str) -> DataFrame:
     """Usage bound by position to ``CUSTOMERID, action_type_id, total_usage``."""
-    return _strict(spark, path, USAGE_SCHEMA)
+    return _strict(spark, path, USAGE_FIELDS)
 
 
 def require_valid(df: DataFrame) -> DataFrame:
@@ -43,44 +56,33 @@ def require_valid(df: DataFrame) -> DataFrame:
     return df
 
 
-def _text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
-
-
-def _missing(c, null_tokens: Sequence[str]):
-    return c.isNull() | c.isin(list(null_tokens)) if null_tokens else c.isNull()
+def _known(field: Column, null_tokens: Sequence[str]) -> Column:
+    """The field, or NULL where it holds one of the texts that stand for a missing value."""
+    return F.when(~field.isin(list(null_tokens)), field) if null_tokens else field
 
 
 def load_customers_lenient(spark: SparkSession, path: str, null_tokens: Sequence[str] = ("NA",)) -> DataFrame:
-    """Notebook-style customers: a bad signup or subscription date raises
-    (ANSI ``to_date``), a bad cancel date becomes NULL, a missing channel
-    becomes ``Unknown``; ``null_tokens`` are read as missing."""
-    raw = _text(spark, path, [f.name for f in CUSTOMERS_SCHEMA.fields])
-
-    def value(name):
-        return F.when(_missing(F.col(name), null_tokens), F.lit(None)).otherwise(F.col(name))
-
-    return raw.select(
-        value("customerid").cast("bigint").alias("customerid"),
-        F.to_date(value("signup_date"), DATE_FORMAT).alias("signup_date"),
-        F.coalesce(value("channel"), F.lit("Unknown")).alias("channel"),
-        F.to_date(value("first_subscription_date"), DATE_FORMAT).alias("first_subscription_date"),
-        F.try_to_date(value("cancel_date"), DATE_FORMAT).alias("cancel_date"))
+    """Notebook-style customers: a bad id, signup or subscription date fails,
+    a bad cancel date becomes NULL, a missing channel becomes ``Unknown``;
+    ``null_tokens`` are read as missing."""
+    names = [name for name, _ in CUSTOMER_FIELDS]
+    value = {name: _known(F.col(name), null_tokens) for name in names}
+    cancelled = F.when(field_ok(value["cancel_date"], "date"), typed(value["cancel_date"], "date"))
+    return _text(spark, path, names).select(
+        _valid(value["customerid"], "bigint").alias("customerid"),
+        _valid(value["signup_date"], "date").alias("signup_date"),
+        F.coalesce(value["channel"], F.lit("Unknown")).alias("channel"),
+        _valid(value["first_subscription_date"], "date").alias("first_subscription_date"),
+        cancelled.alias("cancel_date"))
 
 
 def load_usage_by_header(spark: SparkSession, path: str, null_tokens: Sequence[str] = ("NA",)) -> DataFrame:
     """Usage bound by header name (any column order), with ``CUSTOMERID``
     renamed to ``customerid``."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
     names = {c.strip(): c for c in raw.columns}
-    missing = [n for n in ("CUSTOMERID", "action_type_id", "total_usage") if n not in names]
+    missing = [n for n, _ in USAGE_FIELDS if n not in names]
     if missing:
         raise ValueError(f"{path}: header lacks {missing}")
-
-    def value(name):
-        c = F.col(f"`{names[name]}`")
-        return F.when(_missing(c, null_tokens), F.lit(None)).otherwise(c).cast("bigint")
-
-    return raw.select(value("CUSTOMERID").alias("customerid"), value("action_type_id").alias("action_type_id"),
-                      value("total_usage").alias("total_usage"))
+    return raw.select(*[_valid(_known(F.col(f"`{names[n]}`"), null_tokens), kind).alias(n) for n, kind in USAGE_FIELDS]) \
+        .withColumnRenamed("CUSTOMERID", "customerid")

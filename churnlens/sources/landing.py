@@ -3,7 +3,8 @@
 The landing table holds every line of every dropped file (``file_name``,
 ``line_no``, ``line``). Parsing runs as column expressions on those rows,
 so files are checked and typed in parallel, line by line, and per-file
-verdicts are ordinary grouped aggregates.
+verdicts are ordinary grouped aggregates. ``checked_lines`` parses each line;
+all loads work on its result.
 
 Format: comma separated; a field may be enclosed in double quotes, inside
 which commas are literal and a doubled quote stands for one quote; a
@@ -24,8 +25,9 @@ SCHEMAS = {"customers": CUSTOMER_FIELDS, "usage": USAGE_FIELDS}
 # Stands for a comma between fields while a line is cut; texts that hold these
 # two characters already are written with the escape in front.
 _CUT, _ESCAPE = "\u0001", "\u0002"
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, unlike $, does not accept a line break at the end.
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def file_kind(name: Column | str) -> Column:
@@ -35,9 +37,9 @@ def file_kind(name: Column | str) -> Column:
 
 
 def clean_line(line: Column | str) -> Column:
-    """The line without a trailing carriage return."""
+    """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r$", "")
+    return F.when(c.endswith("\r"), F.left(c, F.char_length(c) - 1)).otherwise(c)
 
 
 def split_fields(text: Column) -> Column:
@@ -91,15 +93,6 @@ def typed(field: Column, kind: str) -> Column:
     return field
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines after the header of customer and usage files, split,
-    with ``kind`` and ``fields``."""
-    text = clean_line("line")
-    return (lines.select("file_name", "line_no", file_kind("file_name").alias("kind"), text.alias("text"))
-            .where(F.col("kind").isNotNull() & (F.col("line_no") > 1) & (F.col("text") != ""))
-            .select("file_name", "line_no", "kind", split_fields(F.col("text")).alias("fields")))
-
-
 def _first_problem(fields: Column, schema: list[tuple[str, str]]) -> Column:
     """Struct (reason, column_name) of the leftmost problem, NULL when none."""
     checks = [F.when(F.size(fields) != len(schema),
@@ -115,52 +108,55 @@ def _first_problem(fields: Column, schema: list[tuple[str, str]]) -> Column:
     return F.coalesce(*checks)
 
 
-def line_problems(lines: DataFrame) -> DataFrame:
-    """Every data line with ``problem``: its first problem, NULL when good."""
-    parsed = data_lines(lines)
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line of customer and usage files with its ``kind``, its ``fields``
+    and its first ``problem`` (NULL when good).
+
+    Headers and empty lines hold no data: their ``fields`` are NULL. The raw
+    ``line`` stays, so this can be stored once and serve every later step.
+    """
+    kind, text = file_kind("file_name"), clean_line("line")
+    fields = F.when((F.col("line_no") > 1) & (text != ""), split_fields(text))
     problem = F.when(F.col("kind") == "customers", _first_problem(F.col("fields"), CUSTOMER_FIELDS)) \
         .otherwise(_first_problem(F.col("fields"), USAGE_FIELDS))
-    return parsed.withColumn("problem", problem)
+    return (lines.where(kind.isNotNull())
+            .select("file_name", "line_no", "line", kind.alias("kind"), fields.alias("fields"))
+            .withColumn("problem", F.when(F.col("fields").isNotNull(), problem)))
 
 
-def landing_line_audit(lines: DataFrame) -> DataFrame:
-    """One row per bad data line: file, line number, reason and column."""
-    return (line_problems(lines).where(F.col("problem").isNotNull())
+def line_audit(checked: DataFrame) -> DataFrame:
+    """One row per bad data line: file, line number, reason, column and raw text."""
+    return (checked.where(F.col("problem").isNotNull())
             .select("file_name", "line_no", F.col("problem.reason").alias("reason"),
-                    F.col("problem.column_name").alias("column_name")))
+                    F.col("problem.column_name").alias("column_name"), "line"))
 
 
-def file_status(lines: DataFrame) -> DataFrame:
+def file_status(checked: DataFrame) -> DataFrame:
     """One row per customer or usage file: kind, data lines, ``loaded`` or
     ``rejected`` and the first bad line number."""
-    names = (lines.select("file_name", file_kind("file_name").alias("kind"))
-             .where(F.col("kind").isNotNull()).distinct())
-    per_file = line_problems(lines).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.min(F.when(F.col("problem").isNotNull(), F.col("line_no"))).alias("first_bad_line"))
-    return (names.join(per_file, "file_name", "left")
-            .select("file_name", "kind", F.coalesce(F.col("data_lines"), F.lit(0)).alias("data_lines"),
-                    F.when(F.col("first_bad_line").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
-                    .alias("status"),
+    first_bad = F.min(F.when(F.col("problem").isNotNull(), F.col("line_no")))
+    return (checked.groupBy("file_name", "kind")
+            .agg(F.count("fields").alias("data_lines"), first_bad.alias("first_bad_line"))
+            .select("file_name", "kind", "data_lines",
+                    F.when(F.col("first_bad_line").isNull(), "loaded").otherwise("rejected").alias("status"),
                     "first_bad_line"))
 
 
-def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
+def accepted_rows(checked: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the files of ``kind`` that have no bad line, with
     ``file_name`` and ``line_no``; nothing from a rejected file."""
-    schema = SCHEMAS[kind]
-    checked = line_problems(lines).where(F.col("kind") == kind)
-    rejected = checked.where(F.col("problem").isNotNull()).select("file_name").distinct()
-    good = checked.join(rejected, "file_name", "left_anti")
-    return good.select("file_name", "line_no",
-                       *[typed(F.get(F.col("fields"), i), t).alias(name) for i, (name, t) in enumerate(schema)])
+    of_kind = checked.where(F.col("kind") == kind)
+    rejected = of_kind.where(F.col("problem").isNotNull()).select("file_name").distinct()
+    good = of_kind.where(F.col("fields").isNotNull()).join(rejected, "file_name", "left_anti")
+    return good.select("file_name", "line_no", *[typed(F.get(F.col("fields"), i), t).alias(name)
+                                                 for i, (name, t) in enumerate(SCHEMAS[kind])])
 
 
 def _missing(field: Column) -> Column:
     return field.isNull() | (field == "NA")
 
 
-def customers_lenient(lines: DataFrame) -> DataFrame:
+def customers_lenient(checked: DataFrame) -> DataFrame:
     """Notebook-style customer load.
 
     ``NA`` or an empty field is missing. A file is rejected whole when a line
@@ -168,7 +164,7 @@ def customers_lenient(lines: DataFrame) -> DataFrame:
     subscription date that is neither missing nor a real date. An unparsable
     cancel date becomes NULL, and a missing channel becomes ``Unknown``.
     """
-    parsed = data_lines(lines).where(F.col("kind") == "customers")
+    parsed = checked.where((F.col("kind") == "customers") & F.col("fields").isNotNull())
     f = [F.get(F.col("fields"), i) for i in range(5)]
     bad = ((F.size("fields") != 5)
            | ~(_missing(f[0]) | is_integer(f[0]))
@@ -191,14 +187,14 @@ def customers_lenient(lines: DataFrame) -> DataFrame:
 USAGE_NAMES = ["CUSTOMERID", "action_type_id", "total_usage"]
 
 
-def usage_by_header(lines: DataFrame) -> DataFrame:
+def usage_by_header(checked: DataFrame) -> DataFrame:
     """Usage files bound by header name, so column order does not matter.
 
     A file is rejected whole when its header lacks a name, a line has another
     field count than the header, or a named field is not an integer (``NA``
     or empty is NULL).
     """
-    usage_lines = lines.where(file_kind("file_name") == "usage")
+    usage_lines = checked.where(F.col("kind") == "usage")
     header = (usage_lines.where(F.col("line_no") == 1)
               .select("file_name",
                       F.transform(split_fields(clean_line("line")),
@@ -206,7 +202,7 @@ def usage_by_header(lines: DataFrame) -> DataFrame:
     positions = header.select(
         "file_name", F.size("names").alias("width"),
         *[F.array_position("names", n).alias(f"pos_{n}") for n in USAGE_NAMES])
-    parsed = data_lines(usage_lines).join(positions, "file_name", "left")
+    parsed = usage_lines.where(F.col("fields").isNotNull()).join(positions, "file_name", "left")
     values = {n: F.when(F.col(f"pos_{n}") > 0, F.element_at("fields", F.col(f"pos_{n}").cast("int")))
               for n in USAGE_NAMES}
     missing_name = F.lit(False)

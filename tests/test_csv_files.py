@@ -36,6 +36,14 @@ def test_strict_load_fails_on_a_bad_date(spark, scratch):
         csv_files.require_valid(df)
 
 
+@pytest.mark.parametrize("value", ["+7", " 7", "7.0", "٧", "99999999999999999999"])
+def test_an_integer_is_a_minus_sign_and_digits(spark, scratch, value):
+    path = write(f"{scratch}/u.csv", f"CUSTOMERID,action_type_id,total_usage\n-5,1,2\n{value},1,2\n")
+    for load in (csv_files.load_usage_csv, csv_files.load_usage_by_header):
+        with pytest.raises(Exception):
+            load(spark, path).collect()
+
+
 def test_lenient_customers(spark, scratch):
     path = write(f"{scratch}/c.csv", "a,b,c,d,e\n1,2024-01-01,,2024-01-02,03/15/2024\n2,2024-01-03,SEO,NA,NA\n")
     rows = {r.customerid: r for r in csv_files.load_customers_lenient(spark, path).collect()}

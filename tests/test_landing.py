@@ -30,7 +30,7 @@ BAD_USAGE_LINES = ["CUSTOMERID,action_type_id,total_usage", "1,2,12.0", "1,2,1e3
 
 def lines_df(spark, files):
     rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    return landing.checked_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
 
 
 def test_split_fields(spark):
@@ -46,7 +46,7 @@ def test_status_and_audit(spark):
     assert status["d/customers_a.csv"].first_bad_line == 6
     assert status["d/customers_a.csv"].data_lines == 4
     assert status["d/customers_b.csv"].first_bad_line == 2
-    audit = {(r.file_name, r.line_no): (r.reason, r.column_name) for r in landing.landing_line_audit(lines).collect()}
+    audit = {(r.file_name, r.line_no): (r.reason, r.column_name) for r in landing.line_audit(lines).collect()}
     assert audit[("d/customers_b.csv", 2)] == ("bad_date", "signup_date")
     assert audit[("d/customers_b.csv", 3)] == ("bad_date", "cancel_date")
     assert audit[("d/customers_b.csv", 4)] == ("bad_integer", "customerid")
@@ -101,3 +101,24 @@ def test_long_and_odd_quoted_fields(spark):
     got = [r[1] for r in df.select("i", landing.split_fields(df.t)).orderBy("i").collect()]
     assert got == [["a", long, "b"], ['ab"c,d"e', "f"], ['"' * 3_000, "z"], ["p\u0001q", "r\u0002a"], ['"a"b",c'],
                    [None, None]]
+
+
+def test_carriage_returns(spark):
+    """One at the end of a line is dropped; any other belongs to its field."""
+    header = "CUSTOMERID,action_type_id,total_usage"
+    files = {"d/usage_one.csv": [header, "12,1,3\r"], "d/usage_inside.csv": [header, "12\r,1,3"],
+             "d/usage_two.csv": [header, "12,1,3\r\r"], "d/usage_quoted.csv": [header, '"12\r",1,3'],
+             "d/usage_newline.csv": [header, '"12\n",1,3'],
+             "d/customers_date.csv": ["a,b,c,d,e", "1,2024-01-05\r,PPC,,"],
+             "d/customers_id.csv": ["a,b,c,d,e", "1\r,2024-01-05,PPC,,"]}
+    lines = lines_df(spark, files)
+    assert [r.file_name for r in landing.file_status(lines).where("status = 'loaded'").collect()] == ["d/usage_one.csv"]
+    assert {r.file_name for r in landing.usage_by_header(lines).collect()} == {"d/usage_one.csv"}
+    assert landing.customers_lenient(lines).count() == 0
+    assert landing.line_audit(lines).where("line_no = 2").count() == len(files) - 1
+
+
+def test_files_without_data_lines_are_loaded(spark):
+    status = landing.file_status(lines_df(spark, {"d/usage_a.csv": ["a,b,c"], "d/usage_b.csv": ["a,b,c", "", "\r"]}))
+    assert sorted(map(tuple, status.collect())) == [("d/usage_a.csv", "usage", 0, "loaded", None),
+                                                    ("d/usage_b.csv", "usage", 0, "loaded", None)]

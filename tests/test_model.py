@@ -4,6 +4,8 @@ synthetic input made up for the tests."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,18 +49,21 @@ def newton_solution(x, y, c=1.0):
     return b
 
 
-def design(fitted, features):
-    tr = drivers.training_rows(features)
-    x = np.array([r[0] for r in tr.orderBy("customerid").select(fitted.feature_array(tr)).collect()])
-    y = np.array([r[0] for r in tr.orderBy("customerid").select("churn_proxy").collect()], dtype=float)
-    return x, y
+def design(features):
+    """Scaled flags and tenure, then one column for each channel."""
+    rows = drivers.training_rows(features).toPandas().sort_values("customerid")
+    numeric = rows[drivers.numeric_features(ACTIONS)].to_numpy(float)
+    spread = numeric.std(0)
+    scaled = (numeric - numeric.mean(0)) / np.where(spread == 0, 1, spread)
+    channels = np.array(sorted(set(rows.channel)))
+    return np.hstack([scaled, rows.channel.to_numpy()[:, None] == channels]), rows.churn_proxy.to_numpy(float)
 
 
 def test_fit_matches_newton_solve(spark):
     features = synthetic_features(spark)
     fitted = model.fit_churn_model(features, ACTIONS)
     assert fitted.dropped_rows == 1 and fitted.training_rows == 600
-    x, y = design(fitted, features)
+    x, y = design(features)
     ref = newton_solution(x, y)
     got = np.append(fitted.coefficients, fitted.intercept)
     assert np.all((np.abs(got - ref) <= 1e-6) | (np.abs(got - ref) <= 1e-4 * np.abs(ref)))
@@ -73,7 +78,7 @@ def test_scores_and_auc(spark):
     features = synthetic_features(spark)
     fitted = model.fit_churn_model(features, ACTIONS)
     scored = model.score_churn(fitted, features).orderBy("customerid").collect()
-    x, y = design(fitted, features)
+    x, y = design(features)
     b = newton_solution(x, y)
     p_ref = 1 / (1 + np.exp(-(np.hstack([x, np.ones((len(y), 1))]) @ b)))
     p = np.array([r.churn_probability for r in scored])
@@ -105,21 +110,34 @@ def test_single_class_fails(spark):
         model.fit_churn_model(features, ACTIONS)
 
 
-def test_unseen_channel_scores_with_zero_one_hot(spark):
+def test_unseen_channel_adds_nothing(spark):
     features = synthetic_features(spark)
     fitted = model.fit_churn_model(features, ACTIONS)
-    other = features.limit(1).withColumn("channel", F.lit("New"))
-    assert model.score_churn(fitted, other).count() == 1
-    arr = other.select(drivers.one_hot("channel", fitted.categories).alias("v")).first().v
-    assert arr == [0.0] * len(fitted.categories)
+    row = drivers.training_rows(features).orderBy("customerid").first()
+    z = fitted.intercept + sum(beta * (row[name] - mean) / spread for beta, (name, (mean, spread))
+                               in zip(fitted.coefficients, fitted.stats.items()))
+    other = features.where(F.col("customerid") == row.customerid).withColumn("channel", F.lit("New"))
+    assert model.score_churn(fitted, other).first().churn_probability == pytest.approx(1 / (1 + np.exp(-z)))
+
+
+def test_one_hot_numbers_channels_in_order(spark):
+    rows = drivers.channel_one_hot(synthetic_features(spark)).collect()
+    order = [" ppc ", "Direct", "SEO", "Unknown"]
+    assert len(rows) == 600
+    assert all(r.channel_onehot == [float(c == r.channel) for c in order] for r in rows)
 
 
 def test_model_round_trip(spark, scratch):
     fitted = model.fit_churn_model(synthetic_features(spark), ACTIONS)
-    fitted.save(spark, f"{scratch}/model")
-    loaded = model.ChurnModel.load(spark, f"{scratch}/model")
-    assert loaded.coefficients == fitted.coefficients and loaded.categories == fitted.categories
-    assert loaded.stats == fitted.stats
+    assert model.newest_saved(spark, scratch) is None
+    # A save that was killed leaves a folder without the mark of success.
+    os.makedirs(f"{scratch}/killed")
+    first = fitted.save(spark, scratch)
+    os.remove(f"{first}/_SUCCESS")
+    assert model.newest_saved(spark, scratch) is None
+    second = fitted.save(spark, scratch)
+    assert model.newest_saved(spark, scratch).endswith(second)
+    assert model.ChurnModel.load(spark, second) == fitted
 
 
 def test_standardized_columns_have_unit_deviation(spark):

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from churnlens.functions.ordered import discrete_quantiles, prior_max, running_totals
+from churnlens.functions.ordered import discrete_quantiles, prior_max, row_numbers, running_totals
 
 
 def brute_quantile(values, q):
@@ -59,3 +59,10 @@ def test_quantile_of_large_integers_is_exact(spark):
     values = [2 ** 53 + 1, 2 ** 53 + 1, 2 ** 53 + 3]
     df = spark.createDataFrame([(v,) for v in values], "v long")
     assert discrete_quantiles(df, "v", [0.5]).first().q_0 == 2 ** 53 + 1
+
+
+def test_row_numbers_follow_the_order(spark):
+    words = [f"{a}{b}" for a in ("é", "Z", "a", "", "中") for b in range(40)]
+    rows = row_numbers(spark.createDataFrame([(w,) for w in reversed(words)], "w string").repartition(7), "w", "n")
+    assert {r.w: r.n for r in rows.collect()} == {w: i for i, w in enumerate(sorted(words))}
+    assert row_numbers(spark.createDataFrame([], "w string"), "w", "n").count() == 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -25,8 +27,32 @@ def test_saved_rows_are_enough_to_score(spark, data_root):
     want = sorted(score(r) for r in features)
     got = sorted(r.churn_probability for r in queries.churn_scores(spark, path).collect())
     assert got == pytest.approx(want, rel=1e-6)
-    scored = queries.new_customer_churn_scores(spark, path).collect()
-    assert scored and all(0 < r.churn_probability < 1 for r in scored)
+
+
+def test_new_customers_are_scored_by_the_saved_model(spark, data_root):
+    """Recomputed in Python from the saved parameters and the loaded rows."""
+    path = f"{data_root}/sf0.001"
+    saved = {r.feature: r for r in queries.churn_model_persisted(spark, path).collect()}
+    usage = defaultdict(int)
+    for r in queries.usage_csv_header_load(spark, path).collect():
+        usage[r.customerid, r.action_type_id] += r.total_usage or 0
+    customers = queries.customer_csv_lenient_load(spark, path).collect()
+    copies = Counter(r.customerid for r in customers if r.first_subscription_date and r.signup_date)
+    want = {}
+    for r in customers:
+        if r.first_subscription_date and r.signup_date:
+            z = saved["intercept"].coefficient
+            known = saved.get(f"channel_ohe__channel_{r.channel}")
+            z += known.coefficient if known else 0
+            for name, p in saved.items():
+                if p.feature_deviation:
+                    value = ((dt.date(2026, 4, 11) - r.signup_date).days if "tenure" in name
+                             else usage[r.customerid, int(name.rsplit("_", 1)[1])] * copies[r.customerid] > 0)
+                    z += p.coefficient * (value - p.feature_mean) / p.feature_deviation
+            want[r.file_name, r.line_no] = 1 / (1 + math.exp(-z))
+    got = {(r.file_name, r.line_no): r.churn_probability
+           for r in queries.new_customer_churn_scores(spark, path).collect()}
+    assert want and got == pytest.approx(want, rel=1e-6)
 
 
 def test_published_dashboard_serves_the_same_figures(spark, data_root):

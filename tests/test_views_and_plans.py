@@ -50,7 +50,7 @@ def test_views_follow_the_raw_tables(spark, published):
 
 
 def test_refresh_is_repeatable_and_fails_cleanly(spark, data_root, scratch):
-    lines = tables.landing_lines(spark, f"{data_root}/sf0.001")
+    lines = jobs.stage_lines(tables.landing_lines(spark, f"{data_root}/sf0.001"), f"{scratch}/lines")
     status = {r.file_name: r for r in queries.csv_strict_load(spark, f"{data_root}/sf0.001").collect()}
     good_c = sorted(n for n, r in status.items() if r.kind == "customers" and r.status == "loaded")[0]
     good_u = sorted(n for n, r in status.items() if r.kind == "usage" and r.status == "loaded")[0]
@@ -132,17 +132,17 @@ def test_quarantine_and_landing_jobs_write_what_they_promise(spark, data_root, s
     path = f"{data_root}/odd"
     ev, cr, lb = (tables.usage_events(spark, path), tables.customers_raw(spark, path),
                   tables.action_labels(spark, path))
-    passed = jobs.quarantine_events(ev, cr, lb, f"{scratch}/quarantine")
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
-    assert passed.count() + quarantined.count() == ev.count()
+    bad = jobs.quarantine_events(ev, cr, lb, f"{scratch}/check")
+    quarantined, passed = (spark.read.parquet(f"{scratch}/check/{name}") for name in ("quarantine", "events"))
+    assert passed.count() + quarantined.count() == ev.count() and bad.count() == quarantined.count()
     assert quarantined.where("reason IS NULL").count() == 0
-    lines = tables.landing_lines(spark, path)
-    audit = jobs.quarantine_bad_lines(lines, f"{scratch}/bad_lines")
-    assert spark.read.parquet(f"{scratch}/bad_lines").count() == audit.count()
-    status = jobs.load_landing_files(lines, f"{scratch}/c", f"{scratch}/u").collect()
+    assert passed.exceptAll(ev).count() == 0
+    found = queries.landing_line_audit(spark, path, scratch)
+    assert spark.read.parquet(f"{scratch}/bad_lines").count() == found.count()
+    status = queries.csv_strict_load(spark, path, scratch).collect()
     loaded = {r.file_name for r in status if r.status == "loaded"}
-    written = {r.file_name for r in spark.read.parquet(f"{scratch}/c").select("file_name").distinct().collect()} | \
-        {r.file_name for r in spark.read.parquet(f"{scratch}/u").select("file_name").distinct().collect()}
+    written = {r.file_name for kind in ("customers", "usage")
+               for r in spark.read.parquet(f"{scratch}/{kind}").select("file_name").distinct().collect()}
     assert written == loaded
 
 
