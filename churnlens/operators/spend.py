@@ -1,10 +1,11 @@
-"""Marketing spend joined to acquisition: cost per signup and subscriber, and the return on it."""
+"""Marketing spend against acquisition and revenue, and billing against subscriptions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.functions.dates import month_start
+from churnlens.functions.joins import left_join_keyed
 from churnlens.functions.text import normalize_channel
 
 
@@ -40,22 +41,54 @@ def channel_cac(spend: DataFrame, dim: DataFrame) -> DataFrame:
         F.try_divide(amount.cast("double"), subs_n.cast("double")).alias("cost_per_subscriber"))
 
 
+def acquisition(customers_raw: DataFrame) -> DataFrame:
+    """(customerid, channel, signup_date): where each customer was acquired.
+
+    A customer is placed once, by the row with the earliest signup date (ties:
+    the smallest channel label).
+    """
+    return (customers_raw.where(F.col("customerid").isNotNull() & F.col("signup_date").isNotNull())
+            .groupBy("customerid")
+            .agg(F.min(F.struct("signup_date", normalize_channel("channel").alias("channel"))).alias("first"))
+            .select("customerid", "first.channel", "first.signup_date"))
+
+
 def channel_roi(spend: DataFrame, customers_raw: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per channel and month: spend, the customers placed there and their revenue to date.
 
-    A customer is placed once, by the row with the earliest signup date (ties:
-    the smallest channel label). Revenue is summed per customer before the join.
+    Revenue is summed per customer before the join.
     """
-    placed = (customers_raw.where(F.col("customerid").isNotNull() & F.col("signup_date").isNotNull())
-              .groupBy("customerid")
-              .agg(F.min(F.struct("signup_date", normalize_channel("channel").alias("channel"))).alias("first")))
     billed = (revenue.where(F.col("customerid").isNotNull())
               .groupBy("customerid").agg(F.sum("revenue_usd").alias("revenue_usd")))
-    earned = (placed.join(billed, "customerid", "left")
-              .groupBy("first.channel", month_start("first.signup_date").alias("month_start"))
+    earned = (acquisition(customers_raw).join(billed, "customerid", "left")
+              .groupBy("channel", month_start("signup_date").alias("month_start"))
               .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue_usd").alias("revenue_usd")))
     both = _spent(spend).join(earned, ["channel", "month_start"], "full").select(
         "channel", "month_start", _usd("spend_usd").alias("spend_usd"),
         F.coalesce("customers", F.lit(0)).alias("customers"), _usd("revenue_usd").alias("revenue_usd"))
     return both.withColumn("roi", F.try_divide((F.col("revenue_usd") - F.col("spend_usd")).cast("double"),
                                                F.col("spend_usd").cast("double")))
+
+
+def revenue_reconciliation(customers_raw: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Billed amounts that the customer's dates don't explain, and subscribers never billed.
+
+    Each amount gets the first reason that holds. Customers shrink to one row
+    each before the join, and amounts without a customer never meet it.
+    """
+    dates = (customers_raw.where(F.col("customerid").isNotNull()).groupBy("customerid")
+             .agg(F.min("first_subscription_date").alias("_subscribed"), F.max("cancel_date").alias("_cancelled"))
+             .withColumn("_known", F.lit(True)))
+    month = month_start("revenue_month")
+    reason = (F.when(F.col("customerid").isNull(), "missing_customer")
+              .when(F.col("_known").isNull(), "unknown_customer")
+              .when(F.col("_subscribed").isNull(), "never_subscribed")
+              .when(month < month_start("_subscribed"), "before_subscription")
+              .when((F.col("revenue_usd") > 0) & (month > month_start("_cancelled")), "after_cancel"))
+    columns = ["revenue_id", "customerid", "revenue_month", "revenue_usd"]
+    unexplained = (left_join_keyed(revenue, dates, "customerid").select(reason.alias("reason"), *columns)
+                   .where(F.col("reason").isNotNull()))
+    billed = revenue.where(F.col("customerid").isNotNull()).select("customerid").distinct()
+    never = (dates.where(F.col("_subscribed").isNotNull()).join(billed, "customerid", "left_anti")
+             .select(F.lit("never_billed").alias("reason"), "customerid"))
+    return unexplained.unionByName(never, allowMissingColumns=True)

@@ -15,7 +15,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnlens.operators import cleaning, cohorts, drivers, events, kpis, model, north_star, spend, validation
+from churnlens.operators import (cleaning, cohorts, drivers, events, kpis, lifecycle, model, north_star, spend,
+                                 validation)
 from churnlens.plans import jobs
 from churnlens.session import checkpoint_root, new_state_dir
 from churnlens.sources import landing, sinks, tables
@@ -466,6 +467,47 @@ def core_action_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _deduped(spark, data_dir))
 
 
+# Subscriptions over time -------------------------------------------------------
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscriptions still running after n days, per channel."""
+    return lifecycle.churn_survival_curve(tables.customers_raw(spark, data_dir))
+
+
+def active_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returned and lost active users per channel and month."""
+    return lifecycle.active_user_growth(tables.customers_raw(spark, data_dir), _deduped(spark, data_dir))
+
+
+def usage_by_subscription_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What trial, paying and cancelled customers use.
+
+    Every event is written with its customer's status at that time to ``events``
+    in the folder ``output`` (by default a new one under the checkpoint folder)."""
+    path = f"{output or new_state_dir(spark, 'usage-by-status')}/events"
+    lifecycle.events_with_status(tables.customers_raw(spark, data_dir), _deduped(spark, data_dir)).write.parquet(path)
+    return lifecycle.usage_by_status(spark.read.parquet(path))
+
+
+def early_core_action_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later churn of subscribers by the core actions of their first 30 days."""
+    return lifecycle.early_core_action_retention(tables.customers_raw(spark, data_dir),
+                                                 tables.usage_events(spark, data_dir), _deduped(spark, data_dir))
+
+
+def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present subscriber's probability of cancelling within the next 90 days."""
+    actions = drivers.action_ids(tables.action_labels(spark, data_dir))
+    snapshots = lifecycle.subscriber_snapshots(tables.customers_raw(spark, data_dir), _deduped(spark, data_dir), actions)
+    return lifecycle.churn_early_warning(snapshots.checkpoint(), actions)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed amounts that no subscription explains, and subscribers never billed."""
+    return spend.revenue_reconciliation(tables.customers_raw(spark, data_dir),
+                                        tables.subscription_revenue(spark, data_dir))
+
+
 # CSV drops -------------------------------------------------------------------
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
