@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import storage
 from churnlens.llm.textbytes import text_slices
-from churnlens.llm.tokens import encoder
+from churnlens.llm.tokens import TEXT_BYTES, encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -36,7 +36,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         enc, part, done = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], enc.dtype).tobytes()
         for batch in batches:
-            for rows, _, _ in text_slices(batch):
+            for rows, _, _ in text_slices(batch, limit=TEXT_BYTES):
                 tokens = [ids + end for ids in enc.encode(rows.column("text").fill_null("").to_pylist())]
                 counts = np.array([len(t) for t in tokens], np.int64) // enc.dtype.itemsize
                 before = done + np.cumsum(counts) - counts

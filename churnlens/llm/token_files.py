@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import storage
 from churnlens.llm.textbytes import text_slices
-from churnlens.llm.tokens import encoder
+from churnlens.llm.tokens import TEXT_BYTES, encoder
 from churnlens.session import new_state_dir
 
 END_ID = 2
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.rec"
         file, at, done = None, 0, 0
         for batch in batches:
-            for docs_part, _, _ in text_slices(batch):
+            for docs_part, _, _ in text_slices(batch, limit=TEXT_BYTES):
                 if file is None:
                     target.create_dir(base, recursive=True)
                     file = target.open_output_stream(f"{base}/{name}")

@@ -14,7 +14,9 @@ import re
 import numpy as np
 
 # Chunks a worker remembers: bounds its memory. The half not used lately is forgotten first.
-MEMO_CHUNKS = 2_000_000
+MEMO_CHUNKS = 1_500_000
+# Bytes of text to encode at once: the more, the fewer chunks are looked up again.
+TEXT_BYTES = 6 << 20
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # ASCII marks but the apostrophe, which begins endings such as 's.
@@ -105,27 +107,27 @@ class TokenEncoder:
         if len(self._first) + len(self._later) > MEMO_CHUNKS // 2:
             self._first, self._later, self._earlier = {}, {}, self._later
         out: list[bytes] = [b""] * len(texts)
-        whole, waiting, missing = [], [], set()
+        whole, cut = [], []
         for i, text in enumerate(texts):
-            if _SPACE_RUN.search(text) or any(s in text for s in self._special):
+            # A vocabulary that marks the ends of words drops all white space.
+            if not self._marks_ends and _SPACE_RUN.search(text) or any(s in text for s in self._special):
                 whole.append(i)
-                continue
-            chunks = text.split(" ")
-            ids = [self._first.get(chunks[0]), *map(self._later.get, chunks[1:])]
-            if None in ids:
-                waiting.append((i, chunks))
-                missing.update(chunks[1:])
             else:
-                out[i] = b"".join(ids)
+                first, *chunks = text.split(" ")
+                cut.append((i, first, chunks))
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
-        missing -= self._later.keys()
+        self._learn_first({first for _, first, _ in cut})
+        # Each distinct chunk is looked up once among all that are known, and then in this small set.
+        here = dict.fromkeys(set().union(*(chunks for _, _, chunks in cut)))
+        later = self._later
+        missing = here.keys() - later.keys()
         again = missing & self._earlier.keys()
-        self._later.update([(x, self._earlier[x]) for x in again])
-        self._learn_first({chunks[0] for _, chunks in waiting})
+        later.update([(x, self._earlier[x]) for x in again])
         self._learn_later(list(missing - again))
-        for i, chunks in waiting:
-            out[i] = b"".join([self._first[chunks[0]], *map(self._later.get, chunks[1:])])
+        here = dict(zip(here, map(later.__getitem__, here)))
+        for i, first, chunks in cut:
+            out[i] = self._first[first] + b"".join(map(here.__getitem__, chunks))
         return out
 
 
