@@ -14,9 +14,9 @@ import re
 import numpy as np
 
 # Chunks a worker remembers: bounds its memory. The half not used lately is forgotten first.
-MEMO_CHUNKS = 1_500_000
+MEMO_CHUNKS = 1_000_000
 # Bytes of text to encode at once: the more, the fewer chunks are looked up again.
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 3 << 20
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # ASCII marks but the apostrophe, which begins endings such as 's.
@@ -29,7 +29,8 @@ _RUN = re.compile(rf"[{_LETTERS}]+|[0-9]+|[{_MARKS}]+|\n")
 _RUNS = re.compile(rf"[{_LETTERS}0-9{_MARKS}]+(?:\n[{_LETTERS}0-9{_MARKS}]+)*")
 # A space inside or at the end of a white-space run belongs to one token with its neighbours.
 _SPACE_RUN = re.compile(r"\s (?!\S)")
-_JOINED = 1_000
+_JOINED = 500
+_HELD = 32
 
 
 class TokenEncoder:
@@ -56,8 +57,9 @@ class TokenEncoder:
         self._earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results take far more memory than the ids, so few are held at once.
+        return [np.array(e.ids, self.dtype).tobytes() for i in range(0, len(texts), _HELD)
+                for e in self._tokenizer.encode_batch_fast(texts[i:i + _HELD], add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of runs of letters, each after a space."""
