@@ -45,7 +45,6 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                     [pa.array(np.full(len(counts), part, np.int32)), pa.array(before), rows.column("doc_id"),
                      pa.array(counts), pa.array(tokens, pa.binary())],
                     ["part", "part_start", "doc_id", "doc_tokens", "tokens"])
-        enc.rest()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(encode, _TOKENS)

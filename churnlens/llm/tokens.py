@@ -104,10 +104,6 @@ class TokenEncoder:
         new = [x for x in chunks if x not in self._first]
         self._first.update(zip(new, self._encode(new)))
 
-    def rest(self) -> None:
-        """Between tasks, keep only the chunks used lately: other work may follow in this process."""
-        self._earlier = {}
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text; no special token is added."""
         if len(self._first) + len(self._later) > MEMO_CHUNKS // 2:
