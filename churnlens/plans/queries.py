@@ -20,7 +20,7 @@ from churnlens.operators import (cleaning, cohorts, drivers, events, kpis, lifec
 from churnlens.plans import jobs
 from churnlens.session import checkpoint_root, new_state_dir
 from churnlens.sources import landing, sinks, tables
-from churnlens.streaming import active_users, feed, usage_totals
+from churnlens.streaming import active_users, feed, sessions, usage_totals
 
 
 def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,30 +616,32 @@ def churn_driver_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams -----------------------------------------------------------------------
 
-def _staged_events(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, str]:
-    events_df = tables.usage_events(spark, data_dir)
+def _replayed(spark: SparkSession, data_dir: str, purpose: str, start) -> str:
     state = new_state_dir(spark, purpose)
-    feed.stage_feed(events_df, f"{state}/feed")
-    return feed.read_feed(spark, f"{state}/feed", events_df.schema), state
+    feed.replay(tables.usage_events(spark, data_dir), state, start)
+    return state
 
 
 def event_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the usage-totals stream and read the
     resulting totals table."""
-    stream, state = _staged_events(spark, data_dir, "usage-totals")
-    usage_totals.start_usage_totals(stream, state).awaitTermination()
+    state = _replayed(spark, data_dir, "usage-totals", usage_totals.start_usage_totals)
     return usage_totals.read_usage_totals(spark, state)
 
 
 def usage_totals_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage stream's totals table after compaction: one stored row per customer and action."""
-    stream, state = _staged_events(spark, data_dir, "usage-compaction")
-    usage_totals.start_usage_totals(stream, state).awaitTermination()
+    state = _replayed(spark, data_dir, "usage-compaction", usage_totals.start_usage_totals)
     return usage_totals.compact_usage_totals(spark, state)
 
 
 def active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the streaming daily-active-users job."""
-    stream, state = _staged_events(spark, data_dir, "active-users")
-    active_users.start_active_users(stream, state).awaitTermination()
+    state = _replayed(spark, data_dir, "active-users", active_users.start_active_users)
     return active_users.read_daily_active_users(spark, state)
+
+
+def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the event table through the session stream and read the stored sessions."""
+    state = _replayed(spark, data_dir, "usage-sessions", sessions.start_usage_sessions)
+    return sessions.read_usage_sessions(spark, state)

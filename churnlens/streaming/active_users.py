@@ -83,7 +83,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
             .persist(StorageLevel.MEMORY_AND_DISK)
         pairs = (assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
                  .select(utc_date("event_time").alias("activity_date"), "customerid").distinct())
-        pairs.write.mode("overwrite").partitionBy("activity_date").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
+        # Gathered by date first, or every task would write a file for every date.
+        pairs.hint("rebalance", "activity_date").write.mode("overwrite").partitionBy("activity_date").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
         # The in-batch prior maximum never falls as arrival time grows, so its
         # largest value is the greatest event time before the last arrival.
         mark = assessed.agg(

@@ -3,7 +3,10 @@ helpers for state kept next to a streaming query's checkpoint."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def stage_feed(df: DataFrame, folder: str) -> str:
@@ -21,6 +24,29 @@ def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
+def deliveries(events: DataFrame, count: int) -> list[DataFrame]:
+    """``events`` in about equal parts, each of which arrived before the next one."""
+    shares = [i / count for i in range(1, count)]
+    bounds = events.agg(F.percentile_approx("ingested_at", shares)).first()[0] if shares else None
+    parts, rest = [], events
+    for bound in sorted(set(bounds or [])):
+        parts.append(rest.where(F.col("ingested_at") <= F.lit(bound)))
+        rest = rest.where(F.col("ingested_at") > F.lit(bound))
+    return [*parts, rest]
+
+
+def replay(events: DataFrame, state_dir: str, start: Callable[[DataFrame, str], StreamingQuery],
+           count: int = 3) -> None:
+    """Run a streaming job over a stored event table as a schedule would.
+
+    Each delivery lands in the feed folder, and the job is started again from
+    its checkpoint to take it up, so batches come in arrival order.
+    """
+    for part in deliveries(events, count):
+        stage_feed(part, f"{state_dir}/feed")
+        start(read_feed(events.sparkSession, f"{state_dir}/feed", events.schema), state_dir).awaitTermination()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -31,21 +31,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.events import EVENT_COLUMNS, events_dedup
+from churnlens.streaming.copies import better_copies, store_copies, stored_copies
 from churnlens.streaming.feed import path_exists
 
 KEYS = ["customerid", "action_type_id"]
 TOTALS = ["total_usage", "events", "first_event_time", "last_event_time"]
 # A batch that stopped while writing can leave a folder without files, so
 # stored state is read by these schemas and never by looking at a file.
-SEEN_SCHEMA = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
-               "usage_count long, ingested_at timestamp, batch_id long")
 TOTALS_SCHEMA = ("customerid long, action_type_id long, total_usage long, events long, "
                  "first_event_time timestamp, last_event_time timestamp, batch_id long")
 COMPACTIONS_SCHEMA = "through long, path string"
 
-# Copies of an event are compared in this order; NULL comes before every value.
-_RANK = ["ingested_at", *(c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at"))]
-
 
 def usage_totals(events: DataFrame) -> DataFrame:
     """The totals over a whole (batch) table of events."""
@@ -59,32 +55,10 @@ def _sum_events(kept: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
 
 
-def _stored_copies(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, f"{state_dir}/seen"):
-        return None
-    return spark.read.schema(SEEN_SCHEMA).parquet(f"{state_dir}/seen").where(F.col("batch_id") < before)
-
-
-def _better_copies(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The batch's events that are new or replace a stored copy, with the replaced copy's keys."""
-    new = events_dedup(batch)
-    if stored is None:
-        return new.select("*", F.lit(False).alias("replaces"),
-                          *[F.lit(None).cast("long").alias(f"old_{k}") for k in KEYS])
-    span = batch.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    near = stored.where(F.col("event_id").between(span["lo"], span["hi"]))
-    old = events_dedup(near.join(batch.select("event_id").distinct(), "event_id", "left_semi")).select(
-        "event_id", F.struct(*_RANK).alias("old"))
-    return (new.join(old, "event_id", "left")
-            .where(F.col("old").isNull() | (F.struct(*_RANK) < F.col("old")))
-            .select(*EVENT_COLUMNS, F.col("old").isNotNull().alias("replaces"),
-                    *[F.col(f"old.{k}").alias(f"old_{k}") for k in KEYS]))
-
-
 def _summed_afresh(changed: DataFrame, stored: DataFrame) -> DataFrame:
     """Totals from the stored copies of each key that gained or lost a replaced event; 0 events if none is left."""
-    replaced = changed.where("replaces")
-    keys = (replaced.select(*KEYS).unionByName(replaced.select(*[F.col(f"old_{k}").alias(k) for k in KEYS]))
+    replaced = changed.where("old IS NOT NULL")
+    keys = (replaced.select(*KEYS).unionByName(replaced.select(*[F.col(f"old.{k}").alias(k) for k in KEYS]))
             .dropna().distinct())
     kept = events_dedup(stored.select(*EVENT_COLUMNS).unionByName(changed.select(*EVENT_COLUMNS)))
     return keys.join(_sum_events(kept.join(keys, KEYS, "left_semi")), KEYS, "left").select(
@@ -94,20 +68,18 @@ def _summed_afresh(changed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
-    stored = _stored_copies(spark, state_dir, batch_id)
-    changed = _better_copies(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stored_copies(spark, state_dir, batch_id)
+    changed = better_copies(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Sorted ids let later batches skip the files that hold none of theirs.
-        (changed.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
-         .write.mode("overwrite").parquet(f"{state_dir}/seen/batch_id={batch_id}"))
-        added = _sum_events(changed.where("NOT replaces"))
+        store_copies(changed, state_dir, batch_id)
+        added = _sum_events(changed.where("old IS NULL"))
         current = _current_totals(spark, state_dir, batch_id)
         if current is not None:
             touched = current.join(added.select(*KEYS), KEYS, "left_semi")
             added = touched.unionByName(added).groupBy(*KEYS).agg(
                 F.sum("total_usage").alias("total_usage"), F.sum("events").alias("events"),
                 F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
-        if stored is not None and not changed.where("replaces").isEmpty():
+        if stored is not None and not changed.where("old IS NOT NULL").isEmpty():
             afresh = _summed_afresh(changed, stored)
             added = added.join(afresh.select(*KEYS), KEYS, "left_anti").unionByName(afresh)
         added.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
