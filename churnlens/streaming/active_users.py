@@ -13,10 +13,9 @@ Each micro-batch is handled in ``foreachBatch`` with distributed steps:
   its latest arrival time, the greatest event time of all its rows and of
   its rows before that latest arrival time (so arrivals that share a time
   stamp across a batch boundary are still compared correctly);
-* kept active (date, customer) pairs, the batch's mark and its dropped-row
-  count are written to partitions named after the batch id, replaced if the
-  batch is re-run, and the day counts of the dates the batch touched are
-  recomputed and written the same way.
+* active (date, customer) pairs that no earlier batch counted, their number per
+  date, the batch's mark and its dropped-row count are written to partitions
+  named after the batch id, which are replaced if the batch is run again.
 
 The result therefore does not depend on where the stream is cut into
 batches, and a restart from the checkpoint neither loses nor double counts.
@@ -39,8 +38,8 @@ ALLOWANCE = dt.timedelta(hours=48)
 # stored state is read by these schemas and never by looking at a file.
 MARKS_SCHEMA = ("last_arrival timestamp, max_event timestamp, max_event_before_last timestamp, "
                 "dropped_rows long, rows long, batch_id long")
-PAIRS_SCHEMA = "customerid long, batch_id long, activity_date date"
-DAYS_SCHEMA = "activity_date date, active_users long, batch_id long"
+PAIRS_SCHEMA = "activity_date date, customerid long, batch_id long"
+DAYS_SCHEMA = "activity_date date, new_users long, batch_id long"
 
 
 def _carried(spark: SparkSession, state_dir: str, batch_id: int):
@@ -81,10 +80,17 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         late = F.coalesce(F.unix_micros("event_time") < limit - F.lit(micros), F.lit(False))
         assessed = rows.join(inside, "ingested_at", "left").withColumn("_late", late) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        pairs = (assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0))
-                 .select(utc_date("event_time").alias("activity_date"), "customerid").distinct())
-        # Gathered by date first, or every task would write a file for every date.
-        pairs.hint("rebalance", "activity_date").write.mode("overwrite").partitionBy("activity_date").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
+        kept = assessed.where(~F.col("_late") & F.col("customerid").isNotNull() & (F.col("usage_count") > 0)).select(
+            utc_date("event_time").alias("activity_date"), "customerid")
+        pairs = kept.distinct()
+        if path_exists(spark, f"{state_dir}/pairs"):
+            first, last = kept.agg(F.min("activity_date"), F.max("activity_date")).first()
+            counted = (spark.read.schema(PAIRS_SCHEMA).parquet(f"{state_dir}/pairs")
+                       .where((F.col("batch_id") < batch_id) & F.col("activity_date").between(first, last)))
+            pairs = pairs.join(counted, ["activity_date", "customerid"], "left_anti")
+        # Dates in order let later batches skip the files that hold none of theirs.
+        (pairs.sortWithinPartitions("activity_date", "customerid")
+         .write.mode("overwrite").parquet(f"{state_dir}/pairs/batch_id={batch_id}"))
         # The in-batch prior maximum never falls as arrival time grows, so its
         # largest value is the greatest event time before the last arrival.
         mark = assessed.agg(
@@ -94,14 +100,9 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
             F.count_if(F.col("_late")).alias("dropped_rows"),
             F.count(F.lit(1)).alias("rows"))
         mark.write.mode("overwrite").parquet(f"{state_dir}/marks/batch_id={batch_id}")
-        # Pairs lie in folders by date, so only the dates that this batch touched are read.
-        touched = pairs.select("activity_date").distinct()
-        all_pairs = (spark.read.schema(PAIRS_SCHEMA).parquet(f"{state_dir}/pairs")
-                     .where(F.col("batch_id") <= batch_id))
-        day_counts = (all_pairs.join(touched, "activity_date", "left_semi")
-                      .select("activity_date", "customerid").distinct()
-                      .groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users")))
-        day_counts.write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={batch_id}")
+        (spark.read.schema(PAIRS_SCHEMA).parquet(f"{state_dir}/pairs").where(F.col("batch_id") == batch_id)
+         .groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users"))
+         .write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={batch_id}"))
         assessed.unpersist()
     finally:
         rows.unpersist()
@@ -121,9 +122,9 @@ def start_active_users(events_stream: DataFrame, state_dir: str, allowance: dt.t
 
 
 def read_daily_active_users(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest day counts: one row per date with an active kept event."""
+    """Day counts so far: one row per date with an active kept event."""
     days = spark.read.schema(DAYS_SCHEMA).parquet(f"{state_dir}/days")
-    return (days.groupBy("activity_date").agg(F.max_by("active_users", "batch_id").alias("active_users")))
+    return days.groupBy("activity_date").agg(F.sum("new_users").alias("active_users"))
 
 
 def dropped_late_rows(spark: SparkSession, state_dir: str) -> int:
