@@ -44,23 +44,25 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = M
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """Remove from every text the lines that exceed ``max_share`` of its site's pages.
 
-    Adds ``n_lines_dropped``. All rows and columns are kept: a text left with no
+    Adds ``n_lines_dropped``, which replaces a column of that name. All rows and
+    other columns are kept: a text left with no
     line is empty, and a NULL text stays NULL. Lines are compared without
     leading and trailing spaces. Pages with a NULL site count as one site, and
     repeated rows as pages of their own.
     """
     found = storage.staged(boilerplate_lines(docs, site, max_share, min_pages), "boilerplate")
-    found = found.select(F.col("site").alias("_site"), F.col("dropped_lines").alias("_dropped_lines"))
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_dropped_lines"), _key(x)))
-    listed = F.col("_dropped_lines").isNotNull() & F.col("text").isNotNull()
-    joined = docs.join(found, docs[site].eqNullSafe(found["_site"]), "left")
-    return (joined.withColumn("_kept", F.when(listed, kept))
-            .withColumn("n_lines_dropped",
-                        F.when(listed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
-            .withColumn("text", F.when(F.col("n_lines_dropped") > 0, F.array_join("_kept", "\n"))
-                        .otherwise(F.col("text")))
-            .drop("_site", "_dropped_lines", "_kept"))
+    # The page's own columns stay in one struct, where no name can clash with those added here.
+    pages = docs.select(F.struct("*").alias("page"))
+    text = F.col("page")["text"]
+    listed = F.col("dropped_lines").isNotNull() & text.isNotNull()
+    kept = F.filter(_lines(text), lambda x: ~F.array_contains(F.col("dropped_lines"), _key(x)))
+    joined = (pages.join(found, F.col("page")[site].eqNullSafe(F.col("site")), "left")
+              .withColumn("kept_lines", F.when(listed, kept))
+              .withColumn("n_dropped", F.when(listed, F.size(_lines(text)) - F.size("kept_lines")).otherwise(0)))
+    shorter = F.when(F.col("n_dropped") > 0, F.array_join("kept_lines", "\n")).otherwise(text)
+    return joined.select(
+        *((shorter if c == "text" else F.col("page")[c]).alias(c) for c in docs.columns if c != "n_lines_dropped"),
+        F.col("n_dropped").cast("long").alias("n_lines_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Tell a text's language in two steps: its language family, then the language within it.
 
-Each step is a set of one-versus-rest linear support vector machines over the
-shares of hashed letter triples.
+Both steps use linear support vector machines over the shares of hashed letter
+triples: one for each family against the rest, then one for each pair of
+languages within a family, which vote.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Weights of all classifiers side by side, families first, then each family's languages."""
+    """Weights of all classifiers side by side, families first, then each family's pairs of languages."""
 
     families: list[str]
     languages: dict[str, list[str]]
@@ -72,6 +74,8 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         size = np.maximum(np.diff(offsets), 1)[:, None]
+        if not self.families:
+            return [UNKNOWN] * len(size), np.zeros(len(size))
         margins = _per_text(self.weights[letter_triples(data, offsets)], offsets) / size + self.intercepts
         k = len(self.families)
         family, sure = _most_likely(margins[:, :k])
@@ -79,10 +83,11 @@ class LanguageModel:
         for f, name in enumerate(self.families):
             own = family == f
             languages = self.languages[name]
-            best, share = _most_likely(margins[own, k:k + len(languages)])
+            pairs = len(languages) * (len(languages) - 1) // 2
+            best, share = _most_votes(margins[own, k:k + pairs], len(languages))
             names[own] = np.array(languages, object)[best]
             score[own] = sure[own] * share
-            k += len(languages)
+            k += pairs
         return names.tolist(), score
 
 
@@ -94,6 +99,20 @@ def _most_likely(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return margins.argmax(1), power.max(1) / power.sum(1)
 
 
+def _most_votes(margins: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class that wins most of its pairs, of equals the one with the larger margins, and its share of a softmax."""
+    votes, total = np.zeros((len(margins), n)), np.zeros((len(margins), n))
+    for margin, (a, b) in zip(margins.T, combinations(range(n), 2)):
+        total[:, a] += margin
+        total[:, b] -= margin
+        votes[:, a] += margin >= 0
+        votes[:, b] += margin < 0
+    # The margins' part stays below half a vote.
+    best = (votes + total / (2 + 2 * np.abs(total))).argmax(1)
+    power = np.exp(np.clip(total - total.max(1, keepdims=True), -50, 0))
+    return best, power[np.arange(len(best)), best] / power.sum(1)
+
+
 def _triple_shares(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,30 +129,40 @@ def _triple_shares(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(run, "lang string, shares array<double>")
 
 
-def _one_versus_rest(sample: DataFrame, label: str, classes: list[str]) -> list[tuple[np.ndarray, float]]:
-    """Weights and intercept for each class; with two classes, one machine serves both."""
-    if len(classes) == 1:
+def _one_versus_rest(sample: DataFrame, families: list[str]) -> list[tuple[np.ndarray, float]]:
+    """Weights and intercept for each family; with two, one machine serves both."""
+    if len(families) == 1:
         return [(np.zeros(FEATURES), 0.0)]
     fitted = []
-    for name in classes if len(classes) > 2 else classes[:1]:
-        rows = sample.select("features", (F.col(label) == name).cast("double").alias("label"))
+    for name in families if len(families) > 2 else families[:1]:
+        rows = sample.select("features", (F.col("family") == name).cast("double").alias("label"))
         model = LinearSVC(maxIter=10, regParam=1e-3).fit(rows)
         fitted.append((model.coefficients.toArray(), model.intercept))
-    if len(classes) == 2:
+    if len(families) == 2:
         fitted.append((-fitted[0][0], -fitted[0][1]))
     return fitted
 
 
+def _one_versus_one(sample: DataFrame, languages: list[str]) -> list[tuple[np.ndarray, float]]:
+    """Weights and intercept for each pair of languages; a positive margin speaks for the first."""
+    fitted = []
+    for a, b in combinations(languages, 2):
+        rows = sample.filter(F.col("lang").isin(a, b)).select("features", (F.col("lang") == a).cast("double").alias("label"))
+        model = LinearSVC(maxIter=10, regParam=1e-3).fit(rows)
+        fitted.append((model.coefficients.toArray(), model.intercept))
+    return fitted
+
+
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on about ``per_language`` documents of each language, picked by a hash of their id.
 
     ``labelled`` has doc_id, text and lang; rows without text or lang are passed over.
-    Raises ``ValueError`` when no labelled text is left.
+    Without any labelled text, the model knows no language and predicts ``und``.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & (F.trim("text") != ""))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], {}, np.zeros((FEATURES, 0), np.float32), np.zeros(0))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000.0
     share = F.coalesce(*(F.when(F.col("lang") == k, F.lit(min(1.0, per_language / n))) for k, n in counts.items()))
     chosen = _triple_shares(usable.filter(draw < share))
@@ -145,9 +174,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     for code in sorted(present):
         languages.setdefault(FAMILIES.get(code, "other"), []).append(code)
     families = sorted(languages)
-    fitted = _one_versus_rest(sample, "family", families)
+    fitted = _one_versus_rest(sample, families)
     for family in families:
-        fitted += _one_versus_rest(sample.filter(F.col("family") == family), "lang", languages[family])
+        fitted += _one_versus_one(sample, languages[family])
     sample.unpersist()
     return LanguageModel(families, languages, np.stack([w for w, _ in fitted], 1).astype(np.float32),
                          np.array([b for _, b in fitted]))

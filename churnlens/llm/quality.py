@@ -40,6 +40,11 @@ COMMON_WORDS = (
 # Characters left of a text without all others; what no class has counts as "other".
 CHARACTER_CLASSES = ("[^a-z]+", "[^A-Z]+", "[^0-9]+", "[^.,;:!?'\"()-]+", r"[^#*$%&|<>]+", r"[\x00-\x7F]+")
 
+# Columns that the judgement adds or needs for itself.
+RESULTS = ("n_words", "word_chars", "n_repeat_words", "n_symbols", "n_dup_lines", "character_shares", "word_shares",
+           "character_distance", "word_distance", "base_failed", "kept", "usual_lang", "usual_character_shares",
+           "usual_word_shares")
+
 _SPACE = r"[ \x09-\x0D]+"
 
 
@@ -80,7 +85,10 @@ def _shares(counts: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` without its text, with word, symbol and repetition counts and both histograms."""
+    """``docs`` without its text, with word, symbol and repetition counts and both histograms.
+
+    Columns of ``docs`` with a name in ``RESULTS`` are left out.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.filter(F.split(text, _SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^ \x09-\x0D]"))
@@ -101,15 +109,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     line_hashes = F.transform(lines, lambda x: F.xxhash64(x))
     classes = [length_without(p) for p in CHARACTER_CLASSES]
+    # The document's own columns stay in one struct, where no name can clash with those added here.
+    own = [c for c in docs.columns if c != "text" and c not in RESULTS]
     found = docs.select(
-        *(c for c in docs.columns if c != "text"), _bound(words, of_words).alias("_w"), F.array(*classes).alias("_c"),
+        F.struct(*own).alias("doc"), _bound(words, of_words).alias("w"),
+        F.array(*classes).alias("c"),
         _bound(line_hashes, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
-    names = ("n_words", "word_chars", "n_repeat_words")
     return found.select(
-        *(c for c in docs.columns if c not in ("text", "n_dup_lines", *names)),
-        *(F.col(f"_w.{n}").alias(n) for n in names), F.get("_c", F.lit(4)).alias("n_symbols"), "n_dup_lines",
-        _shares(F.transform("_c", lambda x: x.cast("double"))).alias("character_shares"),
-        _shares(F.col("_w.word_counts")).alias("word_shares"))
+        *(F.col("doc")[c].alias(c) for c in own),
+        *(F.col("w")[n].alias(n) for n in ("n_words", "word_chars", "n_repeat_words")),
+        F.get("c", F.lit(4)).alias("n_symbols"), "n_dup_lines",
+        _shares(F.transform("c", lambda x: x.cast("double"))).alias("character_shares"),
+        _shares(F.col("w")["word_counts"]).alias("word_shares"))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -141,7 +152,7 @@ def language_references(statistics: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge each document by length, repetition and distance from its language's usual text.
 
-    Returns the columns of ``docs`` without text, the counts, ``base_failed``,
+    Returns the columns of ``docs`` without text and those named in ``RESULTS``, the counts, ``base_failed``,
     both distances and ``kept``. A NULL or empty text has no words and fails.
     Documents without a language are compared with each other. A distance is NULL
     for a document below the minimum length, which the repetition rules alone judge.

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import storage
 
+# Shorter parts, such as "Thanks." or "Best regards,", stand in unrelated messages too.
+MIN_PART_CHARS = 16
+
 _QUOTE = re.compile(r"(?:> ?)+")
 _PARAGRAPH_END = re.compile(r"\n\s*\n")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -45,10 +48,11 @@ def _key(*passages: str) -> int:
 
 
 def part_keys(text: str) -> list[int]:
-    """Keys of a text and of its paragraphs, lines and sentences, the longest first."""
+    """Keys of a text and of its paragraphs, lines and sentences that are long enough to tell, the longest first."""
     paragraphs = _PARAGRAPH_END.split(text)
     parts = {text, *paragraphs, *text.split("\n"), *(s for p in paragraphs for s in _SENTENCE_END.split(p))}
-    return list(dict.fromkeys(_key(p) for p in sorted(parts, key=lambda p: (-len(p), p)) if p.strip()))
+    return list(dict.fromkeys(_key(p) for p in sorted(parts, key=lambda p: (-len(p), p))
+                              if len(" ".join(p.split())) >= MIN_PART_CHARS))
 
 
 def parse_message(text: str | None) -> tuple[str, list[int], list[int], list[int], list[int], list[int], list[int]]:
@@ -91,10 +95,15 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("message_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _PARSED)
 
 
-def _first_match(parsed: DataFrame, said: str, quoted: str, levels: str) -> DataFrame:
-    """(message_id, level, parent_id) of each message's first quote that an earlier message said."""
+def _first_match(parsed: DataFrame, said: str, quoted: str, levels: str, one_source: bool = False) -> DataFrame:
+    """(message_id, level, parent_id) of each message's first quote that an earlier message said.
+
+    With ``one_source``, what several messages said decides nothing.
+    """
     first_said = (parsed.select("message_id", F.explode(said).alias("key"))
-                  .groupBy("key").agg(F.min("message_id").alias("original")))
+                  .groupBy("key").agg(F.min("message_id").alias("original"), F.max("message_id").alias("last")))
+    if one_source:
+        first_said = first_said.filter("original = last")
     quotes = parsed.select("message_id", levels, F.posexplode(quoted).alias("nearness", "key")).select(
         "message_id", "nearness", "key", F.get(levels, F.col("nearness")).alias("level"))
     best = F.min_by(F.struct("level", F.col("original").alias("parent_id")), "nearness")
@@ -110,7 +119,7 @@ def link_quotes(parsed: DataFrame) -> DataFrame:
         whole, ["message_id", "level"], "left_semi").select("message_id", F.lit(True).alias("settled"))
     searched = parsed.join(settled, "message_id", "left").withColumn(
         "quoted_parts", F.when(F.col("settled").isNull(), F.col("quoted_parts")))
-    parts = _first_match(searched, "own_parts", "quoted_parts", "part_levels")
+    parts = _first_match(searched, "own_parts", "quoted_parts", "part_levels", one_source=True)
     found = whole.withColumn("part", F.lit(0)).unionByName(parts.withColumn("part", F.lit(1)))
     return found.groupBy("message_id").agg(F.min_by("parent_id", F.struct("level", "part")).alias("parent_id"))
 
@@ -145,9 +154,9 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has message_id, rising with time, and text. Returns message_id,
     parent_id, conversation_id (its first message), depth (replies since then)
     and body; order by conversation_id, depth, message_id to read one. Of
-    several earlier messages with the quoted words, the first is the parent; a
-    quote may be a paragraph, line or sentence of a message. A
-    message that quotes nothing known starts a conversation; a NULL text has an
+    several earlier messages with the quoted words, the first is the parent. A
+    quote may also be a paragraph, line or sentence of at least ``MIN_PART_CHARS``
+    characters that only one message holds. A message that quotes nothing known starts a conversation; a NULL text has an
     empty body. Rows that repeat an id are returned once each, and rows without
     an id stand alone with a NULL conversation. Other columns are ignored.
     """
