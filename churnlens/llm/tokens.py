@@ -14,7 +14,7 @@ import re
 import numpy as np
 
 # Chunks a worker remembers: bounds its memory. The half not used lately is forgotten first.
-MEMO_CHUNKS = 1_000_000
+MEMO_CHUNKS = 600_000
 # Bytes of text to encode at once: the more, the fewer chunks are looked up again.
 TEXT_BYTES = 3 << 20
 
