@@ -131,7 +131,10 @@ def test_fingerprint_links_in_dense_and_cut_buckets(spark, monkeypatch):
     assert groups([(r["a"], r["b"]) for r in links]) == groups(near)
 
 
-def test_benchmark_hits(spark, docs, rows, empty):
+@pytest.mark.parametrize("block_bytes", [4 << 20, 8])
+def test_benchmark_hits(spark, docs, rows, empty, block_bytes, monkeypatch):
+    # Blocks of a few bytes hold one item each.
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     long_text = rows[13][1].split(" ")
     items = [(1, " ".join(long_text[100:125])), (2, "apache LICENSE"), (3, None), (4, "..."), (5, "zzz " * 12),
              (1, "one"), (None, "ünï ünï")]
