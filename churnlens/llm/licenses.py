@@ -1,13 +1,16 @@
 """Find license statements in documents: named licenses, and near-complete standard notices.
 
 A text block matches a notice when it contains at least ``containment`` of the
-notice's distinct words. Blocks are lines and, as notices are often wrapped, runs of
-words over line ends, as long as the notice with its share of other words. Words are ordered by how rare they are in all
-documents. To reach the needed overlap, a block must share one of a notice's
-rarest words (prefix filter), have enough known words (length filter), and have
-enough of them left behind the first shared one (positional filter). Where two
-notices are so alike that one contains enough of the other, a block must also hold
-a word that sets the notice apart.
+notice's distinct words. Blocks are runs of words, over line ends too, as long as
+the notice with its share of other words. Words are ordered by how rare they are
+in all documents. To reach the needed overlap, a block must hold one of a notice's
+rarest words (prefix filter) and enough of its words (length filter); as blocks
+are reduced to one notice's words first, the rarest one found also bounds how many
+can follow it (positional filter).
+
+Notices are often alike. Where one contains enough of another, a block must also
+hold a word that sets the notice apart. Where one lies wholly inside another, a
+block with all the words that the longer one adds counts for that one alone.
 """
 
 from __future__ import annotations
@@ -28,7 +31,17 @@ CONTAINMENT = 0.8
 # License names that count wherever their words stand together.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-# Opening sentences of common license notices.
+# Terms of the Creative Commons licenses, by their short names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# What common licenses have put into files and works; a license may have several notices.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
@@ -36,11 +49,30 @@ NOTICES = (
                "with the License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            "License"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+             "Documentation License"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
+    *((f"cc-{short.lower()}", f"Licensed under CC {short} 4.0") for short in CREATIVE_COMMONS),
+    *((f"cc-{short.lower()}", f"This work is licensed under a Creative Commons {terms} 4.0 International License")
+      for short, terms in CREATIVE_COMMONS.items()),
     ("all-rights-reserved", "All rights reserved"),
 )
 
@@ -75,77 +107,55 @@ def _codes(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 
 class NoticeIndex:
-    """Notices as sets of word ranks, the rarest word first, reachable by their prefix words."""
+    """Notices as sets of word ranks, the rarest word first."""
 
     def __init__(self, notices, frequencies: dict[int, int], containment: float):
-        distinct = [(label, np.unique(_words(text))) for label, text in notices]
-        self.run_words = [ceil(len(_words(text)) / containment) for _, text in notices]
-        self.vocabulary = np.unique(np.concatenate([w for _, w in distinct]))
+        self.labels = [label for label, _ in notices]
+        texts = [_words(text) for _, text in notices]
+        # Words of a block: the notice's own and as many others as its containment allows.
+        self.run_words = [ceil(len(words) / containment) for words in texts]
+        self.vocabulary = np.unique(np.concatenate(texts))
         order = sorted(range(len(self.vocabulary)), key=lambda i: (frequencies.get(int(self.vocabulary[i]), 0), i))
         self.rank = np.empty(len(order) + 1, np.int64)
         self.rank[0] = -1
         self.rank[np.array(order) + 1] = np.arange(len(order))
-        self.sets, self.needed, self.labels = [], [], [label for label, _ in distinct]
-        self.by_prefix: dict[int, list[tuple[int, int]]] = {}
-        for k, (_, words) in enumerate(distinct):
-            ranks = np.sort(self.rank[_codes(words, self.vocabulary)]).tolist()
-            need = max(1, ceil(containment * len(ranks) - 1e-9))
-            self.sets.append(set(ranks))
-            self.needed.append(need)
-            for i, r in enumerate(ranks[:len(ranks) - need + 1]):
-                self.by_prefix.setdefault(r, []).append((k, len(ranks) - i))
-        # What a notice has and a look-alike lacks; a notice wholly inside another has no such words.
-        self.apart = [[own - other for j, other in enumerate(self.sets)
-                       if j != k and own - other and len(own & other) >= self.needed[k]]
-                      for k, own in enumerate(self.sets)]
-        self.prefix_words = np.zeros(len(order) + 1, bool)
-        self.prefix_words[list(self.by_prefix)] = True
-        self.own_words = np.zeros((len(distinct), len(order)), bool)
-        self.own_prefix = np.zeros((len(distinct), len(order)), bool)
+        self.sets = [set(self.rank[_codes(words, self.vocabulary)].tolist()) for words in texts]
+        self.needed = [max(1, ceil(containment * len(own) - 1e-9)) for own in self.sets]
+        self.own_words = np.zeros((len(texts), len(order)), bool)
+        self.own_prefix = np.zeros((len(texts), len(order)), bool)
+        self.apart: list[list[set[int]]] = []
+        self.longer: list[list[set[int]]] = []
         for k, own in enumerate(self.sets):
             self.own_words[k, list(own)] = True
-        for r, entries in self.by_prefix.items():
-            self.own_prefix[[k for k, _ in entries], r] = True
-
-    def matches(self, block: list[int]) -> Iterator[tuple[str, float]]:
-        """Notices contained in a block, given as sorted distinct ranks, with their containment."""
-        seen = set()
-        for j, r in enumerate(block):
-            for k, left in self.by_prefix.get(r, ()):
-                if k in seen:
-                    continue
-                seen.add(k)
-                # r is the first shared word: no more than what follows it on both sides can be shared.
-                if min(left, len(block) - j) < self.needed[k]:
-                    continue
-                share = self.share(k, self.sets[k].intersection(block[j:]))
-                if share:
-                    yield self.labels[k], share
-
-    def share(self, k: int, shared: set[int]) -> float:
-        """Containment of notice ``k`` in a block that shares these ranks with it; 0 if it does not match."""
-        enough = len(shared) >= self.needed[k] and all(shared & words for words in self.apart[k])
-        return len(shared) / len(self.sets[k]) if enough else 0.0
-
-    def matches_over_lines(self, place: np.ndarray, rank: np.ndarray, line: np.ndarray,
-                           text_end: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """Notices in runs of words over line ends, as (place of the run's first word, label, containment).
-
-        Takes place, rank, line and end of text of every known word. A run holds
-        nothing but one notice's words here, so their number is the length and
-        positional filter in one.
+            self.own_prefix[k, sorted(own)[:len(own) - self.needed[k] + 1]] = True
+            others = [other for label, other in zip(self.labels, self.sets) if label != self.labels[k]]
+            self.apart.append([own - other for other in others if own - other and len(own & other) >= self.needed[k]])
+            self.longer.append([other - own for other in others if own < other])
+
+    def share(self, k: int, block: set[int]) -> float:
+        """Containment of notice ``k`` in a block's known words; 0 if it does not match."""
+        shared = block & self.sets[k]
+        matches = (len(shared) >= self.needed[k] and all(shared & words for words in self.apart[k])
+                   and not any(words <= block for words in self.longer[k]))
+        return len(shared) / len(self.sets[k]) if matches else 0.0
+
+    def matches(self, place: np.ndarray, rank: np.ndarray, text_end: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """Notices in runs of words, as (place of the run's first word, label, containment).
+
+        Takes place, rank and end of text of every known word.
         """
         for k, label in enumerate(self.labels):
             if not self.own_prefix[k][rank].any():
                 continue
             own = np.flatnonzero(self.own_words[k][rank])
-            at, ranks = place[own], rank[own]
-            last = np.searchsorted(at, np.minimum(at + self.run_words[k], text_end[own]))
-            rare = np.concatenate([[0], np.cumsum(self.own_prefix[k][ranks])])
-            hopeful = ((last - np.arange(len(at)) >= self.needed[k]) & (rare[last] > rare[:-1])
-                       & (line[own][last - 1] > line[own]))
-            for i in np.flatnonzero(hopeful).tolist():
-                share = self.share(k, set(ranks[i:last[i]].tolist()))
+            at = place[own]
+            run_end = np.minimum(at + self.run_words[k], text_end[own])
+            last = np.searchsorted(at, run_end)
+            rare = np.concatenate([[0], np.cumsum(self.own_prefix[k][rank[own]])])
+            hopeful = np.flatnonzero((last - np.arange(len(at)) >= self.needed[k]) & (rare[last] > rare[:-1]))
+            known_end = np.searchsorted(place, run_end[hopeful])
+            for i, a, b in zip(hopeful.tolist(), own[hopeful].tolist(), known_end.tolist()):
+                share = self.share(k, set(rank[a:b].tolist()))
                 if share:
                     yield int(at[i]), label, share
 
@@ -197,24 +207,10 @@ def _scan(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, index: No
     notices: list[dict[str, float]] = [{} for _ in range(n)]
     rank = index.rank[_codes(words, index.vocabulary)]
     known = np.flatnonzero(rank >= 0)
-    # Lines are numbered through the slice; a text's start begins a line as well.
-    breaks = np.union1d(np.flatnonzero(data == 0x0A), offsets[:-1])
-    line = np.searchsorted(breaks, starts[known], "right")
     text_of = np.searchsorted(first, known, "right") - 1
-    for at, label, share in index.matches_over_lines(known, rank[known], line, first[text_of + 1]):
+    for at, label, share in index.matches(known, rank[known], first[text_of + 1]):
         d = int(np.searchsorted(first, at, "right")) - 1
         notices[d][label] = max(share, notices[d].get(label, 0.0))
-    pairs = np.unique(line * len(index.rank) + rank[known])
-    line, rank = pairs // len(index.rank), pairs % len(index.rank)
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(line)) + 1, [len(line)]]) if len(line) else np.zeros(1, np.int64)
-    # Length filter, then only lines with a prefix word.
-    hopeful = np.diff(cuts) >= min(index.needed)
-    if len(line):
-        hopeful &= np.logical_or.reduceat(index.prefix_words[rank], cuts[:-1])
-    for k in np.flatnonzero(hopeful).tolist():
-        for label, share in index.matches(rank[cuts[k]:cuts[k + 1]].tolist()):
-            d = int(np.searchsorted(offsets, breaks[line[cuts[k]] - 1], "right")) - 1
-            notices[min(d, n - 1)][label] = max(share, notices[min(d, n - 1)].get(label, 0.0))
     columns = {"n_words": pa.array(count), "n_base": pa.array(found),
                "first_word": pa.array(lowest, mask=~some), "last_word": pa.array(highest, mask=~some),
                "base_labels": pa.array([sorted(x) for x in labels], pa.list_(pa.string())),

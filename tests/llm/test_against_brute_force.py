@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -169,8 +170,9 @@ def test_license_statements(docs, rows, empty):
         assert (got[doc]["first_word"], got[doc]["last_word"]) == (min(places, default=None), max(places, default=None))
         expected = {}
         for label, notice in licenses.NOTICES:
-            wanted = set(ALNUM.findall(lower(notice)))
-            share = max(len(wanted & set(ALNUM.findall(lower(x)))) / len(wanted) for x in (text or "").split("\n"))
+            wanted, length = set(ALNUM.findall(lower(notice))), len(ALNUM.findall(lower(notice)))
+            runs = [set(words[i:i + math.ceil(length / licenses.CONTAINMENT)]) for i in range(len(words))]
+            share = max((len(wanted & run) / len(wanted) for run in runs), default=0)
             if share >= licenses.CONTAINMENT:
                 expected[label] = max(share, expected.get(label, 0))
         assert got[doc]["notices"] == pytest.approx(expected)
@@ -179,10 +181,16 @@ def test_license_statements(docs, rows, empty):
 
 
 def test_licenses_that_differ_in_one_word(spark):
-    texts = ["Licensed under CC BY-NC 4.0", "Text.\nlicensed under cc by-sa 4.0.", "Licensed under CC BY 4.0",
-             "Licensed under CC BY-NC-SA 4.0"]
-    got = by_id(licenses.license_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert [sorted(got[i]["notices"]) for i in range(4)] == [["cc-by-nc"], ["cc-by-sa"], [], ["cc-by-nc", "cc-by-sa"]]
+    cases = [("Licensed under CC BY-NC 4.0", ["cc-by-nc"]), ("Text.\nlicensed under cc by-sa 4.0.", ["cc-by-sa"]),
+             ("Licensed under CC BY 4.0", ["cc-by"]), ("Licensed under CC BY-NC-SA 4.0", ["cc-by-nc-sa"]),
+             ("Photos are licensed under CC BY 4.0, while all of the music is licensed under CC BY-SA 4.0",
+              ["cc-by", "cc-by-sa"]),
+             ("All seats are reserved under the passenger rights rules", []),
+             ("Some words all the others reserved " + "x " * 9 + "rights", [])]
+    cases += [(f"See below.\n{text}.\nThanks", [label]) for label, text in licenses.NOTICES]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    got = by_id(licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [sorted(got[i]["notices"]) for i in range(len(cases))] == [labels for _, labels in cases]
 
 
 def test_wrapped_notices(spark):
@@ -197,7 +205,7 @@ def test_wrapped_notices(spark):
     # The words of a notice far apart, or cut between two texts, are none.
     rows += [(20, "\n".join(f"{w} " + "other " * 9 for w in words)), (21, " ".join(words[:10])), (22, " ".join(words[10:]))]
     got = by_id(licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)))
-    assert [dict(got[i]["notices"]) for i in range(8)] == [{label: 1.0} for label, _ in notices for _ in range(2)]
+    assert [dict(got[i]["notices"]) for i in range(2 * len(notices))] == [{label: 1.0} for label, _ in notices for _ in range(2)]
     assert not any(got[i]["notices"] for i in (20, 21, 22))
 
 
