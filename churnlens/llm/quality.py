@@ -2,7 +2,8 @@
 
 A document's shares of character classes and of common words are compared with
 the averages of all documents in its language, by Jensen-Shannon distance
-(0: equal, 1: nothing in common). Words outside the common ones fill most of any
+(0: equal, 1: nothing in common). The common words of a language are those that
+most of its documents hold. Words outside the common ones fill most of any
 text and would hide all differences, so the common words are compared among
 themselves, and their part of the text apart from that. Everything runs as Spark
 SQL expressions.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm import storage
@@ -25,18 +26,17 @@ MIN_COMPARED_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.35
 MAX_WORD_DISTANCE = 0.4
 # So many words of the language's usual mix are added to a text's own common words before
-# they are compared: a handful of words differs from the average by chance.
-USUAL_WORDS_ADDED = 5
+# they are compared: a handful of words differs from the average by chance, the more so
+# the more common words there are.
+USUAL_WORDS_ADDED = 15
 # A text needs this part of the share that common words usually have in its language.
 MIN_COMMON_PART = 0.25
 
-# Frequent words of the languages told apart here.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for",
-    "de", "la", "le", "et", "les", "des", "que", "est",
-    "der", "die", "und", "den", "von", "zu", "das", "mit",
-    "el", "los", "las", "se", "por", "con", "para", "una",
-)
+# Common words of each language, and the documents that must hold such a word: a
+# language with fewer documents has none, and is judged by its characters alone.
+COMMON_WORDS = 24
+MIN_COMMON_DOCUMENTS = 10
+
 # Characters left of a text without all others; what no class has counts as "other".
 CHARACTER_CLASSES = ("[^a-z]+", "[^A-Z]+", "[^0-9]+", "[^.,;:!?'\"()-]+", r"[^#*$%&|<>]+", r"[\x00-\x7F]+")
 
@@ -84,25 +84,49 @@ def _shares(counts: Column) -> Column:
         lambda total: F.transform(c, lambda x: F.when(total > 0, x / total).otherwise(F.lit(0.0)))))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def _words() -> Column:
+    return F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _SPACE), lambda w: w != "")
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """(words_lang, common): the words that most documents of each language hold, in a list of fixed length.
+
+    Copies within a document count once, which leaves each task one row for each
+    word of a language. Missing words are empty, as no word is.
+    """
+    lowered = F.transform(F.filter(_words(), lambda w: w.rlike(r"^\p{L}+$")), F.lower)
+    counts = (docs.select(F.col("lang").alias("words_lang"), F.explode(F.array_distinct(lowered)).alias("word"))
+              .groupBy("words_lang", "word").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= MIN_COMMON_DOCUMENTS))
+    place = F.row_number().over(Window.partitionBy("words_lang").orderBy(F.desc("n"), "word"))
+    listed = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
+    return listed.groupBy("words_lang").agg(F.concat(
+        F.sort_array(F.collect_list("word")), F.array_repeat(F.lit(""), COMMON_WORDS - F.count(F.lit(1)).cast("int")))
+        .alias("common"))
+
+
+def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
     """``docs`` without its text, with word, symbol and repetition counts and both histograms.
 
-    Columns of ``docs`` with a name in ``RESULTS`` are left out.
+    ``common`` lists the words that the second histogram counts. Columns of
+    ``docs`` with a name in ``RESULTS`` are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.filter(F.split(text, _SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^ \x09-\x0D]"))
 
     def of_words(w: Column) -> Column:
-        common = F.filter(F.transform(w, F.lower), lambda x: x.isin(*COMMON_WORDS))
-        counts = _bound(common, lambda c: F.array(
-            *((F.size(c) - F.size(F.array_remove(c, x))).cast("double") for x in COMMON_WORDS),
-            (F.size(w) - F.size(c)).cast("double")))
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _repeated_words(F.transform(w, lambda x: F.xxhash64(x)), REPEAT_WINDOW).alias("n_repeat_words"),
-            counts.alias("word_counts"))
+            F.filter(F.transform(w, F.lower), lambda x: F.array_contains("common", x)).alias("common_words"),
+            F.col("common"))
+
+    def word_counts(w: Column) -> Column:
+        found = w["common_words"]
+        return F.concat(
+            F.transform(w["common"], lambda x: (F.size(found) - F.size(F.array_remove(found, x))).cast("double")),
+            F.array((w["n_words"] - F.size(found)).cast("double")))
 
     def length_without(pattern: str) -> Column:
         return F.char_length(F.regexp_replace(text, pattern, "")).cast("long")
@@ -111,8 +135,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     classes = [length_without(p) for p in CHARACTER_CLASSES]
     # The document's own columns stay in one struct, where no name can clash with those added here.
     own = [c for c in docs.columns if c != "text" and c not in RESULTS]
-    found = docs.select(
-        F.struct(*own).alias("doc"), _bound(words, of_words).alias("w"),
+    texts = docs.select(F.struct(*own).alias("doc"), "text", F.col("lang").alias("text_lang"))
+    none = F.array_repeat(F.lit(""), COMMON_WORDS)
+    listed = (texts.join(common, F.col("text_lang").eqNullSafe(F.col("words_lang")), "left")
+              .withColumn("common", F.coalesce("common", none)))
+    found = listed.select(
+        "doc", _bound(_words(), of_words).alias("w"),
         F.array(*classes).alias("c"),
         _bound(line_hashes, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     return found.select(
@@ -120,7 +148,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         *(F.col("w")[n].alias(n) for n in ("n_words", "word_chars", "n_repeat_words")),
         F.get("c", F.lit(4)).alias("n_symbols"), "n_dup_lines",
         _shares(F.transform("c", lambda x: x.cast("double"))).alias("character_shares"),
-        _shares(F.col("w")["word_counts"]).alias("word_shares"))
+        _shares(_bound(F.col("w"), word_counts)).alias("word_shares"))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -132,7 +160,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 def common_word_distance(shares: Column, usual: Column, n_words: Column) -> Column:
     """Distance between the mixes of common words of a text and its language; NULL if the language uses none."""
-    common = lambda x: F.slice(x, 1, len(COMMON_WORDS))
+    common = lambda x: F.slice(x, 1, COMMON_WORDS)
 
     def from_usual(mix: Column) -> Column:
         own = F.zip_with(common(shares), mix, lambda x, u: x * n_words + USUAL_WORDS_ADDED * u)
@@ -146,7 +174,7 @@ def language_references(statistics: DataFrame) -> DataFrame:
     long_enough = statistics.filter(F.col("n_words") >= MIN_COMPARED_WORDS)
     means = lambda name, n: F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(n))).alias(f"usual_{name}")
     return long_enough.groupBy(F.col("lang").alias("usual_lang")).agg(
-        means("character_shares", len(CHARACTER_CLASSES)), means("word_shares", len(COMMON_WORDS) + 1))
+        means("character_shares", len(CHARACTER_CLASSES)), means("word_shares", COMMON_WORDS + 1))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -156,14 +184,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     both distances and ``kept``. A NULL or empty text has no words and fails.
     Documents without a language are compared with each other. A distance is NULL
     for a document below the minimum length, which the repetition rules alone judge.
-    Where a language uses none of the common words, only characters are compared.
+    Where a language has too few documents for common words, only characters are compared.
     """
-    statistics = storage.staged(text_statistics(docs), "text-statistics")
+    common = storage.staged(common_words(docs), "common-words")
+    statistics = storage.staged(text_statistics(docs, common), "text-statistics")
     usual = storage.staged(language_references(statistics), "usual-text")
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    others = F.lit(len(COMMON_WORDS))
+    others = F.lit(COMMON_WORDS)
     few_common = compared & (1 - F.get("word_shares", others)
                              < MIN_COMMON_PART * (1 - F.get("usual_word_shares", others)))
     far = ((F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)

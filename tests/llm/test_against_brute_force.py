@@ -228,7 +228,8 @@ def test_quality_counts(docs, rows, empty):
 
 def test_texts_unlike_their_language_are_rejected(spark):
     # Made-up texts: some common words of a language among words that it does not have.
-    rng, common = random.Random(4), {"en": quality.COMMON_WORDS[:8], "de": quality.COMMON_WORDS[16:24]}
+    rng, common = random.Random(4), {"en": "the of and to in is that for".split(),
+                                     "de": "der die und den von zu das mit".split()}
 
     def text(words, n=120):
         return " ".join(rng.choice(words) if words and rng.random() < 0.3 else
@@ -240,6 +241,8 @@ def test_texts_unlike_their_language_are_rejected(spark):
     got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert {i for i, r in got.items() if not r["kept"]} == {100, 101, 102}
     assert got[103]["word_distance"] is None
+    learned = quality.common_words(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["words_lang"]: set(r["common"]) - {""} for r in learned} == {k: set(v) for k, v in common.items()}
 
 
 def test_packing_covers_every_token_once(docs, rows, empty):
