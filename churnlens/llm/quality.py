@@ -84,25 +84,20 @@ def _shares(counts: Column) -> Column:
         lambda total: F.transform(c, lambda x: F.when(total > 0, x / total).otherwise(F.lit(0.0)))))
 
 
-def _words() -> Column:
-    return F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _SPACE), lambda w: w != "")
-
-
 def common_words(docs: DataFrame) -> DataFrame:
-    """(words_lang, common): the words that most documents of each language hold, in a list of fixed length.
+    """(words_lang, common): the words that most documents of each language hold, joined by commas.
 
     Copies within a document count once, which leaves each task one row for each
-    word of a language. Missing words are empty, as no word is.
+    word of a language.
     """
-    lowered = F.transform(F.filter(_words(), lambda w: w.rlike(r"^\p{L}+$")), F.lower)
-    counts = (docs.select(F.col("lang").alias("words_lang"), F.explode(F.array_distinct(lowered)).alias("word"))
+    words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), _SPACE))
+    counts = (docs.select(F.col("lang").alias("words_lang"), F.explode(words).alias("word"))
+              .filter(F.col("word").rlike(r"^\p{L}+$"))
               .groupBy("words_lang", "word").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") >= MIN_COMMON_DOCUMENTS))
     place = F.row_number().over(Window.partitionBy("words_lang").orderBy(F.desc("n"), "word"))
     listed = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
-    return listed.groupBy("words_lang").agg(F.concat(
-        F.sort_array(F.collect_list("word")), F.array_repeat(F.lit(""), COMMON_WORDS - F.count(F.lit(1)).cast("int")))
-        .alias("common"))
+    return listed.groupBy("words_lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
 
 
 def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
@@ -112,6 +107,7 @@ def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
     ``docs`` with a name in ``RESULTS`` are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    words = F.filter(F.split(text, _SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^ \x09-\x0D]"))
 
     def of_words(w: Column) -> Column:
@@ -119,14 +115,14 @@ def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _repeated_words(F.transform(w, lambda x: F.xxhash64(x)), REPEAT_WINDOW).alias("n_repeat_words"),
-            F.filter(F.transform(w, F.lower), lambda x: F.array_contains("common", x)).alias("common_words"),
-            F.col("common"))
+            F.filter(F.transform(w, lambda x: F.find_in_set(F.lower(x), F.col("common"))), lambda place: place > 0)
+            .alias("common_places"))
 
     def word_counts(w: Column) -> Column:
-        found = w["common_words"]
-        return F.concat(
-            F.transform(w["common"], lambda x: (F.size(found) - F.size(F.array_remove(found, x))).cast("double")),
-            F.array((w["n_words"] - F.size(found)).cast("double")))
+        found = w["common_places"]
+        return F.array(
+            *((F.size(found) - F.size(F.array_remove(found, i + 1))).cast("double") for i in range(COMMON_WORDS)),
+            (w["n_words"] - F.size(found)).cast("double"))
 
     def length_without(pattern: str) -> Column:
         return F.char_length(F.regexp_replace(text, pattern, "")).cast("long")
@@ -136,11 +132,10 @@ def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
     # The document's own columns stay in one struct, where no name can clash with those added here.
     own = [c for c in docs.columns if c != "text" and c not in RESULTS]
     texts = docs.select(F.struct(*own).alias("doc"), "text", F.col("lang").alias("text_lang"))
-    none = F.array_repeat(F.lit(""), COMMON_WORDS)
     listed = (texts.join(common, F.col("text_lang").eqNullSafe(F.col("words_lang")), "left")
-              .withColumn("common", F.coalesce("common", none)))
+              .withColumn("common", F.coalesce("common", F.lit(""))))
     found = listed.select(
-        "doc", _bound(_words(), of_words).alias("w"),
+        "doc", _bound(words, of_words).alias("w"),
         F.array(*classes).alias("c"),
         _bound(line_hashes, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     return found.select(
