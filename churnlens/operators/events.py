@@ -111,8 +111,8 @@ def late_event_profile(events: DataFrame) -> DataFrame:
 def key_membership(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key]`` occurs in ``keys`` (one column).
 
-    Spark picks the join by the key set's size. Rows with a NULL key skip a
-    shuffle, and adaptive execution splits a hot key's partition.
+    Rows with a NULL key skip a shuffle, and adaptive execution splits a hot
+    key's partition.
     """
     distinct_keys = keys.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
     return left_join_keyed(df, distinct_keys, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -126,12 +126,14 @@ def quarantine_reasons(events: DataFrame, customers_raw: DataFrame, labels: Data
     """Every event row with ``reason``: the first rule it breaks, NULL if none."""
     known = key_membership(events, "customerid",
                            customers_raw.select(F.col("customerid").cast("long")), "_known_customer")
-    label_ids = labels.select(F.col("action_type_id").cast("long").alias("action_type_id")).distinct()
-    flagged = key_membership(known, "action_type_id", label_ids, "_known_action")
+    # The product has few actions, each of which takes a large share of the events.
+    label_ids = (labels.select(F.col("action_type_id").cast("long").alias("action_type_id")).distinct()
+                 .withColumn("_known_action", F.lit(True)))
+    flagged = known.join(F.broadcast(label_ids), "action_type_id", "left")
     reason = (F.when(F.col("customerid").isNull(), "missing_customer")
               .when(~F.col("_known_customer"), "unknown_customer")
               .when(F.col("action_type_id").isNull(), "missing_action")
-              .when(~F.col("_known_action"), "unknown_action")
+              .when(F.col("_known_action").isNull(), "unknown_action")
               .when(F.col("usage_count").isNull(), "missing_count")
               .when(F.col("usage_count") < 0, "negative_count")
               .when(F.col("ingested_at") < F.col("event_time"), "arrived_before_event"))

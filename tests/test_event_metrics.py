@@ -75,6 +75,13 @@ def test_quarantine_names_the_first_broken_rule(spark, feed, customers):
     check(events.passed_events(feed, customers, labels).select("event_id"), [(1,), (1,), (2,), (3,), (4,)])
 
 
+def test_events_pass_the_quarantine_rules_without_being_sorted_or_held(spark, feed, customers):
+    labels = spark.createDataFrame([(1, "one"), (3, "three")], "action_type_id long, action_label string")
+    plan = events.quarantine_reasons(feed, customers, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [customerid" in plan and "BroadcastHashJoin [action_type_id" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_lateness(feed):
     check(events.late_event_profile(feed), [
         ("ahead", 1, 1, -10), ("under_1m", 4, 4, 30), ("1m_1h", 1, 1, 1800), ("1h_1d", 1, 1, 7200),
