@@ -158,6 +158,14 @@ def channel_numbers(training: DataFrame) -> DataFrame:
     return row_numbers(training.select("channel").distinct(), "channel", "channel_number")
 
 
+def numbered_channels(training: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Training rows with their ``channel_number``.
+
+    The few channels come to the rows: dealt by channel, most rows would end up in a few tasks.
+    """
+    return training.join(F.broadcast(numbers), "channel")
+
+
 def channel_one_hot(features: DataFrame) -> DataFrame:
     """Array with 1.0 at the number of the row's channel and 0.0 elsewhere; no
     category is dropped."""
@@ -165,7 +173,7 @@ def channel_one_hot(features: DataFrame) -> DataFrame:
     numbers = channel_numbers(training)
     one = F.transform(F.sequence(F.lit(0), F.lit(numbers.count() - 1)),
                       lambda i: F.when(i == F.col("channel_number"), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return training.join(numbers, "channel").select("customerid", "channel", one.alias("channel_onehot"))
+    return numbered_channels(training, numbers).select("customerid", "channel", one.alias("channel_onehot"))
 
 
 def class_weight_column(training: DataFrame, label: str = "churn_proxy") -> Column:

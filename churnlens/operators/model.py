@@ -25,8 +25,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.ordered import running_totals
-from churnlens.operators.drivers import (action_usage_pivot, adoption_flags, channel_numbers, numeric_features,
-                                         scaler_stats, tenure_days, training_rows, zscore)
+from churnlens.operators.drivers import (action_usage_pivot, adoption_flags, channel_numbers, numbered_channels,
+                                         numeric_features, scaler_stats, tenure_days, training_rows, zscore)
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ class ChurnModel:
             z = z + F.lit(float(beta)) * zscore(c, mean, std)
         channels = rows.sparkSession.createDataFrame(
             list(zip(self.categories, self.coefficients[scaled:])), "channel string, _of_channel double")
-        return rows.join(channels, "channel", "left").select(
+        return rows.join(F.broadcast(channels), "channel", "left").select(
             *rows.columns, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
 
     def to_json(self) -> str:
@@ -132,7 +132,7 @@ def fit_churn_model(features: DataFrame, actions: list[int], c: float = 1.0,
     cats = [r[0] for r in numbers.orderBy("channel_number").select("channel").collect()]
     model = ChurnModel(actions, stats, cats, [], 0.0, n, dropped, c)
     weight = F.when(F.col("churn_proxy") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * neg)))
-    rows = training.join(numbers, "channel").select(
+    rows = numbered_channels(training, numbers).select(
         array_to_vector(F.array(*[zscore(x, mean, std) for x, (mean, std) in stats.items()])).alias("scaled"),
         "channel_number", F.col("churn_proxy").cast("double").alias("label"), weight.alias("weight"))
     try:

@@ -152,3 +152,11 @@ def test_balanced_weights_sum_to_n(spark):
     w = drivers.balanced_weights(synthetic_features(spark)).toPandas()
     assert w.class_weight.sum() == pytest.approx(600)
     assert w.groupby("churn_proxy").class_weight.sum().tolist() == pytest.approx([300, 300])
+
+
+def test_rows_of_a_large_channel_stay_in_their_tasks(spark):
+    features = synthetic_features(spark)
+    fitted = model.ChurnModel(ACTIONS, {}, ["Direct"], [0.5], 0.0, 1, 0)
+    for rows in (drivers.channel_one_hot(features), fitted.with_probability(features)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [channel" in plan and "SortMergeJoin" not in plan
