@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators.events import EVENT_COLUMNS, events_dedup
-from churnlens.streaming.feed import path_exists
+from churnlens.streaming.feed import path_exists, store
 
 # A batch that stopped while writing can leave a folder without files, so
 # stored copies are read by this schema and never by looking at a file.
@@ -34,15 +34,16 @@ def better_copies(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         old_type = batch.select(F.struct(*_RANK).alias("old")).schema["old"].dataType
         return new.withColumn("old", F.lit(None).cast(old_type))
     span = batch.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    near = stored.where(F.col("event_id").between(span["lo"], span["hi"]))
-    old = events_dedup(near.join(batch.select("event_id").distinct(), "event_id", "left_semi")).select(
-        "event_id", F.struct(*_RANK).alias("old"))
-    return (new.join(old, "event_id", "left")
-            .where(F.col("old").isNull() | (F.struct(*_RANK) < F.col("old")))
-            .select(*EVENT_COLUMNS, "old"))
+    near = (stored.where(F.col("event_id").between(span["lo"], span["hi"]))
+            .select("event_id", F.struct(*_RANK).alias("old")))
+    # Both sides are dealt and sorted by event id once, for the join and the choice among stored copies.
+    best = (new.select("event_id", F.struct(*_RANK).alias("new")).join(near, "event_id", "left")
+            .groupBy("event_id").agg(F.first("new").alias("new"), F.min("old").alias("old")))
+    return (best.where(F.col("old").isNull() | (F.col("new") < F.col("old")))
+            .select("event_id", "new.*", "old").select(*EVENT_COLUMNS, "old"))
 
 
 def store_copies(changed: DataFrame, state_dir: str, batch_id: int) -> None:
     """Store a batch's copies; sorted ids let later batches skip the files that hold none of theirs."""
-    (changed.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
-     .write.mode("overwrite").parquet(f"{state_dir}/seen/batch_id={batch_id}"))
+    store(changed.select(*EVENT_COLUMNS).sortWithinPartitions("event_id"), f"{state_dir}/seen/batch_id={batch_id}",
+          "overwrite")

@@ -9,10 +9,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def store(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``df`` as Parquet with times as 64-bit microseconds.
+
+    Spark's own form of a time takes 96 bits, most of the room of events and
+    sessions, and lets no reader skip files by time. Readers accept both.
+    """
+    spark, name = df.sparkSession, "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "TIMESTAMP_MICROS")
+    try:
+        df.write.mode(mode).option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(name, before)
+
+
 def stage_feed(df: DataFrame, folder: str) -> str:
     """Write ``df`` as Parquet files into ``folder`` so that a file stream can
     read it (replaying a stored table through a streaming job)."""
-    df.write.mode("append").parquet(folder)
+    store(df, folder, "append")
     return folder
 
 

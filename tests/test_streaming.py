@@ -11,7 +11,7 @@ import random
 
 import pytest
 
-from churnlens.streaming import active_users, feed, usage_totals
+from churnlens.streaming import active_users, copies, feed, usage_totals
 
 SCHEMA = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
           "usage_count long, ingested_at timestamp")
@@ -166,3 +166,16 @@ def test_totals_do_not_depend_on_the_batches(spark, scratch, order):
         got = [tuple(r) for r in usage_totals.read_usage_totals(spark, scratch).collect()]
         assert got == [(7, 3, 6, 2, later, later)]
         usage_totals.compact_usage_totals(spark, scratch)
+
+
+def test_a_batch_is_dealt_by_event_id_once(spark):
+    """Tasks hold few sorted copies at a time: one join compares a batch with the stored copies."""
+    at = dt.datetime(2025, 3, 1, 12)
+    schema = ("event_id long, customerid long, product_name string, action_type_id long, event_time timestamp, "
+              "usage_count long, ingested_at timestamp")
+    stored = spark.createDataFrame([(1, 7, "p", 1, at, 2, at), (1, 7, "p", 1, at, 3, at), (2, 7, "p", 1, at, 2, at)], schema)
+    batch = spark.createDataFrame([(1, 7, "p", 1, at, 1, at), (2, 7, "p", 1, at, 4, at), (3, 8, "p", 1, at, 5, at)], schema)
+    best = copies.better_copies(batch, stored)
+    assert sorted((r.event_id, r.usage_count, r.old and r.old.usage_count) for r in best.collect()) == [(1, 1, 2), (3, 5, None)]
+    plan = copies.better_copies(batch, stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1
