@@ -2,7 +2,7 @@
 
 A session ends where a customer is quiet for the length of a gap. Two events in
 the same gap-long slot of the clock always share a session, so events are first
-summed per customer and slot, in the map tasks already. What is then put in order
+summed per customer, slot and action, in the map tasks already. What is then put in order
 per customer grows with the time covered, not with the events of a busy account.
 
 Every micro-batch merges its slots with the stored sessions near them: a late
@@ -23,25 +23,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.events import active_events, events_dedup
 from churnlens.streaming.copies import better_copies, store_copies, stored_copies
-from churnlens.streaming.feed import path_exists
+from churnlens.streaming.feed import path_exists, store
 
 GAP = dt.timedelta(minutes=30)
 KEYS = ["customerid", "session_start"]
 VALUES = ["session_end", "events", "total_usage", "actions"]
-# ``latest_end`` is the greatest end that any version of the session had. It lets a batch skip
-# files of sessions that ended long before, without missing the newest version of one.
+# ``latest_end`` is the greatest end that any version of the session had, NULL where that is the
+# row's own. It lets a batch pass over sessions that ended long before, without missing the newest
+# version of one.
 SESSIONS_SCHEMA = ("customerid long, session_start timestamp, session_end timestamp, events long, total_usage long, "
                    "actions array<long>, latest_end timestamp, batch_id long")
 
 
 def _slots(kept: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Counted events, one of each id, summed per customer and gap-long slot."""
+    """Counted events, one of each id, summed per customer, gap-long slot and action."""
     micros = F.unix_micros("event_time")
     slot = micros - F.pmod(micros, F.lit(gap // dt.timedelta(microseconds=1)))
-    return active_events(kept).groupBy("customerid", slot.alias("slot")).agg(
+    return active_events(kept).groupBy("customerid", slot.alias("slot"), "action_type_id").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.sum("usage_count").alias("total_usage"),
-        F.collect_set("action_type_id").alias("actions")).drop("slot")
+        F.count(F.lit(1)).alias("events"), F.sum("usage_count").alias("total_usage")).select(
+        "customerid", "session_start", "session_end", "events", "total_usage",
+        F.array_compact(F.array("action_type_id")).alias("actions"))
 
 
 def _numbered(pieces: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -67,22 +69,30 @@ def usage_sessions(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     return _joined(_numbered(_slots(events_dedup(events), gap), gap))
 
 
-def _current(rows: DataFrame) -> DataFrame:
-    """The latest row of every session that still exists."""
-    latest = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES, "latest_end"), "batch_id").alias("s"))
+def _stored(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every stored version of every session."""
+    return (spark.read.schema(SESSIONS_SCHEMA).parquet(f"{state_dir}/sessions")
+            .withColumn("latest_end", F.coalesce("latest_end", "session_end")))
+
+
+def _current(rows: DataFrame, *more: str) -> DataFrame:
+    """The latest row of every session that still exists, with its values and the columns ``more``."""
+    latest = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES, *more), "batch_id").alias("s"))
     return latest.select(*KEYS, "s.*").where(F.col("events") > 0)
 
 
 def _near_sessions(spark: SparkSession, state_dir: str, batch_id: int, changed: DataFrame,
                    gap: dt.timedelta) -> DataFrame:
     """Stored sessions of the batch's customers that its events, or those they replace, could touch."""
-    rows = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{state_dir}/sessions").where(F.col("batch_id") < batch_id)
+    rows = _stored(spark, state_dir).where(F.col("batch_id") < batch_id)
     times = changed.select("customerid", "event_time").unionByName(
         changed.where("old IS NOT NULL").select("old.customerid", "old.event_time"))
-    span = times.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
-    lo, hi = span.select(F.col("lo") - F.lit(gap), F.col("hi") + F.lit(gap)).first()
+    edges = [(F.min("event_time") - F.lit(gap)).alias("lo"), (F.max("event_time") + F.lit(gap)).alias("hi")]
+    lo, hi = times.agg(*edges).first()
+    span = times.groupBy("customerid").agg(*edges)
     near = rows.where((F.col("latest_end") >= F.lit(lo)) & (F.col("session_start") <= F.lit(hi)))
-    return _current(near.join(times.select("customerid").distinct(), "customerid", "left_semi"))
+    return _current(near.join(span, "customerid").where((F.col("latest_end") >= F.col("lo"))
+                                                        & (F.col("session_start") <= F.col("hi"))), "latest_end")
 
 
 def _remaining_events(stored: DataFrame, changed: DataFrame, dissolved: DataFrame) -> DataFrame:
@@ -131,10 +141,10 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, gap: dt.timed
             replaced = replaced.unionByName(gone.select(*KEYS, "latest_end"))
         rows = _joined(touched).withColumn("latest_end", F.col("session_end")).unionByName(
             replaced.withColumn("events", F.lit(0).cast("long")), allowMissingColumns=True)
-        (rows.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES), "events").alias("s"),
-                                 F.max("latest_end").alias("latest_end"))
-         .select(*KEYS, "s.*", "latest_end")
-         .write.mode("overwrite").parquet(f"{state_dir}/sessions/batch_id={batch_id}"))
+        written = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES), "events").alias("s"),
+                                          F.max("latest_end").alias("latest_end"))
+        store(written.select(*KEYS, "s.*", F.nullif("latest_end", "s.session_end").alias("latest_end")),
+              f"{state_dir}/sessions/batch_id={batch_id}", "overwrite")
     finally:
         for frame in held:
             frame.unpersist()
@@ -157,4 +167,4 @@ def read_usage_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """The sessions as of the last batch: customer, start, end, events, usage and distinct actions."""
     if not path_exists(spark, f"{state_dir}/sessions"):
         return spark.createDataFrame([], SESSIONS_SCHEMA).select(*KEYS, *VALUES)
-    return _current(spark.read.schema(SESSIONS_SCHEMA).parquet(f"{state_dir}/sessions")).select(*KEYS, *VALUES)
+    return _current(_stored(spark, state_dir))

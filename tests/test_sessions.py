@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from churnlens.plans import queries
@@ -86,3 +88,24 @@ def test_replayed_table_gives_the_sessions_of_the_whole_table(spark, data_root):
     rows = [tuple(r) for r in tables.usage_events(spark, folder).select(*[c.split()[0] for c in SCHEMA.split(", ")]).collect()]
     got = sorted(tuple(r) for r in queries.usage_sessions(spark, folder).collect())
     assert got == plain_sessions(rows)
+
+
+def test_stored_times_take_eight_bytes_and_untouched_sessions_stay_out_of_a_batch(spark, scratch):
+    """Two customers' made-up events; the second batch is far from the first customer's early session."""
+    def event(i, customer, hours):
+        at = START + dt.timedelta(hours=hours)
+        return (i, customer, "p", 1, at, 1, at)
+
+    setting = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    first = spark.createDataFrame([event(1, 7, 0), event(2, 7, 50), event(3, 8, 0)], SCHEMA)
+    second = spark.createDataFrame([event(4, 7, 50.2), event(5, 8, 0.1)], SCHEMA)
+    for batch_id, batch in enumerate((first, second)):
+        sessions.process_batch(batch, batch_id, scratch)
+    changed = second.selectExpr("*", "CAST(NULL AS struct<customerid:long, event_time:timestamp>) old")
+    near = sessions._near_sessions(spark, scratch, 1, changed, sessions.GAP)
+    assert sorted((r.customerid, r.session_start) for r in near.collect()) == [
+        (7, START + dt.timedelta(hours=50)), (8, START)]
+    for table, column in (("sessions", "session_start"), ("seen", "event_time")):
+        file = next(pathlib.Path(scratch, table).rglob("*.parquet"))
+        assert pq.ParquetFile(file).schema_arrow.field(column).type.unit == "us"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == setting
