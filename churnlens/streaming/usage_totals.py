@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.events import EVENT_COLUMNS, events_dedup
 from churnlens.streaming.copies import better_copies, store_copies, stored_copies
-from churnlens.streaming.feed import path_exists
+from churnlens.streaming.feed import path_exists, store
 
 KEYS = ["customerid", "action_type_id"]
 TOTALS = ["total_usage", "events", "first_event_time", "last_event_time"]
@@ -55,6 +55,15 @@ def _sum_events(kept: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
 
 
+def _added_to(current: DataFrame, added: DataFrame) -> DataFrame:
+    """The totals of the keys in ``added``, with what was counted before; ``added`` is computed once."""
+    both = current.withColumn("new", F.lit(False)).unionByName(added.withColumn("new", F.lit(True)))
+    return both.groupBy(*KEYS).agg(
+        F.sum("total_usage").alias("total_usage"), F.sum("events").alias("events"),
+        F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"),
+        F.max("new").alias("new")).where("new").drop("new")
+
+
 def _summed_afresh(changed: DataFrame, stored: DataFrame) -> DataFrame:
     """Totals from the stored copies of each key that gained or lost a replaced event; 0 events if none is left."""
     replaced = changed.where("old IS NOT NULL")
@@ -75,14 +84,11 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         added = _sum_events(changed.where("old IS NULL"))
         current = _current_totals(spark, state_dir, batch_id)
         if current is not None:
-            touched = current.join(added.select(*KEYS), KEYS, "left_semi")
-            added = touched.unionByName(added).groupBy(*KEYS).agg(
-                F.sum("total_usage").alias("total_usage"), F.sum("events").alias("events"),
-                F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
+            added = _added_to(current, added)
         if stored is not None and not changed.where("old IS NOT NULL").isEmpty():
             afresh = _summed_afresh(changed, stored)
             added = added.join(afresh.select(*KEYS), KEYS, "left_anti").unionByName(afresh)
-        added.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
+        store(added, f"{state_dir}/totals/batch_id={batch_id}", "overwrite")
     finally:
         changed.unpersist()
 
@@ -145,7 +151,7 @@ def compact_usage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     through = (spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals")
                .agg(F.max("batch_id")).first()[0])
     path = f"{state_dir}/compacted/{uuid.uuid4().hex}"
-    read_usage_totals(spark, state_dir).write.parquet(path)
+    store(read_usage_totals(spark, state_dir), path)
     if through is not None:
         spark.createDataFrame([(through, path)], COMPACTIONS_SCHEMA).write.mode("append").parquet(
             f"{state_dir}/compactions")

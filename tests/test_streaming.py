@@ -179,3 +179,13 @@ def test_a_batch_is_dealt_by_event_id_once(spark):
     assert sorted((r.event_id, r.usage_count, r.old and r.old.usage_count) for r in best.collect()) == [(1, 1, 2), (3, 5, None)]
     plan = copies.better_copies(batch, stored)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Join") == 1
+
+
+def test_new_totals_are_added_in_one_pass(spark):
+    at, later = dt.datetime(2025, 3, 1, 12), dt.datetime(2025, 3, 2, 12)
+    schema = usage_totals.TOTALS_SCHEMA.replace(", batch_id long", "")
+    current = spark.createDataFrame([(7, 1, 5, 2, at, at), (8, 1, 4, 1, at, at)], schema)
+    added = spark.createDataFrame([(7, 1, 2, 1, later, later), (9, 1, 1, 1, later, later)], schema)
+    totals = usage_totals._added_to(current, added)
+    assert sorted(map(tuple, totals.collect())) == [(7, 1, 7, 3, at, later), (9, 1, 1, 1, later, later)]
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
