@@ -85,7 +85,7 @@ def _shares(counts: Column) -> Column:
 
 
 def common_words(docs: DataFrame) -> DataFrame:
-    """(words_lang, common): the words that most documents of each language hold, joined by commas.
+    """(words_lang, common): the words that most documents of each language hold, as a sorted list.
 
     Copies within a document count once, which leaves each task one row for each
     word of a language.
@@ -97,7 +97,7 @@ def common_words(docs: DataFrame) -> DataFrame:
               .filter(F.col("n") >= MIN_COMMON_DOCUMENTS))
     place = F.row_number().over(Window.partitionBy("words_lang").orderBy(F.desc("n"), "word"))
     listed = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
-    return listed.groupBy("words_lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
+    return listed.groupBy("words_lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
 
 
 def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
@@ -132,7 +132,8 @@ def text_statistics(docs: DataFrame, common: DataFrame) -> DataFrame:
     # The document's own columns stay in one struct, where no name can clash with those added here.
     own = [c for c in docs.columns if c != "text" and c not in RESULTS]
     texts = docs.select(F.struct(*own).alias("doc"), "text", F.col("lang").alias("text_lang"))
-    listed = (texts.join(common, F.col("text_lang").eqNullSafe(F.col("words_lang")), "left")
+    joined = common.withColumn("common", F.array_join("common", ","))
+    listed = (texts.join(joined, F.col("text_lang").eqNullSafe(F.col("words_lang")), "left")
               .withColumn("common", F.coalesce("common", F.lit(""))))
     found = listed.select(
         "doc", _bound(words, of_words).alias("w"),
