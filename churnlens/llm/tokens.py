@@ -1,9 +1,9 @@
 """Exact sub-word encoding that meets each distinct word only once.
 
-White space separates what a tokenizer merges, so a text's ids are those of its
-space-separated chunks in order. Most chunks are in turn runs of letters, digits
-or marks, which never merge either. Workers keep the ids of chunks they have
-seen, and encode new runs of letters many at a time.
+Texts are cut where a tokenizer always cuts as well: before the white space in
+front of a word, and between letters, digits and marks. A text's ids are those of
+its pieces in order. Workers keep the ids of pieces they have seen, and encode new
+words many at a time.
 """
 
 from __future__ import annotations
@@ -12,26 +12,43 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 
-# Chunks a worker remembers: bounds its memory. The half not used lately is forgotten first.
+# Pieces a worker remembers: bounds its memory. The half not used lately is forgotten first.
 MEMO_CHUNKS = 600_000
-# Bytes of text to encode at once: the more, the fewer chunks are looked up again.
-TEXT_BYTES = 3 << 20
-
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# ASCII marks but the apostrophe, which begins endings such as 's.
-_MARKS = r"!-&(-/:-@\[-`{-~"
-# Chunks of a list, each before a space: a word, the marks behind it, or else the whole chunk.
-_CHUNK = re.compile(rf"([{_LETTERS}]+)([{_MARKS}]*) |([^ ]+) ")
-_WORD = re.compile(rf"[{_LETTERS}]+")
-# Chunks of several lines or runs.
-_RUN = re.compile(rf"[{_LETTERS}]+|[0-9]+|[{_MARKS}]+|\n")
-_RUNS = re.compile(rf"[{_LETTERS}0-9{_MARKS}]+(?:\n[{_LETTERS}0-9{_MARKS}]+)*")
-# A space inside or at the end of a white-space run belongs to one token with its neighbours.
-_SPACE_RUN = re.compile(r"\s (?!\S)")
+# Bytes of text to encode at once: the more, the fewer pieces are looked up again.
+TEXT_BYTES = 6 << 20
+# New words in one text for the tokenizer, and such texts at once.
 _JOINED = 500
 _HELD = 32
 
+# Kinds of bytes. Others never part from their neighbours, but for a space or line feed before a word.
+_OTHER, _LETTER, _DIGIT, _MARK, _SPACE, _LINE, _UNSURE = range(7)
+# Two-byte letters from À to ÿ begin with this byte, as do two signs, × and ÷.
+_LATIN, _TIMES, _DIVIDED = 0xC3, 0x97, 0xB7
+_KINDS = np.full(256, _OTHER, np.uint8)
+# White space other than the space and the line feed, and first bytes of characters that may be such.
+_KINDS[[*range(9, 14), *range(28, 32), 0xC2, 0xE1, 0xE2, 0xE3]] = _UNSURE
+_KINDS[33:127] = _MARK
+_KINDS[48:58] = _DIGIT
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KINDS[[32, 10]] = _SPACE, _LINE
+# An apostrophe begins endings such as 's.
+_KINDS[39] = _OTHER
+# Pieces of one kind of character; any number of them can be encoded as one text.
+_PLAIN = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
+
+
+def _cuts_between(single_digits: bool) -> np.ndarray:
+    """For a byte's kind times 8 plus the next byte's: whether a piece always ends between them."""
+    cuts = np.zeros((8, 8), bool)
+    plain = [_LETTER, _DIGIT, _MARK]
+    cuts[np.ix_(plain, [*plain, _SPACE, _LINE])] = True
+    cuts[plain, plain] = False
+    cuts[_DIGIT, _DIGIT] = single_digits
+    cuts[_LINE, plain] = True
+    return cuts.ravel()
+
 
 class TokenEncoder:
     """Encode texts with a ``tokenizers`` file, as packed unsigned integers of ``dtype``.
@@ -46,90 +63,83 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        # A vocabulary marks either the tokens that end a word or those that begin with the space before it.
+        # A vocabulary either marks the tokens that end a word and drops white space, or has a token for a line feed.
         tokens = self._tokenizer.get_vocab()
         self._marks_ends = any(t.endswith("</w>") for t in tokens)
         self._edge = np.zeros(max(tokens.values()) + 1, bool)
-        self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._marks_ends else t[0] == "Ġ")]] = True
-        # Ids by chunk: of those that begin a text, and of those after a space.
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
+        self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._marks_ends else t == "Ċ")]] = True
+        self._cuts = _cuts_between(single_digits=self._marks_ends)
+        self._known: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         # The library's results take far more memory than the ids, so few are held at once.
         return [np.array(e.ids, self.dtype).tobytes() for i in range(0, len(texts), _HELD)
                 for e in self._tokenizer.encode_batch_fast(texts[i:i + _HELD], add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of runs of letters, each after a space."""
-        groups = [words[i:i + _JOINED] for i in range(0, len(words), _JOINED)]
-        out = []
-        for group, packed in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+    def _encode_plain(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces of one kind of character each, many in one text on lines of their own."""
+        groups = [pieces[i:i + _JOINED] for i in range(0, len(pieces), _JOINED)]
+        out, width = [], self.dtype.itemsize
+        for group, packed in zip(groups, self._encode([b"\n".join(g).decode() for g in groups])):
             at = np.flatnonzero(self._edge[np.frombuffer(packed, self.dtype)])
-            cuts = (np.append(0, at + 1) if self._marks_ends else np.append(at, len(packed) // self.dtype.itemsize))
-            if len(cuts) == len(group) + 1:
-                cuts = (cuts * self.dtype.itemsize).tolist()
-                out += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+            starts, ends = (np.append(0, at[:-1] + 1), at + 1) if self._marks_ends else (
+                np.append(0, at + 1), np.append(at, len(packed) // width))
+            if len(ends) == len(group):
+                out += [packed[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist())]
             else:
-                out += self._encode([" " + w for w in group])
+                out += self._encode([x.decode() for x in group])
         return out
 
-    def _learn_later(self, chunks: list[str]) -> None:
-        """Encode new chunks that follow a space; plain runs are encoded once and put together."""
-        words, marked, others = [], [], [""]
-        for word, marks, other in _CHUNK.findall(" ".join([*chunks, ""])):
-            if other:
-                others.append(other)
-            elif marks:
-                marked.append((word, marks))
-            else:
-                words.append(word)
-        runs = [(x, _RUN.findall(x) if _RUNS.fullmatch(x) else [x]) for x in others]
-        new = {word for word, _ in marked}.union(parts[0] for _, parts in runs if parts[0].isalpha())
-        new = [x for x in new.union(words) if x not in self._later]
-        plain = [x for x in new if _WORD.fullmatch(x)]
-        self._later.update(zip(plain, self._encode_words(plain)))
-        alone = list({parts[0] for _, parts in runs}.difference(self._later))
-        self._later.update(zip(alone, self._encode([" " + x for x in alone])))
-        inner = {marks for _, marks in marked}.union(*(parts[1:] for _, parts in runs))
-        self._learn_first(inner)
-        later, first = self._later, self._first
-        later.update([(word + marks, later[word] + first[marks]) for word, marks in marked])
-        later.update([(x, b"".join([later[parts[0]], *map(first.get, parts[1:])])) for x, parts in runs])
-        for x in {*plain, *alone}.difference(chunks):
-            del later[x]
-
-    def _learn_first(self, chunks: set[str]) -> None:
-        new = [x for x in chunks if x not in self._first]
-        self._first.update(zip(new, self._encode(new)))
+    def _learn(self, pieces: list[bytes]) -> None:
+        plain = [x for x in pieces if _PLAIN.fullmatch(x)]
+        self._known.update(zip(plain, self._encode_plain(plain)))
+        others = [x for x in pieces if x not in self._known]
+        self._known.update(zip(others, self._encode([x.decode() for x in others])))
+
+    def _piece_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First byte of every piece, and the end of the data."""
+        kinds = _KINDS[data]
+        latin = np.flatnonzero(data == _LATIN)
+        latin = latin[(data[latin + 1] != _TIMES) & (data[latin + 1] != _DIVIDED)]
+        kinds[latin] = kinds[latin + 1] = _LETTER
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = self._cuts[kinds[:-1] * 8 + kinds[1:]]
+        # The last space of several belongs to the word behind it, if the text goes on with one.
+        spaces = np.flatnonzero((kinds == _SPACE) | (kinds == _LINE))
+        last = np.zeros(len(data), bool)
+        last[offsets[1:] - 1] = True
+        spaces = spaces[~last[spaces]]
+        cut[spaces[kinds[spaces + 1] < _SPACE]] = True
+        cut[offsets] = True
+        return np.flatnonzero(cut)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text; no special token is added."""
-        if len(self._first) + len(self._later) > MEMO_CHUNKS // 2:
-            self._first, self._later, self._earlier = {}, {}, self._later
-        out: list[bytes] = [b""] * len(texts)
-        whole, cut = [], []
-        for i, text in enumerate(texts):
-            # A vocabulary that marks the ends of words drops all white space.
-            if not self._marks_ends and _SPACE_RUN.search(text) or any(s in text for s in self._special):
-                whole.append(i)
-            else:
-                first, *chunks = text.split(" ")
-                cut.append((i, first, chunks))
+        if len(self._known) > MEMO_CHUNKS // 2:
+            self._known, self._earlier = {}, self._known
+        whole = [i for i, text in enumerate(texts) if any(s in text for s in self._special)]
+        cut = list(texts)
+        for i in whole:
+            cut[i] = ""
+        _, offsets, data = pa.array(cut, pa.large_string()).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[:len(texts) + 1]
+        out = [b""] * len(texts)
+        if offsets[-1]:
+            bounds = self._piece_bounds(np.frombuffer(data, np.uint8)[:offsets[-1]], offsets)
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+            pieces = pieces.dictionary_encode()
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            missing = [x for x in distinct if x not in self._known]
+            self._known.update([(x, self._earlier[x]) for x in missing if x in self._earlier])
+            self._learn([x for x in missing if x not in self._earlier])
+            ids = pa.array([self._known[x] for x in distinct], pa.large_binary())
+            _, ends, packed = ids.take(pieces.indices).buffers()
+            ends = np.frombuffer(ends, np.int64)[np.searchsorted(bounds, offsets)].tolist()
+            packed = memoryview(packed) if packed else b""
+            out = [bytes(packed[a:b]) for a, b in zip(ends, ends[1:])]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
-        self._learn_first({first for _, first, _ in cut})
-        # Each distinct chunk is looked up once among all that are known, and then in this small set.
-        here = dict.fromkeys(set().union(*(chunks for _, _, chunks in cut)))
-        later = self._later
-        missing = here.keys() - later.keys()
-        again = missing & self._earlier.keys()
-        later.update([(x, self._earlier[x]) for x in again])
-        self._learn_later(list(missing - again))
-        here = dict(zip(here, map(later.__getitem__, here)))
-        for i, first, chunks in cut:
-            out[i] = self._first[first] + b"".join(map(here.__getitem__, chunks))
         return out
 
 

@@ -48,3 +48,20 @@ def test_special_strings_and_many_new_words(name, monkeypatch):
     for _ in range(3):
         assert own_ids(own, texts) == plain_ids(name, texts)
         texts = [t.replace("Wort", "Worte") + " end" for t in texts]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_known_words_are_not_encoded_again(name):
+    own = TokenEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    own.encode(["See one, two.\nThree  four (1)"])
+    texts = ["See two, one.", "See one\nThree, two  four", "See four, two. (1)", ""]
+    want = plain_ids(name, texts)
+    own._tokenizer = None
+    assert own_ids(own, texts) == want
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_white_space_and_marks_of_other_scripts(name):
+    texts = ["a \xa0b\xa0 c 　 d　", "\n \na\n\n\nb \n", "≠ é. ́", "2×3÷4 ¼ x² º", "привет, мир   Σας.",
+             "a\x85 \x1c b\t c", "", " ", "可以 。 가"]
+    assert own_ids(encoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), texts) == plain_ids(name, texts)
